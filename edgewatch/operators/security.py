@@ -52,16 +52,18 @@ def top_threat_type(events: DataFrame, as_of=DEFAULT_AS_OF, k: int = 1) -> DataF
     return counts.orderBy(F.desc("events"), "threat_type").limit(k)
 
 
-RECENT_ORDER = [
-    F.desc("ts"), F.asc("ip"), F.asc("path"), F.asc("user_agent"), F.asc("threat_type"),
-    F.asc("file"), F.asc("line_no"),
-]
+def recent_order() -> list:
+    """Newest first; ties by address, path, agent, type, then line position."""
+    return [
+        F.desc("ts"), F.asc("ip"), F.asc("path"), F.asc("user_agent"), F.asc("threat_type"),
+        F.asc("file"), F.asc("line_no"),
+    ]
 
 
 def recent_threats(events: DataFrame, k: int = 50) -> DataFrame:
     """The k newest events (no time filter), with their 1-based rank."""
-    top = events.orderBy(*RECENT_ORDER).limit(k)
-    return ranked(top, *RECENT_ORDER).select(
+    top = events.orderBy(*recent_order()).limit(k)
+    return ranked(top, *recent_order()).select(
         "rank", "ts", "ip", "path", "user_agent", "threat_type", "severity", "description", "score",
         "file", "line_no",
     )

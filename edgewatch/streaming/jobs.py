@@ -35,19 +35,32 @@ from edgewatch.plans.sinks import append_table, read_table, write_table
 from edgewatch.sources.tables import LINE_SCHEMA, table_path
 
 
-def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving line files (Parquet ``file, line_no, value``) as a stream."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def file_stream(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in folder ``source`` as a stream. When ``source``
+    is a single file, its folder is watched for files of that name."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, p = _fs_path(spark, source)
+    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(source)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving line files (Parquet ``file, line_no, value``) as a stream."""
+    return file_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
 
 
 def _new_rows(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:

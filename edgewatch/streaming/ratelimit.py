@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from edgewatch.config import prepare_session, run_dir
 from edgewatch.operators.ratelimit import QuotaState, decide, is_api_path, resolve_client_ip
 from edgewatch.plans.sinks import read_table
+from edgewatch.streaming.jobs import file_stream
 from edgewatch.sources.tables import API_REQUEST_SCHEMA, table_path
 
 OUTPUT_TYPE = T.StructType([
@@ -108,7 +109,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, out: str | None = None
     """Run the quota stream over ``api_requests`` until caught up; returns its decisions."""
     prepare_session(spark)
     out = out or run_dir(spark, "stream_rate_limit")
-    source = spark.readStream.schema(API_REQUEST_SCHEMA).parquet(table_path(data_dir, "api_requests"))
+    source = file_stream(spark, table_path(data_dir, "api_requests"), API_REQUEST_SCHEMA)
     q = (
         rate_limit_stream(source)
         .writeStream.format("parquet")
