@@ -64,6 +64,23 @@ def field(value: Column, name: str) -> Column:
     return F.regexp_extract(value, ACCESS_LINE_PATTERN, FIELDS[name])
 
 
+# One match per line: the whole line is rewritten into its eleven fields joined
+# by line feeds, then split. A shipped line holds no line feed of its own;
+# the rare value that does takes the per-field path instead.
+_SPLIT_PATTERN = "(?s)" + ACCESS_LINE_PATTERN + ".*$"
+_SPLIT_REPLACEMENT = "\n".join(f"${i}" for i in range(1, 12))
+
+
+def fields_array(value: Column) -> Column:
+    """Array of the eleven fields when the line has the access-log shape, else NULL."""
+    fast = F.split(F.regexp_replace(value, _SPLIT_PATTERN, _SPLIT_REPLACEMENT), "\n", -1)
+    slow = F.array(*[field(value, name) for name in FIELDS])
+    return F.when(
+        F.instr(value, "\n") == 0,
+        F.when(F.size(fast) == 11, fast),
+    ).otherwise(F.when(has_shape(value), slow))
+
+
 def parse_access_time(text: Column) -> Column:
     """Bracketed access-log time to a UTC timestamp; NULL when not a real time.
 

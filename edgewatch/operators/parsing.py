@@ -35,13 +35,14 @@ def classify_access_lines(lines: DataFrame) -> DataFrame:
     Row-wise and shuffle-free; callers de-duplicate afterwards.
     """
     v = F.col("value")
-    staged = lines.select(
+    staged = lines.select("file", "line_no", "value", ax.fields_array(v).alias("_fields"))
+    staged = staged.select(
         "file",
         "line_no",
         "value",
         ax.is_blank(v).alias("_blank"),
-        ax.has_shape(v).alias("_shape"),
-        *[ax.field(v, name).alias(f"_{name}") for name in ax.FIELDS],
+        F.col("_fields").isNotNull().alias("_shape"),
+        *[F.get(F.col("_fields"), i).alias(f"_{name}") for i, name in enumerate(ax.FIELDS)],
     )
     staged = staged.select(
         "*",
@@ -77,15 +78,20 @@ def classify_access_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Typed request rows, one per distinct ``(file, line_no)`` that parses."""
-    parsed = classify_access_lines(lines).filter(F.col("reason").isNull()).select(*ACCESS_COLUMNS)
-    return distinct_lines(parsed)
+    """Typed request rows, one per distinct ``(file, line_no)`` that parses.
+
+    De-duplication comes before the parse-status filter on purpose: a filter
+    on the classification result would otherwise be pushed below the staged
+    projections and re-evaluate the line patterns inside the filter.
+    """
+    classified = classify_access_lines(lines).select(*ACCESS_COLUMNS, "reason")
+    return distinct_lines(classified).filter(F.col("reason").isNull()).select(*ACCESS_COLUMNS)
 
 
 def access_log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, with ``reason`` empty, no_match, bad_time or bad_number."""
-    rejected = classify_access_lines(lines).filter(F.col("reason").isNotNull())
-    return distinct_lines(rejected.select("file", "line_no", "value", "reason"))
+    classified = classify_access_lines(lines).select("file", "line_no", "value", "reason")
+    return distinct_lines(classified).filter(F.col("reason").isNotNull())
 
 
 def normalize_paths(lines: DataFrame) -> DataFrame:
