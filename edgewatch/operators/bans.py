@@ -76,12 +76,44 @@ def recent_ban_events(events: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+# Lines per chunk of a log file when looking up the next event of a group.
+EPISODE_CHUNK_LINES = 100_000
+
+
+def next_in_group(events: DataFrame, keys: list[str], value: F.Column, chunk_lines: int = EPISODE_CHUNK_LINES) -> DataFrame:
+    """Add ``_next``: ``value`` of the next row of the same ``keys`` group in event order.
+
+    A group can be arbitrarily large (one address banned again and again), so
+    the lookup is split: a window within each chunk of ``chunk_lines`` lines
+    of a file (bounded work per task), then a window over one summary row per
+    chunk links each chunk's last row to the first row of the group's next
+    chunk. Only the summaries of one group meet in one task.
+    """
+    chunk = F.struct(
+        F.col("modified_at").isNull().alias("unlisted"),
+        F.col("modified_at").alias("modified_at"),
+        F.col("file").alias("file"),
+        F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("block"),
+    )
+    staged = events.withColumn("_chunk", chunk).withColumn("_value", value)
+    within = Window.partitionBy(*keys, "_chunk").orderBy("line_no")
+    staged = staged.withColumn("_next_in_chunk", F.lead("_value", 1).over(within))
+    heads = staged.groupBy(*keys, "_chunk").agg(F.min_by("_value", F.col("line_no")).alias("_head"))
+    following = Window.partitionBy(*keys).orderBy("_chunk")
+    heads = heads.withColumn("_next_chunk_head", F.lead("_head", 1).over(following)).drop("_head")
+    joined = staged.join(heads, [*keys, "_chunk"], "left")
+    return joined.withColumn("_next", F.coalesce("_next_in_chunk", "_next_chunk_head")).drop(
+        "_chunk", "_value", "_next_in_chunk", "_next_chunk_head"
+    )
+
+
 def ban_episodes(events: DataFrame) -> DataFrame:
     """Each Ban with the Unban that lifted it: the next event of the same host,
     address and jail, when that event is an Unban; otherwise still open."""
-    w = Window.partitionBy("host", "ip", "jail").orderBy(ban_order())
-    seq = events.filter(F.col("action").isin("Ban", "Unban")).withColumn(
-        "_next", F.lead(F.struct("action", "ts"), 1).over(w)
+    seq = next_in_group(
+        events.filter(F.col("action").isin("Ban", "Unban")),
+        ["host", "ip", "jail"],
+        F.struct("action", "ts"),
     )
     unbanned = F.when(F.col("_next.action") == "Unban", F.col("_next.ts"))
     return seq.filter(F.col("action") == "Ban").select(

@@ -338,3 +338,17 @@ def blocked_clients(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return RL.blocked_clients(RL.rate_limit_decisions(api_requests(spark, data_dir)), as_of)
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for queries whose result it states exactly;
+# each file sits beside this module and is named after the query.
+
+REFERENCE_SQL_QUERIES = ["traffic_stats", "status_codes", "top_ips", "daily_traffic_stats", "bans_by_jail"]
+
+
+def reference_sql(name: str) -> str:
+    import os
+
+    with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()

@@ -70,3 +70,24 @@ def test_icmp_error_takes_last_field_set(spark):
     assert (row.src_ip, row.dst_ip, row.proto, row.src_port, row.dst_port) == (
         "192.0.2.1", "198.18.55.146", "UDP", "22", "63457")
     assert row.ts == dt.datetime(2025, 12, 25, 11, 53, 19)
+
+
+def test_episodes_same_with_tiny_chunks(spark, data_root):
+    from edgewatch.sources import tables as T
+
+    d = f"{data_root}/odd"
+    events = P.parse_ban_log(T.ban_lines(spark, d), T.log_files(spark, d)).filter(
+        P.F.col("action").isin("Ban", "Unban")
+    )
+    big = B.next_in_group(events, ["host", "ip", "jail"], P.F.struct("action", "ts"))
+    tiny = B.next_in_group(events, ["host", "ip", "jail"], P.F.struct("action", "ts"), chunk_lines=3)
+    key = ["file", "line_no", "_next"]
+    assert sorted(map(tuple, big.select(*key).collect())) == sorted(map(tuple, tiny.select(*key).collect()))
+    # brute force: next event of the same group in (file order, line) order
+    rows = sorted(events.collect(), key=lambda r: (r.modified_at is None, r.modified_at, r.file, r.line_no))
+    expected = {}
+    for i, r in enumerate(rows):
+        nxt = next((x for x in rows[i + 1:] if (x.host, x.ip, x.jail) == (r.host, r.ip, r.jail)), None)
+        expected[(r.file, r.line_no)] = None if nxt is None else (nxt.action, nxt.ts)
+    got = {(r.file, r.line_no): (None if r._next is None else (r._next.action, r._next.ts)) for r in tiny.collect()}
+    assert got == expected
