@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewatch.functions import rules as R
+from edgewatch.functions.rules import DEFAULT_RULES, RuleSet
 from edgewatch.operators.geo import geo_enrich
 
 _COUNTS = ["requests", "threat_events", "total_score", "bans", "firewall_blocks"]
@@ -27,17 +29,41 @@ def _per_ip(df: DataFrame, ip: str, hostile: bool, **counts) -> DataFrame:
     ).select("ip", *_COUNTS, "first_seen", "last_seen", "hostile")
 
 
+def _requests_per_ip(requests: DataFrame, rules: RuleSet) -> DataFrame:
+    """Requests, threat events and score per address from one pass over the
+    requests: each request carries its matched rules, so access and threat
+    counts come out of the same aggregation."""
+    threats = R.threats_array(F.col("path"), F.col("user_agent"), rules)
+    staged = requests.select("ip", "ts", threats.alias("_t"))
+    staged = staged.select(
+        "ip",
+        "ts",
+        F.size("_t").alias("_n"),
+        F.aggregate("_t", F.lit(0), lambda acc, t: acc + t["score"]).alias("_score"),
+    )
+    return staged.groupBy("ip").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.sum("_n").cast("bigint").alias("threat_events"),
+        F.sum("_score").cast("bigint").alias("total_score"),
+        F.lit(0).cast("bigint").alias("bans"),
+        F.lit(0).cast("bigint").alias("firewall_blocks"),
+        # first/last sighting over access rows, which include every threat event's row
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        (F.sum("_n") > 0).alias("hostile"),
+    )
+
+
 def attacker_profiles(
     requests: DataFrame,
-    events: DataFrame,
     ban_events: DataFrame,
     firewall_events: DataFrame,
     dimension: DataFrame,
+    rules: RuleSet = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per address with a threat event, a Ban or a firewall BLOCK."""
     parts = [
-        _per_ip(requests, "ip", False, requests=F.count(F.lit(1))),
-        _per_ip(events, "ip", True, threat_events=F.count(F.lit(1)), total_score=F.sum("score")),
+        _requests_per_ip(requests, rules),
         _per_ip(ban_events.filter(F.col("action") == "Ban"), "ip", True, bans=F.count(F.lit(1))),
         _per_ip(
             firewall_events.filter(F.col("action") == "BLOCK"), "src_ip", True, firewall_blocks=F.count(F.lit(1))

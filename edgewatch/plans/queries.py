@@ -231,10 +231,8 @@ def scanner_activity(spark: SparkSession, data_dir: str, range_name="24h", as_of
 
 
 def attacker_profiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    reqs = requests(spark, data_dir)
     return _attacker_profiles(
-        reqs,
-        TH.security_events(reqs),
+        requests(spark, data_dir),
         ban_events(spark, data_dir),
         firewall_events(spark, data_dir, as_of),
         geo_dimension(spark, data_dir),
