@@ -13,8 +13,6 @@ def _bad_escape(s: str) -> bool:
     i = 0
     while i < len(s):
         if s[i] == "%":
-            if i + 2 >= len(s) + 0 and not (i + 2 < len(s) + 1 and len(s) >= i + 3):
-                return True
             if len(s) < i + 3 or s[i + 1] not in _HEX or s[i + 2] not in _HEX:
                 return True
             i += 3
