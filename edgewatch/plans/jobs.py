@@ -23,7 +23,15 @@ from edgewatch.operators import security as S
 from edgewatch.operators import threats as TH
 from edgewatch.operators import traffic as TR
 from edgewatch.plans import queries as Q
-from edgewatch.plans.sinks import read_table, write_single_csv, write_single_json, write_table
+from edgewatch.plans.sinks import (
+    append_new_keys,
+    committed,
+    fresh_path,
+    read_table,
+    write_new,
+    write_single_csv,
+    write_single_json,
+)
 from edgewatch.sources import tables as T
 
 STORED_ACCESS_COLUMNS = P.ACCESS_COLUMNS + ["event_date"]
@@ -39,17 +47,17 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
 # Ingest
 
 
+REQUEST_KEYS = ["event_date", "file", "line_no"]
+EVENT_KEYS = ["event_date", "file", "line_no", "threat_type"]
+LINE_KEYS = ["file", "line_no"]
+
+
 def store_access_log(lines: DataFrame, out: str) -> None:
-    """Write the request table and the quarantine of rejected lines."""
-    classified = P.classify_access_lines(lines)
-    stored = P.distinct_lines(
-        classified.filter(F.col("reason").isNull()).select(*P.ACCESS_COLUMNS)
-    )
-    write_table(P.with_event_date(stored), f"{out}/requests")
-    quarantine = P.distinct_lines(
-        classified.filter(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
-    )
-    write_table(quarantine, f"{out}/quarantine", partition_by="reason")
+    """Add the lines' requests to ``{out}/requests`` and their rejects to
+    ``{out}/quarantine``; lines already stored are not stored again."""
+    spark = lines.sparkSession
+    append_new_keys(spark, P.with_event_date(P.parse_access_log(lines)), f"{out}/requests", REQUEST_KEYS)
+    append_new_keys(spark, P.access_log_rejects(lines), f"{out}/quarantine", LINE_KEYS, partition_by="reason")
 
 
 def ingest_access_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -65,16 +73,18 @@ def ingest_security_events(spark: SparkSession, data_dir: str, out: str | None =
     date and the per-address score table derived from the stored events."""
     out = _out(spark, out, "ingest_security_events")
     events = TH.security_events(Q.requests(spark, data_dir))
-    write_table(P.with_event_date(events), f"{out}/events")
+    append_new_keys(spark, P.with_event_date(events), f"{out}/events", EVENT_KEYS)
     stored = read_table(spark, f"{out}/events")
-    write_table(S.ip_threat_scores(stored), f"{out}/scores", partition_by=None)
+    # The score table is derived from all stored events, so it equals the
+    # per-address sums whatever batches the events arrived in.
+    write_new(S.ip_threat_scores(stored), fresh_path(f"{out}/scores"))
     return stored.select(*STORED_EVENT_COLUMNS)
 
 
 def ingest_ban_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "ingest_ban_log")
     events = Q.ban_events(spark, data_dir).select(*P.BAN_COLUMNS)
-    write_table(P.with_event_date(events), f"{out}/ban_events")
+    append_new_keys(spark, P.with_event_date(events), f"{out}/ban_events", LINE_KEYS)
     return read_table(spark, f"{out}/ban_events").select(*P.BAN_COLUMNS, "event_date")
 
 
@@ -83,7 +93,7 @@ def ingest_firewall_log(
 ) -> DataFrame:
     out = _out(spark, out, "ingest_firewall_log")
     events = Q.firewall_events(spark, data_dir, as_of).select(*P.FIREWALL_COLUMNS)
-    write_table(P.with_event_date(events), f"{out}/firewall_events")
+    append_new_keys(spark, P.with_event_date(events), f"{out}/firewall_events", LINE_KEYS)
     return read_table(spark, f"{out}/firewall_events").select(*P.FIREWALL_COLUMNS, "event_date")
 
 
@@ -95,29 +105,60 @@ def _batch_id(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def merge_batch(spark: SparkSession, table: str, version: int, batch_events: DataFrame, batch: str) -> int:
-    """Upsert ``batch_events`` into the score table stored at ``{table}/v{version}``.
+LEDGER_SCHEMA = "batch string, label string, path string, seq int"
+
+
+def _ledger(spark: SparkSession, table: str) -> DataFrame | None:
+    path = f"{table}/applied"
+    return read_table(spark, path) if committed(spark, path) else None
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest version of a versioned score table, or None."""
+    ledger = _ledger(spark, table)
+    if ledger is None:
+        return None
+    row = ledger.orderBy(F.desc("seq")).select("path").first()
+    return row[0] if row else None
+
+
+def _record(spark: SparkSession, table: str, batch: str, path: str) -> None:
+    ledger = _ledger(spark, table)
+    seq = 0 if ledger is None else (ledger.agg(F.max("seq")).first()[0] or 0) + 1
+    spark.createDataFrame([(_batch_id(batch), batch, path, seq)], LEDGER_SCHEMA).write.mode("append").parquet(
+        f"{table}/applied"
+    )
+
+
+def _applied(spark: SparkSession, table: str, batch: str) -> bool:
+    ledger = _ledger(spark, table)
+    return ledger is not None and ledger.filter(F.col("batch") == _batch_id(batch)).limit(1).count() > 0
+
+
+def start_scores(spark: SparkSession, table: str, scores: DataFrame, batch: str = "base") -> str:
+    """Create the first version of a score table (once per ``batch`` label)."""
+    if not _applied(spark, table, batch):
+        path = fresh_path(f"{table}/versions")
+        write_new(scores.select(*S.SCORE_COLUMNS), path)
+        _record(spark, table, batch, path)
+    return latest_version(spark, table)
+
+
+def merge_batch(spark: SparkSession, table: str, batch_events: DataFrame, batch: str) -> str:
+    """Upsert ``batch_events`` into the newest version of the score table.
 
-    Each applied batch is recorded in ``{table}/applied``; a batch already
-    recorded is skipped, so replaying it changes nothing. Returns the version
-    holding the result (a new version directory per applied batch, so the
-    input version is never overwritten while it is read).
+    Each applied batch is recorded in ``{table}/applied`` with the folder of
+    the version it produced; a batch already recorded is skipped, so replaying
+    it changes nothing. Versions are never overwritten. Returns the folder of
+    the newest version.
     """
-    ledger = f"{table}/applied"
-    bid = _batch_id(batch)
-    try:
-        done = read_table(spark, ledger).filter(F.col("batch") == bid).limit(1).count() > 0
-    except Exception:
-        done = False
-    if done:
-        return version
-    current = read_table(spark, f"{table}/v{version}")
-    merged = S.merge_scores(current, batch_events)
-    write_table(merged, f"{table}/v{version + 1}", partition_by=None)
-    spark.createDataFrame([(bid, batch, version + 1)], "batch string, label string, version int").write.mode(
-        "append"
-    ).parquet(ledger)
-    return version + 1
+    if _applied(spark, table, batch):
+        return latest_version(spark, table)
+    current = read_table(spark, latest_version(spark, table))
+    path = fresh_path(f"{table}/versions")
+    write_new(S.merge_scores(current, batch_events), path)
+    _record(spark, table, batch, path)
+    return path
 
 
 def merge_ip_threat_scores(
@@ -134,12 +175,13 @@ def merge_ip_threat_scores(
         "_old", F.coalesce(F.col("modified_at") <= cut, F.lit(False))
     )
     table = f"{out}/scores"
-    write_table(S.ip_threat_scores(tagged.filter(F.col("_old"))), f"{table}/v0", partition_by=None)
+    start_scores(spark, table, S.ip_threat_scores(tagged.filter(F.col("_old"))), f"base:{as_timestamp(cutoff).isoformat()}")
     batch = tagged.filter(~F.col("_old"))
     label = f"after:{as_timestamp(cutoff).isoformat()}"
-    version = merge_batch(spark, table, 0, batch, label)
-    version = merge_batch(spark, table, version, batch, label)
-    return read_table(spark, f"{table}/v{version}").select(*S.SCORE_COLUMNS)
+    merge_batch(spark, table, batch, label)
+    # merging the same batch again is a no-op
+    latest = merge_batch(spark, table, batch, label)
+    return read_table(spark, latest).select(*S.SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -152,7 +194,7 @@ def export_csv_paths(
     out = _out(spark, out, "export_csv_paths")
     rows = TR.ranked(Q.top_paths(spark, data_dir, range_name, as_of, 1000), F.desc("requests"), "path")
     rows = rows.select("rank", "path", "requests").orderBy("rank")
-    write_single_csv(rows, f"{out}/paths")
+    write_single_csv(rows, fresh_path(f"{out}/paths"))
     return rows
 
 
@@ -162,7 +204,7 @@ def export_csv_ips(
     out = _out(spark, out, "export_csv_ips")
     rows = TR.ranked(Q.top_ips(spark, data_dir, range_name, as_of, 1000), F.desc("requests"), "ip")
     rows = rows.select("rank", "ip", "requests").orderBy("rank")
-    write_single_csv(rows, f"{out}/ips")
+    write_single_csv(rows, fresh_path(f"{out}/ips"))
     return rows
 
 
@@ -179,7 +221,7 @@ def export_csv_threats(spark: SparkSession, data_dir: str, out: str | None = Non
         utc_text(F.col("ts")).alias("timestamp"),
         "ip", "path", "threat_type", "severity", "score", "description",
     ).orderBy("rank")
-    write_single_csv(rows.drop("rank"), f"{out}/threats")
+    write_single_csv(rows.drop("rank"), fresh_path(f"{out}/threats"))
     return rows
 
 
@@ -244,7 +286,7 @@ def export_json_bundle(
 ) -> DataFrame:
     out = _out(spark, out, "export_json_bundle")
     bundle = json_bundle(spark, data_dir, range_name, as_of)
-    write_single_json(bundle, f"{out}/bundle")
+    write_single_json(bundle, fresh_path(f"{out}/bundle"))
     return bundle
 
 
@@ -392,14 +434,16 @@ def dashboard_refresh(
     out = _out(spark, out, "dashboard_refresh")
     store_access_log(T.access_lines(spark, data_dir), out)
     requests = read_table(spark, f"{out}/requests")
-    write_table(P.with_event_date(TH.security_events(requests.drop("event_date"))), f"{out}/events")
+    events = P.with_event_date(TH.security_events(requests.drop("event_date")))
+    append_new_keys(spark, events, f"{out}/events", EVENT_KEYS)
     events = read_table(spark, f"{out}/events")
     sections = dashboard_sections(requests, events, range_name, as_of)
     stamp = ts_lit(as_of)
     result = None
     for name, df in sections.items():
-        write_table(df.withColumn("as_of", stamp), f"{out}/snapshots/{name}", partition_by=None)
-        stored = read_table(spark, f"{out}/snapshots/{name}").drop("as_of")
+        path = fresh_path(f"{out}/snapshots/{name}")
+        write_new(df.withColumn("as_of", stamp), path)
+        stored = read_table(spark, path).drop("as_of")
         result = stored if result is None else result.unionByName(stored)
     return result
 
@@ -410,11 +454,12 @@ def dashboard_refresh(
 
 def ban_collector_report(spark: SparkSession, data_dir: str, since=None, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "ban_collector_report")
-    write_table(Q.ban_events(spark, data_dir, since), f"{out}/ban_events", partition_by=None)
-    events = read_table(spark, f"{out}/ban_events")
-    write_table(B.bans_by_jail(events), f"{out}/bans_by_jail", partition_by=None)
-    write_table(B.active_bans(events), f"{out}/active_bans", partition_by=None)
-    write_table(B.recent_ban_events(events), f"{out}/recent_ban_events", partition_by=None)
+    parsed = fresh_path(f"{out}/ban_events")
+    write_new(Q.ban_events(spark, data_dir, since), parsed)
+    events = read_table(spark, parsed)
+    write_new(B.bans_by_jail(events), fresh_path(f"{out}/bans_by_jail"))
+    write_new(B.active_bans(events), fresh_path(f"{out}/active_bans"))
+    write_new(B.recent_ban_events(events), fresh_path(f"{out}/recent_ban_events"))
     return B.ban_stats(events)
 
 
@@ -422,10 +467,11 @@ def firewall_collector_report(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, since=None, out: str | None = None
 ) -> DataFrame:
     out = _out(spark, out, "firewall_collector_report")
-    write_table(Q.firewall_events(spark, data_dir, as_of, since), f"{out}/firewall_events", partition_by=None)
-    events = read_table(spark, f"{out}/firewall_events")
-    write_table(FW.firewall_blocked_ips(events), f"{out}/blocked_ips", partition_by=None)
-    write_table(FW.firewall_blocked_ports(events), f"{out}/blocked_ports", partition_by=None)
+    parsed = fresh_path(f"{out}/firewall_events")
+    write_new(Q.firewall_events(spark, data_dir, as_of, since), parsed)
+    events = read_table(spark, parsed)
+    write_new(FW.firewall_blocked_ips(events), fresh_path(f"{out}/blocked_ips"))
+    write_new(FW.firewall_blocked_ports(events), fresh_path(f"{out}/blocked_ports"))
     return FW.firewall_stats(events)
 
 
@@ -435,7 +481,8 @@ def geo_map(
     """Country markers from raw lines; the top-country share table is written alongside."""
     out = _out(spark, out, "geo_map")
     totals = Q.geo_country_totals(spark, data_dir, range_name, as_of, top_n)
-    write_table(totals, f"{out}/country_totals", partition_by=None)
-    stored = read_table(spark, f"{out}/country_totals")
-    write_table(G.country_share(stored, 15), f"{out}/country_share", partition_by=None)
+    path = fresh_path(f"{out}/country_totals")
+    write_new(totals, path)
+    stored = read_table(spark, path)
+    write_new(G.country_share(stored, 15), fresh_path(f"{out}/country_share"))
     return G.country_intensity(stored)

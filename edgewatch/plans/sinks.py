@@ -1,39 +1,106 @@
 """Sinks: durable tables and export files.
 
-Tables are Parquet. Request, event and ban/firewall tables are partitioned
-by ``event_date`` (UTC), so date-bounded readers prune whole partitions.
-Overwrites are static (the whole table path), which makes a rerun over the
-same input idempotent; a failed write never commits its files.
+Nothing here deletes or overwrites data. Keyed tables (requests, threat
+events, ban and firewall events, the quarantine) are appended with only the
+rows whose key is not stored yet, so rerunning or restarting a job over the
+same input stores every row once. Derived outputs (score tables, snapshots,
+exports) go to a fresh folder per run. Request, event and ban/firewall
+tables are partitioned by UTC ``event_date`` so date-bounded readers prune
+whole partitions, and the key check reads only the dates a write touches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def fresh_path(base: str) -> str:
+    """A new, unused folder under ``base`` for one run's output."""
+    return f"{base.rstrip('/')}/run={uuid.uuid4().hex}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p) and not fs.getFileStatus(p).isDirectory()
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = "event_date") -> None:
-    writer = df.write.mode("overwrite")
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` completed (its success marker exists)."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
+def write_new(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a table to a path that must not exist yet."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: str | None = "event_date") -> None:
+def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> bool:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    Used for outputs named by a micro-batch id: a replayed batch finds the
+    committed output and leaves it as it is. Returns True when it wrote.
+    """
+    spark = df.sparkSession
+    if committed(spark, path):
+        return False
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    return True
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def new_keys(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Rows of ``rows`` whose key is not in ``table`` yet (all rows when it does not exist).
+
+    When ``event_date`` is part of the key, only the stored partitions of the
+    dates present in ``rows`` are read (a short, bounded list of dates).
+    """
+    if not committed(spark, table):
+        return rows
+    stored = read_table(spark, table).select(*keys)
+    if "event_date" in keys:
+        dates = [r[0] for r in rows.select("event_date").distinct().collect()]
+        stored = stored.filter(F.col("event_date").isin(dates))
+    return rows.join(stored, keys, "left_anti")
+
+
+def append_new_keys(
+    spark: SparkSession, rows: DataFrame, table: str, keys: list[str], partition_by: str | None = "event_date"
+) -> None:
+    """Append the rows whose key is not stored yet; a rerun adds nothing."""
+    writer = new_keys(spark, rows, table, keys).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(table)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """One CSV file with a header line, rows in the frame's order.
+    """One CSV file with a header line, rows in the frame's order, at a new path.
 
     For bounded results only (a top-k export): the rows are gathered into one
     task so the file keeps their order. Fields holding a comma, quote or line
@@ -42,7 +109,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -54,5 +121,5 @@ def write_single_csv(df: DataFrame, path: str) -> None:
 
 
 def write_single_json(df: DataFrame, path: str) -> None:
-    """One JSON document per row in one file; for one-row results."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    """One JSON document per row in one file at a new path; for one-row results."""
+    df.coalesce(1).write.mode("errorifexists").json(path)

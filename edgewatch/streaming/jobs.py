@@ -30,31 +30,28 @@ from edgewatch.config import DEFAULT_AS_OF, as_timestamp, prepare_session, run_d
 from edgewatch.operators import parsing as P
 from edgewatch.operators import security as S
 from edgewatch.operators import threats as TH
-from edgewatch.plans.jobs import dashboard_sections, merge_batch
-from edgewatch.plans.sinks import append_table, read_table, write_table
+from edgewatch.plans.jobs import (
+    EVENT_KEYS,
+    LINE_KEYS,
+    REQUEST_KEYS,
+    dashboard_sections,
+    latest_version,
+    merge_batch,
+    start_scores,
+)
+from edgewatch.plans.sinks import append_new_keys, is_file, new_keys, read_table, write_once
 from edgewatch.sources.tables import LINE_SCHEMA, table_path
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return fs.exists(p)
-
-
 def file_stream(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in folder ``source`` as a stream. When ``source``
     is a single file, its folder is watched for files of that name."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, p = _fs_path(spark, source)
-    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
-        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    if is_file(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
@@ -63,28 +60,11 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return file_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Rows whose key is not in the stored table yet (all rows when it does not exist)."""
-    if not _exists(spark, table):
-        return rows
-    stored = read_table(spark, table).select(*keys)
-    if "event_date" in keys:
-        dates = [r[0] for r in rows.select("event_date").distinct().collect()]
-        stored = stored.filter(F.col("event_date").isin(dates))
-    return rows.join(stored, keys, "left_anti")
-
-
 def store_access_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
-    """Append one micro-batch of lines to the request table and the quarantine."""
-    classified = P.classify_access_lines(batch)
-    parsed = P.with_event_date(
-        P.distinct_lines(classified.filter(F.col("reason").isNull()).select(*P.ACCESS_COLUMNS))
-    )
-    rejected = P.distinct_lines(
-        classified.filter(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
-    )
-    append_table(_new_rows(spark, parsed, f"{out}/requests", ["event_date", "file", "line_no"]), f"{out}/requests")
-    append_table(_new_rows(spark, rejected, f"{out}/quarantine", ["file", "line_no"]), f"{out}/quarantine", "reason")
+    """Append one micro-batch of lines to the request table and the quarantine,
+    skipping lines stored by earlier batches (or by this one before a replay)."""
+    append_new_keys(spark, P.with_event_date(P.parse_access_log(batch)), f"{out}/requests", REQUEST_KEYS)
+    append_new_keys(spark, P.access_log_rejects(batch), f"{out}/quarantine", LINE_KEYS, partition_by="reason")
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -153,19 +133,15 @@ def store_event_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id:
     """Store the threat events of one micro-batch; returns this batch's new events.
 
     The batch's new events (those not stored by earlier batches) are staged
-    once under ``{out}/_staged/batch=<id>``; a replay reuses the staged set,
-    so both the append and anything derived from it stay the same.
+    once under ``{out}/_staged/batch=<id>``; a replay finds the committed
+    stage and reuses it, so the append and anything derived from it repeat
+    exactly.
     """
     staged = f"{out}/_staged/batch={batch_id}"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
-        events = P.with_event_date(TH.security_events(P.parse_access_log(batch)))
-        fresh = _new_rows(spark, events, f"{out}/events", ["event_date", "file", "line_no", "threat_type"])
-        write_table(fresh, staged, partition_by=None)
+    events = P.with_event_date(TH.security_events(P.parse_access_log(batch)))
+    write_once(new_keys(spark, events, f"{out}/events", EVENT_KEYS), staged)
     fresh = read_table(spark, staged)
-    append_table(
-        _new_rows(spark, fresh, f"{out}/events", ["event_date", "file", "line_no", "threat_type"]),
-        f"{out}/events",
-    )
+    append_new_keys(spark, fresh, f"{out}/events", EVENT_KEYS)
     return fresh
 
 
@@ -183,14 +159,6 @@ def stream_security_events(spark: SparkSession, data_dir: str, out: str | None =
     return read_table(spark, f"{out}/events").select(*TH.EVENT_COLUMNS, "event_date")
 
 
-def _latest_version(spark: SparkSession, table: str) -> int:
-    ledger = f"{table}/applied"
-    if not _exists(spark, ledger):
-        return 0
-    row = read_table(spark, ledger).agg(F.max("version")).collect()[0][0]
-    return int(row or 0)
-
-
 def stream_ip_threat_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the per-address score table current: each micro-batch stores its
     new events and upserts them into the versioned score table; the batch id
@@ -199,12 +167,14 @@ def stream_ip_threat_scores(spark: SparkSession, data_dir: str, out: str | None
     out = out or run_dir(spark, "stream_ip_threat_scores")
     table = f"{out}/scores"
 
+    empty = spark.createDataFrame(
+        [], "ip string, total_score bigint, event_count bigint, last_seen timestamp, blocked boolean"
+    )
+    start_scores(spark, table, empty)
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        if not _exists(spark, f"{table}/v0"):
-            empty = spark.createDataFrame([], "ip string, total_score bigint, event_count bigint, last_seen timestamp, blocked boolean")
-            write_table(empty, f"{table}/v0", partition_by=None)
         fresh = store_event_batch(spark, df, out, batch_id)
-        merge_batch(spark, table, _latest_version(spark, table), fresh, f"batch:{batch_id}")
+        merge_batch(spark, table, fresh, f"batch:{batch_id}")
 
     stream = line_stream(spark, table_path(data_dir, "access_lines"))
     q = (
@@ -214,7 +184,7 @@ def stream_ip_threat_scores(spark: SparkSession, data_dir: str, out: str | None
         .start()
     )
     _run(q, True)
-    return read_table(spark, f"{table}/v{_latest_version(spark, table)}").select(*S.SCORE_COLUMNS)
+    return read_table(spark, latest_version(spark, table)).select(*S.SCORE_COLUMNS)
 
 
 def stream_dashboard(
@@ -234,7 +204,7 @@ def stream_dashboard(
         for part in sections.values():
             part = part.drop("text")
             snapshot = part if snapshot is None else snapshot.unionByName(part)
-        write_table(snapshot.withColumn("as_of", stamp), f"{out}/snapshots/batch={batch_id}", partition_by=None)
+        write_once(snapshot.withColumn("as_of", stamp), f"{out}/snapshots/batch={batch_id}")
 
     stream = line_stream(spark, table_path(data_dir, "access_lines"))
     q = (

@@ -8,7 +8,7 @@ from edgewatch.streaming import jobs as SJ
 
 def test_csv_export_round_trip(spark, small_dir, scratch_dir):
     rows = J.export_csv_paths(spark, small_dir, "all", out=scratch_dir).collect()
-    (path,) = glob.glob(f"{scratch_dir}/paths/*.csv")
+    (path,) = glob.glob(f"{scratch_dir}/paths/run=*/*.csv")
     with open(path, newline="", encoding="utf-8") as fh:
         read = list(csv.reader(fh))
     assert read[0] == ["rank", "path", "requests"]
