@@ -91,3 +91,12 @@ def test_episodes_same_with_tiny_chunks(spark, data_root):
         expected[(r.file, r.line_no)] = None if nxt is None else (nxt.action, nxt.ts)
     got = {(r.file, r.line_no): (None if r._next is None else (r._next.action, r._next.ts)) for r in tiny.collect()}
     assert got == expected
+
+
+def test_recent_events_limit_runs_before_the_shuffle(spark, data_root):
+    from edgewatch.sources import tables as T
+
+    d = f"{data_root}/odd"
+    events = P.parse_ban_log(T.ban_lines(spark, d), T.log_files(spark, d))
+    plan = B.recent_ban_events(events, 20)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan

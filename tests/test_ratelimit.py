@@ -62,3 +62,36 @@ def test_resolve_client_ip(spark):
     df = spark.createDataFrame(rows, T.API_REQUEST_SCHEMA)
     got = [r.ip for r in RL.resolve_client_ip(df).orderBy("seq").collect()]
     assert got == [" 10.0.0.1", "a, b", "[2001:db8::1]:443", ""]
+
+
+def test_stream_equals_batch_for_in_order_requests(spark, odd_dir, scratch_dir):
+    """The quota stream, fed in several micro-batches, decides like the batch fold
+    when requests arrive in time order."""
+    from pyspark.sql import functions as F
+
+    from edgewatch.streaming import jobs as SJ
+    from edgewatch.streaming import ratelimit as SR
+
+    reqs = T.api_requests(spark, odd_dir).filter(RL.is_api_path("path"))
+    # make arrival order equal time order: re-stamp each row by its sequence number
+    reqs = reqs.withColumn("ts", F.timestamp_seconds(F.lit(1_767_000_000) + F.col("seq") * 7))
+    landing = f"{scratch_dir}/landing"
+    top = reqs.agg(F.max("seq")).first()[0] + 1
+    ordered = reqs.withColumn("_part", (F.col("seq") * 3 / F.lit(top)).cast("int"))
+    for part in range(3):
+        ordered.filter(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{landing}/arrival_{part}")
+    stream = SJ.file_stream(spark, f"{landing}/*", T.API_REQUEST_SCHEMA, 1)
+    q = (
+        SR.rate_limit_stream(stream, 3, dt.timedelta(seconds=60), dt.timedelta(seconds=60))
+        .writeStream.format("parquet")
+        .option("path", f"{scratch_dir}/decisions")
+        .option("checkpointLocation", f"{scratch_dir}/ckpt")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    got = {r.seq: (r.allowed, r.remaining) for r in spark.read.parquet(f"{scratch_dir}/decisions").collect()}
+    keyed = RL.resolve_client_ip(reqs).select("seq", "ts", "ip")
+    batch = {r.seq: (r.allowed, r.remaining) for r in RL.quota_decisions(
+        keyed, 3, dt.timedelta(seconds=60), dt.timedelta(seconds=60)).collect()}
+    assert got == batch

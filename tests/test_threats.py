@@ -2,7 +2,8 @@ from edgewatch.functions.urlpath import with_normalized_path
 from edgewatch.operators import security as S
 from edgewatch.operators import threats as TH
 
-# (target, user agent, expected threat types, capped score)
+# (target, user agent, expected threat types, capped score); the attack payloads
+# and agents are made up for the test.
 CASES = [
     ("/wp-admin", "curl/8", [], 0),
     ("/", "Mozilla/5.0 (X11; Linux)", ["sql_injection"], 90),
