@@ -11,8 +11,10 @@ at a line feed.
 * ``path_traversal`` / high / 80 -- over the path alone
 * ``scanner_bot`` / medium / 60 -- first listed tool name in the lower-cased agent
 
-Each category's patterns are joined into one alternation so a request is
-scanned once per category. Callers can pass their own :class:`RuleSet`.
+Every pattern is guarded by substrings that any match must contain
+(``instr`` checks, far cheaper than a regex scan), so the regular expression
+runs only on the few rows that could match. Callers can pass their own
+:class:`RuleSet`.
 """
 
 from __future__ import annotations
@@ -31,34 +33,61 @@ def _word(w: str) -> str:
 _S = r"[ \t\n\f\r]"
 _Q = r"[0-9'\"]"
 
+# Each rule is (pattern, guards): the pattern is tried only on text that
+# contains every guard substring, a cheap check that any match implies. A
+# rule with no pattern matches on its guards alone.
+
 # SQL injection: word pairs in order, quote/semicolon/comment tokens,
 # tautologies, timing functions and catalog tables.
-SQL_INJECTION_PATTERNS = [
-    rf"{_word('union')}.+{_word('select')}",
-    rf"{_word('select')}.+{_word('from')}",
-    rf"{_word('drop')}.+{_word('table')}",
-    rf"{_word('delete')}.+{_word('from')}",
-    r"'|\"|;|--",
-    rf"{_word('or')}{_S}+{_Q}={_Q}",
-    rf"{_word('and')}{_S}+{_Q}={_Q}",
-    rf"sleep{_S}*\(|benchmark{_S}*\(|waitfor{_S}+delay",
-    r"information_schema|sysobjects|syscolumns",
+SQL_INJECTION_RULES = [
+    (rf"{_word('union')}.+{_word('select')}", ("union", "select")),
+    (rf"{_word('select')}.+{_word('from')}", ("select", "from")),
+    (rf"{_word('drop')}.+{_word('table')}", ("drop", "table")),
+    (rf"{_word('delete')}.+{_word('from')}", ("delete", "from")),
+    (None, ("'",)),
+    (None, ('"',)),
+    (None, (";",)),
+    (None, ("--",)),
+    (rf"{_word('or')}{_S}+{_Q}={_Q}", ("or", "=")),
+    (rf"{_word('and')}{_S}+{_Q}={_Q}", ("and", "=")),
+    (rf"sleep{_S}*\(", ("sleep", "(")),
+    (rf"benchmark{_S}*\(", ("benchmark", "(")),
+    (rf"waitfor{_S}+delay", ("waitfor", "delay")),
+    (None, ("information_schema",)),
+    (None, ("sysobjects",)),
+    (None, ("syscolumns",)),
 ]
 
 # Cross-site scripting markers.
-XSS_PATTERNS = [
-    rf"<script(?:{_S}|>)",
-    r"javascript:|vbscript:|onload=|onerror=|onclick=",
-    r"<iframe|<object|<embed|<svg",
-    rf"alert{_S}*\(|confirm{_S}*\(|prompt{_S}*\(",
-    r"document\.cookie|window\.location",
+XSS_RULES = [
+    (rf"<script(?:{_S}|>)", ("<script",)),
+    (None, ("javascript:",)),
+    (None, ("vbscript:",)),
+    (None, ("onload=",)),
+    (None, ("onerror=",)),
+    (None, ("onclick=",)),
+    (None, ("<iframe",)),
+    (None, ("<object",)),
+    (None, ("<embed",)),
+    (None, ("<svg",)),
+    (rf"alert{_S}*\(", ("alert", "(")),
+    (rf"confirm{_S}*\(", ("confirm", "(")),
+    (rf"prompt{_S}*\(", ("prompt", "(")),
+    (None, ("document.cookie",)),
+    (None, ("window.location",)),
 ]
 
-# Path traversal: dot-dot segments, system files, encoded dot-dots.
-PATH_TRAVERSAL_PATTERNS = [
-    r"\.\./|\.\.\\",
-    r"/etc/passwd|/etc/shadow|/proc/self",
-    r"\.\.%2f|\.\.%5c|%2e%2e",
+# Path traversal: dot-dot segments, system files, encoded dot-dots (the path
+# is lower-cased for matching, as the rules ignore case).
+PATH_TRAVERSAL_RULES = [
+    (None, ("../",)),
+    (None, ("..\\",)),
+    (None, ("/etc/passwd",)),
+    (None, ("/etc/shadow",)),
+    (None, ("/proc/self",)),
+    (None, ("..%2f",)),
+    (None, ("..%5c",)),
+    (None, ("%2e%2e",)),
 ]
 
 # Scanner and bot tool names, in priority order: the first one found names the tool.
@@ -74,11 +103,15 @@ THREAT_TYPES = ["sql_injection", "xss", "path_traversal", "scanner_bot"]
 
 @dataclass(frozen=True)
 class RuleSet:
-    """Detection rules; the defaults are the built-in categories above."""
+    """Detection rules; the defaults are the built-in categories above.
+
+    Each category is a list of (pattern or None, guard substrings) over
+    lower-cased text; scanner names are plain substrings in priority order.
+    """
 
-    sql_injection: list[str] = field(default_factory=lambda: list(SQL_INJECTION_PATTERNS))
-    xss: list[str] = field(default_factory=lambda: list(XSS_PATTERNS))
-    path_traversal: list[str] = field(default_factory=lambda: list(PATH_TRAVERSAL_PATTERNS))
+    sql_injection: list = field(default_factory=lambda: list(SQL_INJECTION_RULES))
+    xss: list = field(default_factory=lambda: list(XSS_RULES))
+    path_traversal: list = field(default_factory=lambda: list(PATH_TRAVERSAL_RULES))
     scanner_agents: list[str] = field(default_factory=lambda: list(SCANNER_AGENTS))
 
 
@@ -94,9 +127,22 @@ DESCRIPTION = {
 }
 
 
-def _alternation(patterns: list[str], case_insensitive: bool) -> str:
-    flags = "(?id)" if case_insensitive else "(?d)"
-    return flags + "(?:" + "|".join(f"(?:{p})" for p in patterns) + ")"
+def _matches(text: Column, rules: list) -> Column:
+    """True when any rule matches: all guards present and, if any, the pattern."""
+    hits = []
+    for pattern, guards in rules:
+        cond = None
+        for g in guards:
+            c = F.instr(text, g) > 0
+            cond = c if cond is None else cond & c
+        if pattern is not None:
+            c = text.rlike("(?d)" + pattern)
+            cond = c if cond is None else cond & c
+        hits.append(cond)
+    out = hits[0]
+    for h in hits[1:]:
+        out = out | h
+    return out
 
 
 def combined_text(path: Column, user_agent: Column) -> Column:
@@ -104,15 +150,15 @@ def combined_text(path: Column, user_agent: Column) -> Column:
 
 
 def sql_injection_hit(path: Column, user_agent: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
-    return combined_text(path, user_agent).rlike(_alternation(rules.sql_injection, True))
+    return _matches(combined_text(path, user_agent), rules.sql_injection)
 
 
 def xss_hit(path: Column, user_agent: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
-    return combined_text(path, user_agent).rlike(_alternation(rules.xss, True))
+    return _matches(combined_text(path, user_agent), rules.xss)
 
 
 def path_traversal_hit(path: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
-    return path.rlike(_alternation(rules.path_traversal, True))
+    return _matches(F.lower(path), rules.path_traversal)
 
 
 def scanner_name(user_agent: Column, rules: RuleSet = DEFAULT_RULES) -> Column:

@@ -50,3 +50,41 @@ def test_single_rule_operators_agree_with_all_rules(spark):
         .unionByName(TH.detect_path_traversal(req)).unionByName(TH.detect_scanner_bot(req))
     )
     assert sorted(map(tuple, union.collect())) == sorted(map(tuple, TH.security_events(req).collect()))
+
+
+def plain_rules(path, agent):
+    """The detection rules written directly with Python's re module."""
+    import re
+
+    word = r"(?<![a-z0-9_]){}(?![a-z0-9_])"
+    text = (path + " " + agent).lower()
+    sqli = [word.format("union") + ".+" + word.format("select"), word.format("select") + ".+" + word.format("from"),
+            word.format("drop") + ".+" + word.format("table"), word.format("delete") + ".+" + word.format("from"),
+            r"'|\"|;|--", word.format("or") + r"[ \t\n\f\r]+[0-9'\"]=[0-9'\"]",
+            word.format("and") + r"[ \t\n\f\r]+[0-9'\"]=[0-9'\"]",
+            r"sleep[ \t\n\f\r]*\(|benchmark[ \t\n\f\r]*\(|waitfor[ \t\n\f\r]+delay",
+            r"information_schema|sysobjects|syscolumns"]
+    xss = [r"<script[ \t\n\f\r>]", r"javascript:|vbscript:|onload=|onerror=|onclick=", r"<iframe|<object|<embed|<svg",
+           r"alert[ \t\n\f\r]*\(|confirm[ \t\n\f\r]*\(|prompt[ \t\n\f\r]*\(", r"document\.cookie|window\.location"]
+    trav = [r"\.\./|\.\.\\", r"/etc/passwd|/etc/shadow|/proc/self", r"\.\.%2f|\.\.%5c|%2e%2e"]
+    found = []
+    if any(re.search(p, text) for p in sqli):
+        found.append("sql_injection")
+    if any(re.search(p, text) for p in xss):
+        found.append("xss")
+    if any(re.search(p, path, re.IGNORECASE) for p in trav):
+        found.append("path_traversal")
+    return found
+
+
+def test_rules_match_plain_python_on_all_requests(spark, data_root):
+    from edgewatch.operators import parsing as P
+    from edgewatch.sources import tables as T
+
+    for which in ("odd",):
+        reqs = P.parse_access_log(T.access_lines(spark, f"{data_root}/{which}"))
+        got = {}
+        for e in TH.security_events(reqs).filter("threat_type != 'scanner_bot'").collect():
+            got.setdefault((e.file, e.line_no), []).append(e.threat_type)
+        for r in reqs.select("file", "line_no", "path", "user_agent").collect():
+            assert sorted(got.get((r.file, r.line_no), [])) == sorted(plain_rules(r.path, r.user_agent)), r
