@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgewatch.config import DEFAULT_AS_OF, prepare_session
 from edgewatch.operators import bans as B
