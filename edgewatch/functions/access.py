@@ -71,14 +71,24 @@ _SPLIT_PATTERN = "(?s)" + ACCESS_LINE_PATTERN + ".*$"
 _SPLIT_REPLACEMENT = "\n".join(f"${i}" for i in range(1, 12))
 
 
-def fields_array(value: Column) -> Column:
-    """Array of the eleven fields when the line has the access-log shape, else NULL."""
-    fast = F.split(F.regexp_replace(value, _SPLIT_PATTERN, _SPLIT_REPLACEMENT), "\n", -1)
-    slow = F.array(*[field(value, name) for name in FIELDS])
+def fast_fields(value: Column) -> Column:
+    """The line's fields from one regex pass (an 11-element array when the line
+    has the access-log shape, a 1-element array when not); NULL for a value
+    holding a line feed, which needs :func:`fields_array`'s per-field path."""
     return F.when(
         F.instr(value, "\n") == 0,
-        F.when(F.size(fast) == 11, fast),
-    ).otherwise(F.when(has_shape(value), slow))
+        F.split(F.regexp_replace(value, _SPLIT_PATTERN, _SPLIT_REPLACEMENT), "\n", -1),
+    )
+
+
+def fields_array(value: Column, fast: Column) -> Column:
+    """Array of the eleven fields when the line has the access-log shape, else NULL.
+
+    ``fast`` is :func:`fast_fields` of the same value, passed in as its own
+    column so the line pattern runs once per row.
+    """
+    slow = F.array(*[field(value, name) for name in FIELDS])
+    return F.when(F.size(fast) == 11, fast).when(fast.isNull() & has_shape(value), slow)
 
 
 def parse_access_time(text: Column) -> Column:

@@ -35,7 +35,8 @@ def classify_access_lines(lines: DataFrame) -> DataFrame:
     Row-wise and shuffle-free; callers de-duplicate afterwards.
     """
     v = F.col("value")
-    staged = lines.select("file", "line_no", "value", ax.fields_array(v).alias("_fields"))
+    staged = lines.select("file", "line_no", "value", ax.fast_fields(v).alias("_fast"))
+    staged = staged.select("file", "line_no", "value", ax.fields_array(v, F.col("_fast")).alias("_fields"))
     staged = staged.select(
         "file",
         "line_no",
