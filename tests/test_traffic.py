@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from edgewatch.operators import parsing as P
 from edgewatch.operators import traffic as TR
 from edgewatch.sources import tables as T
-from test_access_parsing import REF_1, REF_2
+from test_access_parsing import SAMPLE_1, SAMPLE_2
 
 
-def test_reference_stats(spark):
-    reqs = P.parse_access_log(lines_df(spark, [REF_1, REF_2]))
+def test_sample_stats(spark):
+    reqs = P.parse_access_log(lines_df(spark, [SAMPLE_1, SAMPLE_2]))
     assert tuple(TR.traffic_stats(reqs).first()) == (2, 1, 10849, 0.0, 50.0)
 
 
 def test_empty_input_gives_one_row_of_zeros(spark):
-    reqs = P.parse_access_log(lines_df(spark, [REF_1])).filter(F.lit(False))
+    reqs = P.parse_access_log(lines_df(spark, [SAMPLE_1])).filter(F.lit(False))
     assert tuple(TR.traffic_stats(reqs).first()) == (0, 0, 0, 0.0, 0.0)
     assert TR.traffic_overview(reqs).first().bandwidth == "0B"
 
