@@ -19,7 +19,7 @@ def test_boundary_trace(spark):
 
 
 def plain_fold(rows, limit, window, block_for):
-    """Row-by-row reference of the quota rules."""
+    """Row-by-row model of the quota rules."""
     state, out = {}, {}
     for seq, ts, ip in sorted(rows, key=lambda r: (r[2], r[1], r[0])):
         s = state.get(ip)
