@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -145,26 +145,38 @@ def _matches(text: Column, rules: list) -> Column:
     return out
 
 
-def combined_text(path: Column, user_agent: Column) -> Column:
-    return F.lower(F.concat(path, F.lit(" "), user_agent))
+# Lower-cased texts the rules run on, added once per row as their own columns
+# so the many substring checks share them.
+TEXT, PATH_TEXT, AGENT_TEXT = "_rule_text", "_rule_path", "_rule_agent"
 
 
-def sql_injection_hit(path: Column, user_agent: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
-    return _matches(combined_text(path, user_agent), rules.sql_injection)
+def combined_text(path: Column, user_agent: Column) -> Column:
+    return F.lower(F.concat(path, F.lit(" "), user_agent))
 
 
-def xss_hit(path: Column, user_agent: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
-    return _matches(combined_text(path, user_agent), rules.xss)
+def with_rule_text(df: DataFrame, path: str = "path", user_agent: str = "user_agent") -> DataFrame:
+    """Add the lower-cased combined text, path and agent the rules match on."""
+    return df.withColumns({
+        TEXT: combined_text(F.col(path), F.col(user_agent)),
+        PATH_TEXT: F.lower(F.col(path)),
+        AGENT_TEXT: F.lower(F.col(user_agent)),
+    })
 
 
-def path_traversal_hit(path: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
-    return _matches(F.lower(path), rules.path_traversal)
+def category_hit(category: str, rules: RuleSet = DEFAULT_RULES) -> Column:
+    """Match of one rule category over the columns added by :func:`with_rule_text`."""
+    if category == "sql_injection":
+        return _matches(F.col(TEXT), rules.sql_injection)
+    if category == "xss":
+        return _matches(F.col(TEXT), rules.xss)
+    if category == "path_traversal":
+        return _matches(F.col(PATH_TEXT), rules.path_traversal)
+    raise ValueError(category)
 
 
 def scanner_name(user_agent: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
     """The first listed scanner name contained in the lower-cased agent, else NULL."""
-    ua = F.lower(user_agent)
-    return F.coalesce(*[F.when(F.instr(ua, name) > 0, F.lit(name)) for name in rules.scanner_agents])
+    return F.coalesce(*[F.when(F.instr(user_agent, name) > 0, F.lit(name)) for name in rules.scanner_agents])
 
 
 def threat_struct(threat_type: str, description: Column | None = None) -> Column:
@@ -177,17 +189,19 @@ def threat_struct(threat_type: str, description: Column | None = None) -> Column
     )
 
 
-def threats_array(path: Column, user_agent: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
-    """Array of 0 to 4 matched threat structs, in category order."""
-    scanner = scanner_name(user_agent, rules)
-    return F.array_compact(
-        F.array(
-            F.when(sql_injection_hit(path, user_agent, rules), threat_struct("sql_injection")),
-            F.when(xss_hit(path, user_agent, rules), threat_struct("xss")),
-            F.when(path_traversal_hit(path, rules), threat_struct("path_traversal")),
-            F.when(
-                scanner.isNotNull(),
-                threat_struct("scanner_bot", F.concat(F.lit(DESCRIPTION["scanner_bot"]), scanner)),
-            ),
-        )
-    )
+def threats_array(rules: RuleSet = DEFAULT_RULES, categories: list[str] = THREAT_TYPES) -> Column:
+    """Array of the matched threat structs, in category order, over the columns
+    added by :func:`with_rule_text` (0 to 4 elements)."""
+    items = []
+    for category in categories:
+        if category == "scanner_bot":
+            scanner = scanner_name(F.col(AGENT_TEXT), rules)
+            items.append(
+                F.when(
+                    scanner.isNotNull(),
+                    threat_struct("scanner_bot", F.concat(F.lit(DESCRIPTION["scanner_bot"]), scanner)),
+                )
+            )
+        else:
+            items.append(F.when(category_hit(category, rules), threat_struct(category)))
+    return F.array_compact(F.array(*items))

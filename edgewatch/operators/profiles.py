@@ -33,8 +33,8 @@ def _requests_per_ip(requests: DataFrame, rules: RuleSet) -> DataFrame:
     """Requests, threat events and score per address from one pass over the
     requests: each request carries its matched rules, so access and threat
     counts come out of the same aggregation."""
-    threats = R.threats_array(F.col("path"), F.col("user_agent"), rules)
-    staged = requests.select("ip", "ts", threats.alias("_t"))
+    staged = R.with_rule_text(requests.select("ip", "ts", "path", "user_agent"))
+    staged = staged.select("ip", "ts", R.threats_array(rules).alias("_t"))
     staged = staged.select(
         "ip",
         "ts",

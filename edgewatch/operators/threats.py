@@ -20,42 +20,41 @@ EVENT_COLUMNS = [
 _REQUEST_KEEP = ["file", "line_no", "ip", "ts", "path", "user_agent"]
 
 
-def _events_from(requests: DataFrame, hit, threat_type: str, description=None) -> DataFrame:
-    t = R.threat_struct(threat_type, description)
-    return requests.filter(hit).select(*_REQUEST_KEEP, t.alias("_t")).select(*_REQUEST_KEEP, "_t.*")
+def _events(requests: DataFrame, rules: RuleSet, categories: list[str]) -> DataFrame:
+    """One row per request and matching category. Each request carries an
+    array of its matches (built from the lower-cased texts, computed once per
+    row) and ``inline`` turns it into rows: a projection and a generator, with
+    no filter that Catalyst could push down and re-evaluate."""
+    staged = R.with_rule_text(requests.select(*_REQUEST_KEEP))
+    staged = staged.select(*_REQUEST_KEEP, R.threats_array(rules, categories).alias("_threats"))
+    return staged.select(*_REQUEST_KEEP, F.inline("_threats"))
 
 
 def detect_sql_injection(requests: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    hit = R.sql_injection_hit(F.col("path"), F.col("user_agent"), rules)
-    return _events_from(requests, hit, "sql_injection")
+    return _events(requests, rules, ["sql_injection"])
 
 
 def detect_xss(requests: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    hit = R.xss_hit(F.col("path"), F.col("user_agent"), rules)
-    return _events_from(requests, hit, "xss")
+    return _events(requests, rules, ["xss"])
 
 
 def detect_path_traversal(requests: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    return _events_from(requests, R.path_traversal_hit(F.col("path"), rules), "path_traversal")
+    return _events(requests, rules, ["path_traversal"])
 
 
 def detect_scanner_bot(requests: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    named = requests.withColumn("_tool", R.scanner_name(F.col("user_agent"), rules))
-    desc = F.concat(F.lit(R.DESCRIPTION["scanner_bot"]), F.col("_tool"))
-    return _events_from(named, F.col("_tool").isNotNull(), "scanner_bot", desc)
+    return _events(requests, rules, ["scanner_bot"])
 
 
 def security_events(requests: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """One row per request and matching rule, all four rules in one pass."""
-    threats = R.threats_array(F.col("path"), F.col("user_agent"), rules)
-    staged = requests.select(*_REQUEST_KEEP, threats.alias("_threats"))
-    return staged.select(*_REQUEST_KEEP, F.inline("_threats"))
+    return _events(requests, rules, R.THREAT_TYPES)
 
 
 def request_threat_score(requests: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Per request: number of matched rules and their score sum capped at 100."""
-    threats = R.threats_array(F.col("path"), F.col("user_agent"), rules)
-    staged = requests.select("file", "line_no", threats.alias("_threats"))
+    staged = R.with_rule_text(requests.select(*_REQUEST_KEEP))
+    staged = staged.select("file", "line_no", R.threats_array(rules).alias("_threats"))
     total = F.aggregate(F.col("_threats"), F.lit(0), lambda acc, t: acc + t["score"])
     return staged.select(
         "file",
