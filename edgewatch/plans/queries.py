@@ -38,25 +38,30 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threat events of the parsed requests."""
     return TH.security_events(requests(spark, data_dir))
 
 
 def ban_events(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Parsed intrusion-ban events with file order columns."""
     prepare_session(spark)
     return P.parse_ban_log(T.ban_lines(spark, data_dir), T.log_files(spark, data_dir), since)
 
 
 def firewall_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Parsed firewall events."""
     prepare_session(spark)
     return P.parse_firewall_log(T.firewall_lines(spark, data_dir), T.log_files(spark, data_dir), as_of, since)
 
 
 def geo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The IP-to-location dimension."""
     prepare_session(spark)
     return G.load_geo_dimension(T.geo_networks(spark, data_dir))
 
 
 def in_range(spark, data_dir, range_name, as_of) -> DataFrame:
+    """Parsed requests kept by the range filter."""
     return TR.filter_time_range(requests(spark, data_dir), range_name, as_of)
 
 
@@ -65,6 +70,7 @@ def in_range(spark, data_dir, range_name, as_of) -> DataFrame:
 
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipped access, ban and firewall line once, with kind, host and file order."""
     prepare_session(spark)
     return _read_log_lines(
         T.access_lines(spark, data_dir),
@@ -75,32 +81,39 @@ def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed request rows parsed from the shipped access lines."""
     return requests(spark, data_dir)
 
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access lines that do not parse, with the reason."""
     prepare_session(spark)
     return P.access_log_rejects(T.access_lines(spark, data_dir))
 
 
 def normalize_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct request target with its normalized path."""
     prepare_session(spark)
     return P.normalize_paths(T.access_lines(spark, data_dir))
 
 
 def parse_ban_log(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Ban, Unban and Found events of the intrusion-ban log, with host and UTC time."""
     return ban_events(spark, data_dir, since).select(*P.BAN_COLUMNS)
 
 
 def parse_firewall_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """BLOCK, ALLOW and AUDIT packet records of the host firewalls."""
     return firewall_events(spark, data_dir, as_of, since).select(*P.FIREWALL_COLUMNS)
 
 
 def filter_time_range(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Parsed requests inside a named trailing range before as_of."""
     return in_range(spark, data_dir, range_name, as_of)
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per access-log file: rows, lines, repeats, parsed lines and rejects by reason."""
     prepare_session(spark)
     return _ingest_quality_report(T.access_lines(spark, data_dir), T.log_files(spark, data_dir))
 
@@ -110,26 +123,32 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_sql_injection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that look like SQL injection."""
     return TH.detect_sql_injection(requests(spark, data_dir))
 
 
 def detect_xss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that look like cross-site scripting."""
     return TH.detect_xss(requests(spark, data_dir))
 
 
 def detect_path_traversal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that try to escape the web root or read system files."""
     return TH.detect_path_traversal(requests(spark, data_dir))
 
 
 def detect_scanner_bot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests sent by known scanning tools, naming the tool."""
     return TH.detect_scanner_bot(requests(spark, data_dir))
 
 
 def security_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One threat event per request and matching rule."""
     return threat_events(spark, data_dir)
 
 
 def request_threat_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: matched rules and their score sum capped at 100."""
     return TH.request_threat_score(requests(spark, data_dir))
 
 
@@ -138,30 +157,37 @@ def request_threat_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_stats(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Requests, distinct clients, bytes, mean response time and error rate over a range."""
     return TR.traffic_stats(in_range(spark, data_dir, range_name, as_of))
 
 
 def traffic_overview(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """traffic_stats plus a readable bandwidth label and an error alert."""
     return TR.traffic_overview(in_range(spark, data_dir, range_name, as_of))
 
 
 def status_codes(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Requests per status code over a range, all codes."""
     return TR.status_codes(in_range(spark, data_dir, range_name, as_of))
 
 
 def status_code_share(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each status code's share of requests and its class."""
     return TR.status_code_share(in_range(spark, data_dir, range_name, as_of))
 
 
 def top_ips(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, k=10) -> DataFrame:
+    """The busiest client addresses over a range."""
     return TR.top_ips(in_range(spark, data_dir, range_name, as_of), k)
 
 
 def top_paths(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, k=10) -> DataFrame:
+    """The most requested normalized paths over a range."""
     return TR.top_paths(in_range(spark, data_dir, range_name, as_of), k)
 
 
 def top_ip_share(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, k=8) -> DataFrame:
+    """The busiest addresses with their share of the requests shown."""
     return TR.top_ip_share(in_range(spark, data_dir, range_name, as_of), k)
 
 
@@ -172,18 +198,22 @@ def request_history(
     step=_dt.timedelta(seconds=5),
     points=20,
 ) -> DataFrame:
+    """Trailing 24-hour request totals at regular ticks before as_of."""
     return TR.request_history(requests(spark, data_dir), as_of, step, points)
 
 
 def daily_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline traffic numbers per UTC day."""
     return TR.daily_traffic_stats(requests(spark, data_dir))
 
 
 def approx_unique_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct client addresses per UTC day."""
     return TR.approx_unique_ips_daily(requests(spark, data_dir))
 
 
 def approx_top_paths(spark: SparkSession, data_dir: str, range_name="all", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Heavy-hitter paths with estimated request counts."""
     return TR.approx_top_paths(in_range(spark, data_dir, range_name, as_of))
 
 
@@ -192,22 +222,27 @@ def approx_top_paths(spark: SparkSession, data_dir: str, range_name="all", as_of
 
 
 def ip_threat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime uncapped threat score, event count and last sighting per address."""
     return S.ip_threat_scores(threat_events(spark, data_dir))
 
 
 def security_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Events, critical events, distinct attackers and top threat type, last 24 hours."""
     return S.security_stats(threat_events(spark, data_dir), as_of)
 
 
 def top_threat_type(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k=1) -> DataFrame:
+    """The most frequent threat types over the last 24 hours."""
     return S.top_threat_type(threat_events(spark, data_dir), as_of, k)
 
 
 def recent_threats(spark: SparkSession, data_dir: str, k=50) -> DataFrame:
+    """The newest threat events, ranked."""
     return S.recent_threats(threat_events(spark, data_dir), k).drop("file", "line_no")
 
 
 def top_attackers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k=10) -> DataFrame:
+    """Addresses by summed threat score over the last 24 hours."""
     return S.top_attackers(threat_events(spark, data_dir), as_of, k)
 
 
@@ -217,19 +252,23 @@ def top_attackers_from_logs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 
 
 def attacker_relative_score(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k=10) -> DataFrame:
+    """Ranked attackers with each score as a percentage of the leader's."""
     return S.attacker_relative_score(threat_events(spark, data_dir), as_of, k)
 
 
 def daily_threat_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threat events, attackers and score per UTC day and threat type."""
     return S.daily_threat_trend(threat_events(spark, data_dir))
 
 
 def scanner_activity(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Requests and distinct sources per scanning tool over a range."""
     scans = TH.detect_scanner_bot(requests(spark, data_dir))
     return S.scanner_activity(TR.filter_time_range(scans, range_name, as_of))
 
 
 def attacker_profiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One profile per hostile address across access, threat, ban and firewall logs."""
     return _attacker_profiles(
         requests(spark, data_dir),
         ban_events(spark, data_dir),
@@ -243,34 +282,42 @@ def attacker_profiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def ban_stats(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Per host: ban actions, currently banned addresses and jails seen."""
     return B.ban_stats(ban_events(spark, data_dir, since))
 
 
 def bans_by_jail(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Per host and jail: ban actions."""
     return B.bans_by_jail(ban_events(spark, data_dir, since))
 
 
 def active_bans(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Per host: addresses whose latest ban or unban is a ban."""
     return B.active_bans(ban_events(spark, data_dir, since))
 
 
 def recent_ban_events(spark: SparkSession, data_dir: str, since=None, k=20) -> DataFrame:
+    """Per host: the last k ban-log events in log order."""
     return B.recent_ban_events(ban_events(spark, data_dir, since), k)
 
 
 def ban_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ban paired with the unban that lifted it."""
     return B.ban_episodes(ban_events(spark, data_dir))
 
 
 def firewall_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Blocked and allowed packet totals."""
     return FW.firewall_stats(firewall_events(spark, data_dir, as_of, since))
 
 
 def firewall_blocked_ips(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Blocked packets per source address."""
     return FW.firewall_blocked_ips(firewall_events(spark, data_dir, as_of, since))
 
 
 def firewall_blocked_ports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Blocked packets per destination port."""
     return FW.firewall_blocked_ports(firewall_events(spark, data_dir, as_of, since))
 
 
@@ -279,16 +326,19 @@ def firewall_blocked_ports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def load_geo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated IP-to-location dimension with address bounds."""
     return geo_dimension(spark, data_dir)
 
 
 def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location of each client address by longest-prefix match."""
     return G.geo_enrich(requests(spark, data_dir), geo_dimension(spark, data_dir))
 
 
 def geo_country_totals(
     spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, top_n=500
 ) -> DataFrame:
+    """Requests per country for the busiest addresses."""
     reqs = in_range(spark, data_dir, range_name, as_of)
     return G.geo_country_totals(reqs, geo_dimension(spark, data_dir), top_n)
 
@@ -296,16 +346,19 @@ def geo_country_totals(
 def country_share(
     spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, top_n=500, k=15
 ) -> DataFrame:
+    """Top countries with their share of all countries' requests."""
     return G.country_share(geo_country_totals(spark, data_dir, range_name, as_of, top_n), k)
 
 
 def country_intensity(
     spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, top_n=500
 ) -> DataFrame:
+    """Map styling per country: ratio, tier, radius, plottable."""
     return G.country_intensity(geo_country_totals(spark, data_dir, range_name, as_of, top_n))
 
 
 def threat_countries(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Threat events, attackers and score per country of origin."""
     events = TR.filter_time_range(threat_events(spark, data_dir), range_name, as_of)
     return G.threat_countries(events, geo_dimension(spark, data_dir))
 
@@ -315,23 +368,28 @@ def threat_countries(spark: SparkSession, data_dir: str, range_name="24h", as_of
 
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard-API request capture."""
     prepare_session(spark)
     return T.api_requests(spark, data_dir)
 
 
 def resolve_client_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each API request keyed by its client address."""
     return RL.resolve_client_ip(api_requests(spark, data_dir))
 
 
 def rate_limit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quota decision for every dashboard-API request."""
     return RL.rate_limit_decisions(api_requests(spark, data_dir))
 
 
 def login_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login lockouts: refused attempt, block end and refused count."""
     return RL.login_lockouts(api_requests(spark, data_dir))
 
 
 def blocked_clients(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """API clients under a quota block at as_of."""
     return RL.blocked_clients(RL.rate_limit_decisions(api_requests(spark, data_dir)), as_of)
 
 
@@ -349,6 +407,7 @@ REFERENCE_SQL_QUERIES = [
 
 
 def reference_sql(name: str) -> str:
+    """DuckDB SQL stating the result of query ``name`` over tables registered as views."""
     import os
 
     with open(os.path.join(os.path.dirname(os.path.abspath(__file__)), f"{name}.sql"), encoding="utf-8") as fh:
