@@ -402,7 +402,7 @@ def blocked_clients(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 REFERENCE_SQL_QUERIES = [
     "traffic_stats", "status_codes", "top_ips", "daily_traffic_stats", "bans_by_jail",
     "access_log_rejects", "firewall_stats", "firewall_blocked_ips", "firewall_blocked_ports",
-    "ingest_quality_report", "resolve_client_ip",
+    "ingest_quality_report", "resolve_client_ip", "ban_stats",
 ]
 
 
