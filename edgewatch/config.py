@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import calendar
 import datetime as _dt
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +59,35 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     partitions, broadcast threshold) is left to the cluster's configuration.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
+# Applications that already have this package on their executors.
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application.
+
+    Functions that run inside tasks are found by name there, so a session
+    started from any folder can run them.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="edgewatch-"), "edgewatch-package.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(root)))
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for intermediate and job output tables.
 
