@@ -72,6 +72,14 @@ class Texts:
         self.data = data[offsets[0] : offsets[-1]]
         self.offsets = offsets - offsets[0]
 
+    @classmethod
+    def joined(cls, data: bytes, sizes: np.ndarray) -> Texts:
+        """Texts that lie end to end in ``data``, with their sizes in bytes."""
+        texts = cls.__new__(cls)
+        texts.data = np.frombuffer(data, np.uint8)
+        texts.offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        return texts
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from edgewatch.llm.byte_pairs import SPLIT
 from edgewatch.llm.columns import blocks
-from edgewatch.llm.storage import stored, text_session
+from edgewatch.llm.storage import extended, stored, text_session
 from edgewatch.sources.tables import read_table
 
 WINDOW = 2048
@@ -194,8 +194,7 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         .join(sizes.select("length", "_group", before.alias("_before")), ["length", "_group"])
         .select(*pieces.columns, (F.col("_rank") + F.col("_before")).alias("_rank"))
     )
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(assign, schema)
+    return ranked.mapInArrow(assign, extended(pieces.schema, "sequence_id long, offset long"))
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE, folder: str | None = None) -> str:

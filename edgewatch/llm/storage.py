@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgewatch.config import prepare_session, run_dir
 
@@ -27,6 +28,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def extended(schema: StructType, added: str) -> StructType:
+    """A copy of ``schema`` with more fields at its end, given as in SQL."""
+    return StructType([*schema.fields, *StructType.fromDDL(added).fields])
+
+
 def sampled(rows: DataFrame, limit: int, key: str = "doc_id", by: str | None = None) -> DataFrame:
     """At most ``limit`` rows (for each value of ``by``), chosen by the hash of ``key``."""
     order = [F.xxhash64(key), F.col(key)]
