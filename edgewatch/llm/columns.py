@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+_HASH_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -42,8 +43,9 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-@functools.lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+@functools.lru_cache(maxsize=2)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of a fixed odd number and of its inverse, modulo 2**64."""
     ones = np.full((2, size), 1, np.uint64)
     ones[0, 1:], ones[1, 1:] = _BASE, _INVERSE
     return tuple(np.multiply.accumulate(ones, axis=1))
@@ -83,18 +85,25 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    @functools.cached_property
-    def _prefix(self) -> np.ndarray:
-        size = 1 << max(20, int(len(self.data)).bit_length())
-        terms = self.data.astype(np.uint64)
-        terms += np.uint64(1)
-        terms *= _powers(size)[0][: len(terms)]
-        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
-
     def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each stretch that depends on its bytes only, not on its place."""
-        size = 1 << max(20, int(len(self.data)).bit_length())
-        value = (self._prefix[stop] - self._prefix[start]) * _powers(size)[1][start]
+        """A 64-bit hash of each stretch that depends on its bytes only, not on its place.
+
+        The stretches come in ascending order and don't overlap. They are
+        hashed a part of the bytes at a time, which bounds the memory.
+        """
+        value, at = np.empty(len(start), np.uint64), 0
+        while at < len(start):
+            low = start[at]
+            to = max(at + 1, int(np.searchsorted(stop, low + _HASH_BYTES, "right")))
+            size = int(stop[to - 1] - low)
+            power, inverse = powers(max(_HASH_BYTES, 1 << size.bit_length() if size > _HASH_BYTES else 0))
+            terms = np.zeros(size + 1, np.uint64)
+            np.add(self.data[low : low + size], np.uint64(1), out=terms[1:])
+            terms[1:] *= power[:size]
+            np.cumsum(terms, out=terms)
+            first = start[at:to] - low
+            value[at:to] = (terms[stop[at:to] - low] - terms[first]) * inverse[first]
+            at = to
         return mix(value + (stop - start).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
 
     def _between(self, separator: np.ndarray) -> Spans:

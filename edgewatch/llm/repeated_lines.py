@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewatch.llm.columns import Texts, blocks, mix, repeated
+from edgewatch.llm.columns import Texts, blocks, mix, powers, repeated
 from edgewatch.llm.storage import extended, stored, text_session
 from edgewatch.sources.tables import read_table
 
@@ -86,17 +86,24 @@ def list_lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(rows, schema)
 
 
-def neighbourhood(words: list[str]) -> list[tuple[str, bool]]:
-    """What a line becomes by leaving out at most one word, and whether it is the line itself.
+def neighbourhood(key: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of what each line becomes by leaving out at most one word: line, hash, whether it is the line itself.
 
-    Each shorter text comes twice: alone, to meet a line that lacks the word,
-    and with the place of the gap, to meet a line with another word there.
+    ``key`` has the word hashes, ``start`` and ``stop`` where each line begins
+    and ends in it. Each shorter text comes twice: alone, to meet a line that
+    lacks the word, and with the place of the gap, to meet a line with another
+    word there. Sums of prefixes give all of them in linear time.
     """
-    found = [(" ".join(words), True)]
-    for n in range(len(words)):
-        rest = " ".join(words[:n] + words[n + 1 :])
-        found += [(rest, False), (f"{n} {rest}", False)]
-    return found
+    power, inverse = powers(1 << max(18, len(key).bit_length()))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(key * power[: len(key)])])
+    line = np.repeat(np.arange(len(start)), stop - start)
+    gap = np.arange(len(line)) + np.repeat(start - np.cumsum(stop - start) + stop - start, stop - start)
+    before, after = total[gap] - total[start[line]], total[stop[line]] - total[gap + 1]
+    rest = mix((before + after * inverse[1]) * inverse[start[line]])
+    whole = mix((total[stop] - total[start]) * inverse[start])
+    placed = mix(rest + (gap - start[line] + 1).astype(np.uint64) * _STEP)
+    flags = np.repeat([True, False, False], [len(start), len(line), len(line)])
+    return np.concatenate([np.arange(len(start)), line, line]), np.concatenate([whole, rest, placed]), flags
 
 
 def within_one_edit(left: list[str], right: list[str]) -> bool:
@@ -121,22 +128,14 @@ def near_lines(lines: DataFrame) -> DataFrame:
     """
 
     def emit(batches):
-        for block in blocks(batches, "words", 1 << 18):
-            at, variant, whole = [], [], []
-            for n, line in enumerate(block.column("words").to_pylist()):
-                own = neighbourhood(line.split(" "))
-                at += [n] * len(own)
-                variant += [text for text, _ in own]
-                whole += [flag for _, flag in own]
-                if len(variant) > 20_000 or n == block.num_rows - 1:
-                    texts = Texts(pa.array(variant, pa.large_string()))
-                    key = texts.hashes(texts.offsets[:-1], texts.offsets[1:]).view(np.int64)
-                    rows = pa.array(at)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key), *(block.column(c).take(rows) for c in ("doc_id", "line")), pa.array(whole)],
-                        ["variant", "doc_id", "line", "whole"],
-                    )
-                    at, variant, whole = [], [], []
+        for block in blocks(batches, "words"):
+            texts = Texts(block.column("words"))
+            start = np.searchsorted(texts.words.start, texts.offsets)
+            line, variant, whole = neighbourhood(texts.words.key, start[:-1], start[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(variant.view(np.int64)), *(block.column(c).take(pa.array(line)) for c in ("doc_id", "line")), pa.array(whole)],
+                ["variant", "doc_id", "line", "whole"],
+            )
 
     place = F.struct("doc_id", "line")
     variants = lines.mapInArrow(emit, "variant long, doc_id long, line long, whole boolean")
