@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from edgewatch.llm.columns import Texts, blocks, mix, windows
 from edgewatch.llm.components import connected, local_components
-from edgewatch.llm.storage import stored, text_session
+from edgewatch.llm.storage import split_by_key, stored, text_session
 from edgewatch.sources.tables import read_table
 
 WORDS = 5
@@ -170,12 +170,12 @@ def group_near_texts(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     blocks_of = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).alias("block")
     members = groups.join(blocks_of, "component").select("component", F.col("id").alias("doc_id"), "n_blocks", own)
-    members = members.join(sets.select(F.col("head").alias("doc_id"), "copies"), "doc_id")
+    members = stored(members.join(sets.select(F.col("head").alias("doc_id"), "copies"), "doc_id"), "candidates")
+    texts, _ = split_by_key(documents.select(F.col("doc_id").cast("long"), "text"), members, "doc_id")
     # small groups share a task; each two blocks of a large one have a task of their own
     meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other")
     candidates = (
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .join(members, "doc_id")
+        texts.join(members, "doc_id")
         .select("*", meets)
         .withColumn("left", F.least("block", "other"))
         .withColumn("right", F.greatest("block", "other"))
@@ -209,8 +209,10 @@ def _task_shift(groups: DataFrame) -> int:
 
 def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without those that have a near copy with a smaller id; all columns stay as they are."""
-    classes = group_near_texts(documents, similarity).where("class_id != doc_id").select("doc_id").distinct()
-    return documents.join(classes, "doc_id", "left_anti").select(*documents.columns)
+    copies = group_near_texts(documents, similarity).where("class_id != doc_id").select("doc_id").distinct()
+    copies = stored(copies, "near-copies")
+    some, others = split_by_key(documents, copies, "doc_id")
+    return some.join(copies, "doc_id", "left_anti").select(*documents.columns).union(others)
 
 
 def near_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewatch.llm.columns import Texts, blocks, covered, mix, windows
-from edgewatch.llm.storage import text_session
+from edgewatch.llm.storage import attach, stored, text_session
 from edgewatch.sources.tables import read_table
 
 WORDS = 13
@@ -142,6 +142,7 @@ def drop_passages(documents: DataFrame, size: int = WORDS) -> DataFrame:
     Other columns are not read.
     """
     runs = repeated_windows(documents, size).groupBy("doc_id").agg(F.collect_list(F.struct("word", "windows")).alias("runs"))
+    runs = stored(runs, "repeated-passages")
 
     def rows(batches):
         for block in blocks(batches):
@@ -161,7 +162,7 @@ def drop_passages(documents: DataFrame, size: int = WORDS) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "text"],
             )
 
-    joined = documents.select(F.col("doc_id").cast("long"), "text").join(runs, "doc_id", "left")
+    joined = attach(documents.select(F.col("doc_id").cast("long"), "text"), runs, "doc_id")
     return joined.mapInArrow(rows, "doc_id long, n_words long, n_removed long, text string")
 
 

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewatch.llm.columns import Texts, blocks, mix, powers, repeated
-from edgewatch.llm.storage import extended, stored, text_session
+from edgewatch.llm.storage import attach, extended, split_by_key, stored, text_session
 from edgewatch.sources.tables import read_table
 
 #: Shorter lines are headings, list marks and the like: they stay, however often they occur.
 MIN_WORDS = 5
 #: From so many words on, one of them may differ.
 NEAR_WORDS = 10
-#: (fewest words, most words, words at either end that are compared). Neighbouring ranges share a
-#: length, so that two lines whose lengths differ by one always meet in one of them.
-_ENDS = ((NEAR_WORDS, 20, 4), (20, 1 << 60, 9))
+#: Fewest words, most words, and how many words at either end are compared: nearly half of the line.
+#: Neighbouring ranges share a length, so that lines whose lengths differ by one always meet in one.
+_ENDS = ((NEAR_WORDS, 20, 4), (20, 40, 9), (40, 80, 19), (80, 160, 39), (160, 1 << 60, 79))
 
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
@@ -35,12 +35,20 @@ def _line_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return first, np.searchsorted(texts.words.start, texts.lines.stop) - first
 
 
-def _run_keys(key: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` words from each place in ``first``."""
-    total = np.zeros(len(first), np.uint64)
-    for step in range(size):
-        total = total * _STEP + key[first + step]
-    return mix(total)
+class _Runs:
+    """Hashes of runs of words, from prefix sums over the word hashes."""
+
+    def __init__(self, key: np.ndarray):
+        self.power, self.inverse = powers(1 << max(18, len(key).bit_length()))
+        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(key * self.power[: len(key)])])
+
+    def between(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return mix((self.total[stop] - self.total[start]) * self.inverse[start])
+
+    def without(self, start: np.ndarray, gap: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The same for runs that lack the word at ``gap``."""
+        before, after = self.total[gap] - self.total[start], self.total[stop] - self.total[gap + 1]
+        return mix((before + after * self.inverse[1]) * self.inverse[start])
 
 
 def list_lines(documents: DataFrame) -> DataFrame:
@@ -60,15 +68,15 @@ def list_lines(documents: DataFrame) -> DataFrame:
             _, later = repeated(lines.row, lines.key)
             chosen = np.flatnonzero((count >= MIN_WORDS) & ~later)
             number = chosen - np.searchsorted(lines.row, lines.row[chosen])
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(key) * np.arange(1, len(key) + 1, dtype=np.uint64))])
-            plain = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(key))])
             start, stop = first[chosen], (first + count)[chosen]
-            check = sums[stop] - sums[start] - (plain[stop] - plain[start]) * start.astype(np.uint64)
-            ends = np.zeros((len(chosen), 4), np.int64)
+            check = _Runs(mix(key)).between(start, stop)
+            runs = _Runs(key)
+            ends = np.zeros((len(chosen), 2 * len(_ENDS)), np.int64)
             for n, (least, most, size) in enumerate(_ENDS):
                 own = np.flatnonzero((count[chosen] >= least) & (count[chosen] <= most))
-                ends[own, 2 * n] = (_run_keys(key, start[own], size) | np.uint64(1)).view(np.int64)
-                ends[own, 2 * n + 1] = (_run_keys(key, stop[own] - size, size) & ~np.uint64(1)).view(np.int64)
+                head, tail = runs.between(start[own], start[own] + size), runs.between(stop[own] - size, stop[own])
+                ends[own, 2 * n] = (head | np.uint64(1)).view(np.int64)
+                ends[own, 2 * n + 1] = (tail & ~np.uint64(1)).view(np.int64)
             used = ends != 0
             ends = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(used.sum(1))]).astype(np.int32), pa.array(ends[used]))
             yield pa.RecordBatch.from_arrays(
@@ -94,13 +102,10 @@ def neighbourhood(key: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple
     lacks the word, and with the place of the gap, to meet a line with another
     word there. Sums of prefixes give all of them in linear time.
     """
-    power, inverse = powers(1 << max(18, len(key).bit_length()))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(key * power[: len(key)])])
+    runs = _Runs(key)
     line = np.repeat(np.arange(len(start)), stop - start)
     gap = np.arange(len(line)) + np.repeat(start - np.cumsum(stop - start) + stop - start, stop - start)
-    before, after = total[gap] - total[start[line]], total[stop[line]] - total[gap + 1]
-    rest = mix((before + after * inverse[1]) * inverse[start[line]])
-    whole = mix((total[stop] - total[start]) * inverse[start])
+    whole, rest = runs.between(start, stop), runs.without(start[line], gap, stop[line])
     placed = mix(rest + (gap - start[line] + 1).astype(np.uint64) * _STEP)
     flags = np.repeat([True, False, False], [len(start), len(line), len(line)])
     return np.concatenate([np.arange(len(start)), line, line]), np.concatenate([whole, rest, placed]), flags
@@ -190,7 +195,9 @@ def drop_lines(documents: DataFrame) -> DataFrame:
                 [pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(words, pa.string())], ["doc_id", "line", "words"]
             )
 
-    candidates = documents.select("doc_id", "text").join(suspects, "doc_id").mapInArrow(read, "doc_id long, line long, words string")
+    suspects = stored(suspects, "line-suspects")
+    some, _ = split_by_key(documents.select("doc_id", "text"), suspects, "doc_id")
+    candidates = some.join(suspects, "doc_id").mapInArrow(read, "doc_id long, line long, words string")
     near = near_lines(stored(candidates.distinct(), "line-candidates"))
     near = near.join(lines, ["doc_id", "line"]).select("key", "check").distinct().withColumn("near", F.lit(True))
     gone = (
@@ -232,7 +239,7 @@ def drop_lines(documents: DataFrame) -> DataFrame:
             added = [pa.array(c, pa.int64()) for c in zip(*counts, strict=True)]
             yield pa.RecordBatch.from_arrays([*block.columns, *added], [*names, "n_lines", "n_repeated", "n_near"])
 
-    return documents.join(gone, "doc_id", "left").select(*documents.columns, "_repeated", "_near").mapInArrow(cut, schema)
+    return attach(documents, stored(gone, "dropped-lines"), "doc_id").select(*documents.columns, "_repeated", "_near").mapInArrow(cut, schema)
 
 
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
