@@ -22,9 +22,10 @@ from edgewatch.sources.tables import read_table
 MIN_WORDS = 5
 #: From so many words on, one of them may differ.
 NEAR_WORDS = 10
+_LENGTHS = (NEAR_WORDS, 12, 14, 17, 20, 24, 29, 35, 42, 50, 60, 72, 86, 103, 124, 150, 200, 300, 1 << 60)
 #: Fewest words, most words, and how many words at either end are compared: nearly half of the line.
 #: Neighbouring ranges share a length, so that lines whose lengths differ by one always meet in one.
-_ENDS = ((NEAR_WORDS, 20, 4), (20, 40, 9), (40, 80, 19), (80, 160, 39), (160, 1 << 60, 79))
+_ENDS = tuple((least, most, (least - 1) // 2) for least, most in zip(_LENGTHS, _LENGTHS[1:], strict=False))
 
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
