@@ -101,9 +101,15 @@ def next_in_group(events: DataFrame, keys: list[str], value: F.Column, chunk_lin
     heads = staged.groupBy(*keys, "_chunk").agg(F.min_by("_value", F.col("line_no")).alias("_head"))
     following = Window.partitionBy(*keys).orderBy("_chunk")
     heads = heads.withColumn("_next_chunk_head", F.lead("_head", 1).over(following)).drop("_head")
-    joined = staged.join(heads, [*keys, "_chunk"], "left")
+    # Null-safe: files that are not in the inventory have no host.
+    names = [*keys, "_chunk"]
+    heads = heads.select(*(F.col(n).alias(f"_own_{n}") for n in names), "_next_chunk_head")
+    same = F.lit(True)
+    for n in names:
+        same = same & F.col(n).eqNullSafe(F.col(f"_own_{n}"))
+    joined = staged.join(heads, same, "left")
     return joined.withColumn("_next", F.coalesce("_next_in_chunk", "_next_chunk_head")).drop(
-        "_chunk", "_value", "_next_in_chunk", "_next_chunk_head"
+        "_chunk", "_value", "_next_in_chunk", "_next_chunk_head", *(f"_own_{n}" for n in names)
     )
 
 

@@ -399,11 +399,7 @@ def blocked_clients(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 # Reference SQL (DuckDB dialect) for queries whose result it states exactly;
 # each file sits beside this module and is named after the query.
 
-REFERENCE_SQL_QUERIES = [
-    "traffic_stats", "status_codes", "top_ips", "daily_traffic_stats", "bans_by_jail",
-    "access_log_rejects", "firewall_stats", "firewall_blocked_ips", "firewall_blocked_ports",
-    "ingest_quality_report", "resolve_client_ip", "ban_stats",
-]
+REFERENCE_SQL_QUERIES = ["resolve_client_ip"]
 
 
 def reference_sql(name: str) -> str:

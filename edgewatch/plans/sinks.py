@@ -11,10 +11,12 @@ whole partitions, and the key check reads only the dates a write touches.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def fresh_path(base: str) -> str:
@@ -43,10 +45,22 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def _schema_path(table: str) -> str:
+    return f"{table.rstrip('/')}.schema"
+
+
+def keep_schema(rows: DataFrame, table: str) -> None:
+    """Store the schema beside a table: a partitioned table without rows has no file that holds it."""
+    path = _schema_path(table)
+    if not committed(rows.sparkSession, path):
+        rows.sparkSession.createDataFrame([(rows.schema.json(),)], "value string").write.mode("append").text(path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored table, also one that has no rows yet."""
     reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
+    if committed(spark, _schema_path(path)):
+        reader = reader.schema(StructType.fromJson(json.loads(spark.read.text(_schema_path(path)).first()[0])))
     return reader.parquet(path)
 
 
@@ -93,6 +107,7 @@ def append_new_keys(
     spark: SparkSession, rows: DataFrame, table: str, keys: list[str], partition_by: str | None = "event_date"
 ) -> None:
     """Append the rows whose key is not stored yet; a rerun adds nothing."""
+    keep_schema(rows, table)
     writer = new_keys(spark, rows, table, keys).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
