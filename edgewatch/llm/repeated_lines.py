@@ -126,7 +126,9 @@ def within_one_edit(left: list[str], right: list[str]) -> bool:
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """The lines (doc_id, line, words) that come after another one within one word edit.
+    """Contents (key, check) of the lines that come after another one within one word edit.
+
+    Columns of ``lines``: doc_id, line, key, check, words.
 
     All members of a group with the same gap are one edit apart, so each is
     held against the earliest of them. In a group without gaps the line that is
@@ -160,8 +162,8 @@ def near_lines(lines: DataFrame) -> DataFrame:
             both = zip(batch.column("words").to_pylist(), batch.column("other").to_pylist(), strict=True)
             yield batch.filter(pa.array([within_one_edit(a.split(" "), b.split(" ")) for a, b in both], pa.bool_()))
 
-    checked = pairs.join(lines, ["doc_id", "line"]).join(other, "earlier").select("doc_id", "line", "words", "other")
-    return checked.mapInArrow(verify, checked.schema).select("doc_id", "line").distinct()
+    checked = pairs.join(lines, ["doc_id", "line"]).join(other, "earlier").select("key", "check", "words", "other")
+    return checked.mapInArrow(verify, checked.schema).select("key", "check").distinct()
 
 
 def drop_lines(documents: DataFrame) -> DataFrame:
@@ -176,8 +178,8 @@ def drop_lines(documents: DataFrame) -> DataFrame:
     """
     documents = documents.drop("n_lines", "n_repeated", "n_near")
     lines = stored(list_lines(documents), "lines")
-    content = stored(lines.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc")), "line-content")
-    placed = lines.join(content, ["key", "check"])
+    content = lines.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc"))
+    placed = stored(lines.join(content, ["key", "check"]), "placed-lines")
 
     firsts = placed.where("doc_id = first_doc and size(ends) > 0")
     ends = firsts.select("doc_id", "line", F.explode("ends").alias("end"))
@@ -186,21 +188,34 @@ def drop_lines(documents: DataFrame) -> DataFrame:
 
     def read(batches):
         for block in blocks(batches):
-            ids, numbers, words = [], [], []
-            for doc_id, text, chosen in zip(*(block.column(n).to_pylist() for n in ("doc_id", "text", "chosen")), strict=True):
-                own = [line for line in (text or "").encode().split(b"\n") if line]
-                ids += [doc_id] * len(chosen)
-                numbers += chosen
-                words += [b" ".join(own[n].split()).decode() for n in chosen]
+            texts = Texts(block.column("text"))
+            chosen = block.column("chosen")
+            row = np.repeat(np.arange(block.num_rows), chosen.value_lengths().to_numpy(zero_copy_only=False))
+            number = chosen.flatten().to_numpy(zero_copy_only=False)
+            edges = np.searchsorted(texts.lines.row, np.arange(block.num_rows + 1))
+            there = edges[row] + number < edges[row + 1]
+            row, number = row[there], number[there]
+            own = edges[row] + number
+            first, count = _line_words(texts)
+            check = _Runs(mix(texts.words.key)).between(first[own], (first + count)[own])
+            spans = zip(texts.lines.start[own], texts.lines.stop[own], strict=True)
+            words = [b" ".join(texts.data[start:stop].tobytes().split()).decode() for start, stop in spans]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(words, pa.string())], ["doc_id", "line", "words"]
+                [
+                    block.column("doc_id").take(pa.array(row)),
+                    pa.array(number, pa.int64()),
+                    pa.array(texts.lines.key[own].view(np.int64)),
+                    pa.array(check.view(np.int64)),
+                    pa.array(words, pa.string()),
+                ],
+                ["doc_id", "line", "key", "check", "words"],
             )
 
     suspects = stored(suspects, "line-suspects")
     some, _ = split_by_key(documents.select("doc_id", "text"), suspects, "doc_id")
-    candidates = some.join(suspects, "doc_id").mapInArrow(read, "doc_id long, line long, words string")
+    candidates = some.join(suspects, "doc_id").mapInArrow(read, "doc_id long, line long, key long, check long, words string")
     near = near_lines(stored(candidates.distinct(), "line-candidates"))
-    near = near.join(lines, ["doc_id", "line"]).select("key", "check").distinct().withColumn("near", F.lit(True))
+    near = near.withColumn("near", F.lit(True))
     gone = (
         placed.join(near, ["key", "check"], "left")
         .where("near or doc_id > first_doc")
