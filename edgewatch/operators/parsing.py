@@ -1,10 +1,9 @@
 """Raw log lines to typed tables: access requests, rejects, ban and firewall events.
 
 Each line table holds ``file, line_no, value``; a shipper may redeliver runs of
-lines, and those rows repeat exactly. Parsing runs first and de-duplication on
-``(file, line_no)`` second, so the de-duplication shuffle carries only the
-parsed columns a query still needs (Catalyst prunes the rest), never the raw
-text unless it is asked for.
+lines, and those rows repeat exactly. Access lines are therefore parsed and
+filtered first and freed of repeats last, so that only the rows and columns
+that a query asks for are shuffled.
 """
 
 from __future__ import annotations
@@ -78,21 +77,30 @@ def classify_access_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
+def _rows_where(keep: Column, classified: DataFrame, columns: list[str]) -> DataFrame:
+    """The chosen rows, generated from arrays of at most one row: Spark would push
+    a filter below the staged projections and match the line patterns again."""
+    return classified.select(F.inline(F.array_compact(F.array(F.when(keep, F.struct(*columns))))))
+
+
+def request_rows(lines: DataFrame, columns: list[str] = ACCESS_COLUMNS) -> DataFrame:
+    """Typed request rows of the lines that parse, redelivered ones included; no shuffle."""
+    return _rows_where(F.col("reason").isNull(), classify_access_lines(lines), columns)
+
+
+def parse_access_log(lines: DataFrame, columns: list[str] = ACCESS_COLUMNS) -> DataFrame:
     """Typed request rows, one per distinct ``(file, line_no)`` that parses.
 
-    De-duplication comes before the parse-status filter on purpose: a filter
-    on the classification result would otherwise be pushed below the staged
-    projections and re-evaluate the line patterns inside the filter.
+    ``columns`` must hold these two. All columns are grouping keys of the
+    de-duplication, so later filters on them run before its shuffle.
     """
-    classified = classify_access_lines(lines).select(*ACCESS_COLUMNS, "reason")
-    return distinct_lines(classified).filter(F.col("reason").isNull()).select(*ACCESS_COLUMNS)
+    return request_rows(lines, columns).distinct()
 
 
 def access_log_rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, with ``reason`` empty, no_match, bad_time or bad_number."""
-    classified = classify_access_lines(lines).select("file", "line_no", "value", "reason")
-    return distinct_lines(classified).filter(F.col("reason").isNotNull())
+    columns = ["file", "line_no", "value", "reason"]
+    return _rows_where(F.col("reason").isNotNull(), classify_access_lines(lines), columns).distinct()
 
 
 def normalize_paths(lines: DataFrame) -> DataFrame:

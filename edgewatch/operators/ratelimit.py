@@ -46,64 +46,74 @@ class QuotaState:
         self.block_until = block_until
 
 
-def decide(state: QuotaState | None, t: int, limit: int, window: int, block_for: int):
-    """One decision at time ``t`` (integer microseconds).
+#: Stands for "no block" among the block ends.
+NO_BLOCK = np.iinfo(np.int64).min
 
-    Returns (state, allowed, remaining, block_until or None).
+
+def decide(state: QuotaState | None, times: np.ndarray, limit: int, window: int, block_for: int):
+    """Decisions for one client's requests at ascending ``times`` (integer microseconds).
+
+    All requests of a window, and all that a block refuses, are decided at
+    once. Returns the new state and three arrays: allowed, remaining, block end
+    (``NO_BLOCK`` where allowed).
     """
-    if state is None:
-        state = QuotaState(1, t, None)
-        if 1 > limit:
-            state.block_until = t + block_for
-            return state, False, 0, state.block_until
-        return state, True, limit - 1, None
-    if state.block_until is not None:
-        if t < state.block_until:
-            return state, False, 0, state.block_until
-        state.block_until = None
-        state.count = 0
-        state.start = t
-    if t - state.start > window:
-        state.count = 0
-        state.start = t
-    state.count += 1
-    if state.count > limit:
-        state.block_until = t + block_for
-        return state, False, 0, state.block_until
-    return state, True, limit - state.count, None
+    n, at = len(times), 0
+    allowed, remaining = np.zeros(n, bool), np.zeros(n, np.int32)
+    until = np.full(n, NO_BLOCK)
+    if state is None and n:
+        state = QuotaState(1, int(times[0]), None)
+        allowed[0], remaining[0], at = True, limit - 1, 1
+    while at < n:
+        if state.block_until is not None:
+            end = int(np.searchsorted(times, state.block_until))
+            if end > at:
+                until[at:end] = state.block_until
+                at = end
+                continue
+            state = QuotaState(0, int(times[at]), None)
+        elif times[at] - state.start > window:
+            state = QuotaState(0, int(times[at]), None)
+        end = int(np.searchsorted(times, state.start + window, "right"))
+        passed = max(0, min(end - at, limit - state.count))
+        allowed[at : at + passed] = True
+        remaining[at : at + passed] = limit - state.count - np.arange(1, passed + 1)
+        state.count += passed
+        at += passed
+        if at < end:
+            state.count += 1
+            state.block_until = until[at] = int(times[at]) + block_for
+            at += 1
+    return state, allowed, remaining, until
+
+
+def block_ends(until: np.ndarray) -> pd.Series:
+    """Block ends as timestamps, NaT for ``NO_BLOCK`` (both are the smallest integer)."""
+    return pd.Series(until.astype("datetime64[us]"))
 
 
 def _fold_partitions(limit: int, window_us: int, block_us: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_ip = None
-        state = None
+        current, state = None, None
         for pdf in batches:
-            n = len(pdf)
-            if n == 0:
+            if pdf.empty:
                 continue
             ips = pdf["ip"].to_numpy()
-            ts = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-            allowed = np.empty(n, dtype=bool)
-            remaining = np.empty(n, dtype=np.int32)
-            until = np.full(n, np.iinfo(np.int64).min, dtype=np.int64)
-            for i in range(n):
-                if ips[i] != current_ip:
-                    current_ip = ips[i]
-                    state = None
-                state, ok, rem, bu = decide(state, int(ts[i]), limit, window_us, block_us)
-                allowed[i] = ok
-                remaining[i] = rem
-                if bu is not None:
-                    until[i] = bu
-            block_until = pd.Series(until.astype("datetime64[us]"))
-            block_until[until == np.iinfo(np.int64).min] = pd.NaT
+            times = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+            edges = [0, *(np.flatnonzero(ips[1:] != ips[:-1]) + 1), len(ips)]
+            parts = []
+            for start, stop in zip(edges, edges[1:], strict=False):
+                if ips[start] != current:
+                    current, state = ips[start], None
+                state, *decisions = decide(state, times[start:stop], limit, window_us, block_us)
+                parts.append(decisions)
+            allowed, remaining, until = (np.concatenate(column) for column in zip(*parts, strict=True))
             yield pd.DataFrame({
                 "seq": pdf["seq"].to_numpy(),
                 "ip": ips,
-                "ts": pdf["ts"],
+                "ts": pdf["ts"].to_numpy(),
                 "allowed": allowed,
                 "remaining": remaining,
-                "block_until": block_until,
+                "block_until": block_ends(until),
             })
 
     return fold

@@ -1,7 +1,7 @@
 """Attack detection over parsed requests.
 
 Four independent rule categories (see :mod:`edgewatch.functions.rules`) are
-evaluated row by row, JVM-side, in the scan stage: detection never shuffles.
+evaluated row by row and JVM-side: detection never shuffles.
 A request yields zero to four threat events.
 """
 
@@ -17,7 +17,7 @@ EVENT_COLUMNS = [
     "file", "line_no", "ip", "ts", "path", "user_agent",
     "threat_type", "severity", "description", "score",
 ]
-_REQUEST_KEEP = ["file", "line_no", "ip", "ts", "path", "user_agent"]
+REQUEST_COLUMNS = ["file", "line_no", "ip", "ts", "path", "user_agent"]
 
 
 def _events(requests: DataFrame, rules: RuleSet, categories: list[str]) -> DataFrame:
@@ -25,9 +25,9 @@ def _events(requests: DataFrame, rules: RuleSet, categories: list[str]) -> DataF
     array of its matches (built from the lower-cased texts, computed once per
     row) and ``inline`` turns it into rows: a projection and a generator, with
     no filter that Catalyst could push down and re-evaluate."""
-    staged = R.with_rule_text(requests.select(*_REQUEST_KEEP))
-    staged = staged.select(*_REQUEST_KEEP, R.threats_array(rules, categories).alias("_threats"))
-    return staged.select(*_REQUEST_KEEP, F.inline("_threats"))
+    staged = R.with_rule_text(requests.select(*REQUEST_COLUMNS))
+    staged = staged.select(*REQUEST_COLUMNS, R.threats_array(rules, categories).alias("_threats"))
+    return staged.select(*REQUEST_COLUMNS, F.inline("_threats"))
 
 
 def detect_sql_injection(requests: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
@@ -53,7 +53,7 @@ def security_events(requests: DataFrame, rules: RuleSet = DEFAULT_RULES) -> Data
 
 def request_threat_score(requests: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Per request: number of matched rules and their score sum capped at 100."""
-    staged = R.with_rule_text(requests.select(*_REQUEST_KEEP))
+    staged = R.with_rule_text(requests.select(*REQUEST_COLUMNS))
     staged = staged.select("file", "line_no", R.threats_array(rules).alias("_threats"))
     total = F.aggregate(F.col("_threats"), F.lit(0), lambda acc, t: acc + t["score"])
     return staged.select(

@@ -9,6 +9,7 @@ compose live in :mod:`edgewatch.operators`.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,15 +32,27 @@ from edgewatch.sources import tables as T
 # Shared inputs
 
 
-def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+LINE_KEY = ["file", "line_no"]
+#: What the headline numbers, the top lists and the status codes are made of.
+TRAFFIC_COLUMNS = [*LINE_KEY, "ip", "ts", "path", "status_code", "bytes_sent", "response_time"]
+
+
+def requests(spark: SparkSession, data_dir: str, columns: list[str] = P.ACCESS_COLUMNS) -> DataFrame:
     """Parsed access-log requests, one per distinct (file, line_no)."""
     prepare_session(spark)
-    return P.parse_access_log(T.access_lines(spark, data_dir))
+    return P.parse_access_log(T.access_lines(spark, data_dir), columns)
+
+
+def detected(spark: SparkSession, data_dir: str, detect: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``detect`` makes of each request. It runs before redelivered lines are
+    removed, so that only its results are shuffled."""
+    prepare_session(spark)
+    return detect(P.request_rows(T.access_lines(spark, data_dir), TH.REQUEST_COLUMNS)).distinct()
 
 
 def threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threat events of the parsed requests."""
-    return TH.security_events(requests(spark, data_dir))
+    return detected(spark, data_dir, TH.security_events)
 
 
 def ban_events(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
@@ -60,9 +73,9 @@ def geo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.load_geo_dimension(T.geo_networks(spark, data_dir))
 
 
-def in_range(spark, data_dir, range_name, as_of) -> DataFrame:
+def in_range(spark, data_dir, range_name, as_of, columns: list[str] = TRAFFIC_COLUMNS) -> DataFrame:
     """Parsed requests kept by the range filter."""
-    return TR.filter_time_range(requests(spark, data_dir), range_name, as_of)
+    return TR.filter_time_range(requests(spark, data_dir, columns), range_name, as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -109,7 +122,7 @@ def parse_firewall_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def filter_time_range(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Parsed requests inside a named trailing range before as_of."""
-    return in_range(spark, data_dir, range_name, as_of)
+    return in_range(spark, data_dir, range_name, as_of, P.ACCESS_COLUMNS)
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,22 +137,22 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_sql_injection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that look like SQL injection."""
-    return TH.detect_sql_injection(requests(spark, data_dir))
+    return detected(spark, data_dir, TH.detect_sql_injection)
 
 
 def detect_xss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that look like cross-site scripting."""
-    return TH.detect_xss(requests(spark, data_dir))
+    return detected(spark, data_dir, TH.detect_xss)
 
 
 def detect_path_traversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that try to escape the web root or read system files."""
-    return TH.detect_path_traversal(requests(spark, data_dir))
+    return detected(spark, data_dir, TH.detect_path_traversal)
 
 
 def detect_scanner_bot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests sent by known scanning tools, naming the tool."""
-    return TH.detect_scanner_bot(requests(spark, data_dir))
+    return detected(spark, data_dir, TH.detect_scanner_bot)
 
 
 def security_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +162,7 @@ def security_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_threat_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: matched rules and their score sum capped at 100."""
-    return TH.request_threat_score(requests(spark, data_dir))
+    return detected(spark, data_dir, TH.request_threat_score)
 
 
 # ---------------------------------------------------------------------------
@@ -168,27 +181,27 @@ def traffic_overview(spark: SparkSession, data_dir: str, range_name="24h", as_of
 
 def status_codes(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Requests per status code over a range, all codes."""
-    return TR.status_codes(in_range(spark, data_dir, range_name, as_of))
+    return TR.status_codes(in_range(spark, data_dir, range_name, as_of, [*LINE_KEY, "ts", "status_code"]))
 
 
 def status_code_share(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each status code's share of requests and its class."""
-    return TR.status_code_share(in_range(spark, data_dir, range_name, as_of))
+    return TR.status_code_share(in_range(spark, data_dir, range_name, as_of, [*LINE_KEY, "ts", "status_code"]))
 
 
 def top_ips(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, k=10) -> DataFrame:
     """The busiest client addresses over a range."""
-    return TR.top_ips(in_range(spark, data_dir, range_name, as_of), k)
+    return TR.top_ips(in_range(spark, data_dir, range_name, as_of, [*LINE_KEY, "ts", "ip"]), k)
 
 
 def top_paths(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, k=10) -> DataFrame:
     """The most requested normalized paths over a range."""
-    return TR.top_paths(in_range(spark, data_dir, range_name, as_of), k)
+    return TR.top_paths(in_range(spark, data_dir, range_name, as_of, [*LINE_KEY, "ts", "path"]), k)
 
 
 def top_ip_share(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, k=8) -> DataFrame:
     """The busiest addresses with their share of the requests shown."""
-    return TR.top_ip_share(in_range(spark, data_dir, range_name, as_of), k)
+    return TR.top_ip_share(in_range(spark, data_dir, range_name, as_of, [*LINE_KEY, "ts", "ip"]), k)
 
 
 def request_history(
@@ -199,22 +212,22 @@ def request_history(
     points=20,
 ) -> DataFrame:
     """Trailing 24-hour request totals at regular ticks before as_of."""
-    return TR.request_history(requests(spark, data_dir), as_of, step, points)
+    return TR.request_history(requests(spark, data_dir, [*LINE_KEY, "ts"]), as_of, step, points)
 
 
 def daily_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline traffic numbers per UTC day."""
-    return TR.daily_traffic_stats(requests(spark, data_dir))
+    return TR.daily_traffic_stats(requests(spark, data_dir, TRAFFIC_COLUMNS))
 
 
 def approx_unique_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client addresses per UTC day."""
-    return TR.approx_unique_ips_daily(requests(spark, data_dir))
+    return TR.approx_unique_ips_daily(requests(spark, data_dir, [*LINE_KEY, "ts", "ip"]))
 
 
 def approx_top_paths(spark: SparkSession, data_dir: str, range_name="all", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Heavy-hitter paths with estimated request counts."""
-    return TR.approx_top_paths(in_range(spark, data_dir, range_name, as_of))
+    return TR.approx_top_paths(in_range(spark, data_dir, range_name, as_of, [*LINE_KEY, "ts", "path"]))
 
 
 # ---------------------------------------------------------------------------
@@ -263,14 +276,14 @@ def daily_threat_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scanner_activity(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Requests and distinct sources per scanning tool over a range."""
-    scans = TH.detect_scanner_bot(requests(spark, data_dir))
+    scans = detected(spark, data_dir, TH.detect_scanner_bot)
     return S.scanner_activity(TR.filter_time_range(scans, range_name, as_of))
 
 
 def attacker_profiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One profile per hostile address across access, threat, ban and firewall logs."""
     return _attacker_profiles(
-        requests(spark, data_dir),
+        requests(spark, data_dir, TH.REQUEST_COLUMNS),
         ban_events(spark, data_dir),
         firewall_events(spark, data_dir, as_of),
         geo_dimension(spark, data_dir),
@@ -332,14 +345,14 @@ def load_geo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location of each client address by longest-prefix match."""
-    return G.geo_enrich(requests(spark, data_dir), geo_dimension(spark, data_dir))
+    return G.geo_enrich(requests(spark, data_dir, [*LINE_KEY, "ip"]), geo_dimension(spark, data_dir))
 
 
 def geo_country_totals(
     spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, top_n=500
 ) -> DataFrame:
     """Requests per country for the busiest addresses."""
-    reqs = in_range(spark, data_dir, range_name, as_of)
+    reqs = in_range(spark, data_dir, range_name, as_of, [*LINE_KEY, "ts", "ip"])
     return G.geo_country_totals(reqs, geo_dimension(spark, data_dir), top_n)
 
 

@@ -1,12 +1,11 @@
 """API quota decisions on a request stream with per-client state.
 
 ``groupBy(ip).applyInPandasWithState`` keeps, per client, the limiter state
-(count, window start, block end) and the time of its last request. Within a
-micro-batch a client's rows are folded in (ts, seq) order with the same
-decision function as the batch operator; a row older than the client's last
-processed request is decided as if it arrived at that time. A client is
-expired on an event-time timeout once it has been idle for two windows *and*
-its block has ended, so expiry never lifts an active block early.
+(count, window start, block end) and the time of its last request. Each
+micro-batch is decided client by client in (ts, seq) order with the function of
+the batch operator. Every request gets a decision, however late it arrives: one
+older than the client's last processed request counts as if it came at that
+time. State goes once a client has sent nothing for ``idle`` on the clock.
 """
 
 from __future__ import annotations
@@ -14,13 +13,22 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from edgewatch.config import prepare_session, run_dir
-from edgewatch.operators.ratelimit import QuotaState, decide, is_api_path, resolve_client_ip
+from edgewatch.operators.ratelimit import (
+    NO_BLOCK,
+    QuotaState,
+    block_ends,
+    decide,
+    is_api_path,
+    resolve_client_ip,
+)
 from edgewatch.plans.sinks import read_table
 from edgewatch.streaming.jobs import file_stream
 from edgewatch.sources.tables import API_REQUEST_SCHEMA, table_path
@@ -41,47 +49,44 @@ STATE_TYPE = T.StructType([
 ])
 
 
-def _micros(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
+ROWS_OUT = 100_000
 
 
-def limiter(limit: int, window: _dt.timedelta, block_for: _dt.timedelta):
+def limiter(limit: int, window: _dt.timedelta, block_for: _dt.timedelta, idle: _dt.timedelta):
     window_us = int(window.total_seconds() * 1_000_000)
     block_us = int(block_for.total_seconds() * 1_000_000)
 
     def fold(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (ip,) = key
         if state.hasTimedOut:
             state.remove()
             return
-        qs, last = None, None
+        quota, last = None, NO_BLOCK
         if state.exists:
-            count, start, bu, last = state.get
-            qs = QuotaState(int(count), int(start), None if bu is None or pd.isna(bu) else int(bu))
-            last = int(last)
-        for pdf in pdfs:
-            pdf = pdf.sort_values(["ts", "seq"], kind="stable")
-            times = _micros(pdf["ts"]).tolist()
-            allowed, remaining, until = [], [], []
-            for t in times:
-                t = t if last is None else max(t, last)
-                qs, ok, rem, bu = decide(qs, t, limit, window_us, block_us)
-                last = t
-                allowed.append(ok)
-                remaining.append(rem)
-                until.append(pd.NaT if bu is None else pd.Timestamp(bu, unit="us"))
+            count, start, until, last = state.get
+            quota = QuotaState(int(count), int(start), None if pd.isna(until) else int(until))
+        # Two numbers a request; the source's maxFilesPerTrigger bounds how many come at once.
+        # The arrival time is the same for all rows of a micro-batch.
+        pdfs = list(pdfs)
+        arrived = int(pdfs[0]["arrived"].to_numpy(dtype="datetime64[ms]")[0].astype(np.int64))
+        columns = [(p["seq"].to_numpy(), p["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)) for p in pdfs]
+        seq, times = (np.concatenate(column) for column in zip(*columns, strict=True))
+        order = np.lexsort((seq, times))
+        seq, times = seq[order], times[order]
+        for at in range(0, len(seq), ROWS_OUT):
+            own = slice(at, at + ROWS_OUT)
+            counted = np.maximum(times[own], int(last))
+            quota, allowed, remaining, until = decide(quota, counted, limit, window_us, block_us)
+            last = int(counted[-1])
             yield pd.DataFrame({
-                "seq": pdf["seq"].to_numpy(),
-                "ip": ip,
-                "ts": pdf["ts"].to_numpy(),
+                "seq": seq[own],
+                "ip": key[0],
+                "ts": times[own].astype("datetime64[us]"),
                 "allowed": allowed,
                 "remaining": remaining,
-                "block_until": pd.to_datetime(pd.Series(until), utc=False),
+                "block_until": block_ends(until),
             })
-        if qs is not None:
-            state.update((qs.count, qs.start, qs.block_until, last))
-            expire = max(last + 2 * window_us, qs.block_until or 0)
-            state.setTimeoutTimestamp(expire // 1000)
+        state.update((quota.count, quota.start, quota.block_until, last))
+        state.setTimeoutTimestamp(arrived + int(idle.total_seconds() * 1000))
 
     return fold
 
@@ -91,12 +96,16 @@ def rate_limit_stream(
     limit: int = 100,
     window: _dt.timedelta = _dt.timedelta(seconds=60),
     block_for: _dt.timedelta = _dt.timedelta(seconds=60),
-    lateness: str = "15 minutes",
+    idle: _dt.timedelta = _dt.timedelta(days=1),
 ) -> DataFrame:
-    """Streaming decisions for ``/api/v1`` requests; per-client state expires on timeout."""
-    keyed = resolve_client_ip(requests.filter(is_api_path("path"))).withWatermark("ts", lateness)
+    """Streaming decisions for ``/api/v1`` requests. ``idle`` should exceed the
+    window, the block and the delay with which requests arrive."""
+    keyed = resolve_client_ip(requests.filter(is_api_path("path"))).drop("method", "path")
+    # The watermark follows the arrival times, so no request is ever behind it;
+    # the hour leaves room for changes of the clock.
+    keyed = keyed.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "1 hour")
     return keyed.groupBy("ip").applyInPandasWithState(
-        limiter(limit, window, block_for),
+        limiter(limit, window, block_for, idle),
         OUTPUT_TYPE,
         STATE_TYPE,
         "append",

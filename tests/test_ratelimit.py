@@ -95,3 +95,33 @@ def test_stream_equals_batch_for_in_order_requests(spark, odd_dir, scratch_dir):
     batch = {r.seq: (r.allowed, r.remaining) for r in RL.quota_decisions(
         keyed, 3, dt.timedelta(seconds=60), dt.timedelta(seconds=60)).collect()}
     assert got == batch
+
+
+def test_stream_decides_late_and_unsorted_requests(spark, scratch_dir):
+    """A request an hour late gets a decision, and one client's 12,000 requests, stored
+    newest first and slow enough for the quota, all pass."""
+    from edgewatch.streaming import jobs as SJ
+    from edgewatch.streaming import ratelimit as SR
+
+    def request(seq, seconds, ip):
+        return (seq, T0 + dt.timedelta(seconds=seconds), "GET", "/api/v1/stats", ip, None, None)
+
+    arrivals = [
+        [request(n, 7 * n, "192.0.2.1") for n in reversed(range(12_000))],
+        [request(20_000, 90_000, "192.0.2.2")],
+        [request(20_001, 86_400, "192.0.2.2"), request(20_002, 0, "192.0.2.3")],
+    ]
+    for n, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, T.API_REQUEST_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing/{n}")
+    query = (
+        SR.rate_limit_stream(SJ.file_stream(spark, f"{scratch_dir}/landing/*", T.API_REQUEST_SCHEMA, 1))
+        .writeStream.format("parquet")
+        .option("path", f"{scratch_dir}/decisions")
+        .option("checkpointLocation", f"{scratch_dir}/progress")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    decisions = spark.read.parquet(f"{scratch_dir}/decisions")
+    assert decisions.count() == 12_003
+    assert decisions.where("not allowed").count() == 0

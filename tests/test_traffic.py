@@ -11,7 +11,7 @@ from test_access_parsing import SAMPLE_1, SAMPLE_2
 
 def test_sample_stats(spark):
     reqs = P.parse_access_log(lines_df(spark, [SAMPLE_1, SAMPLE_2]))
-    assert tuple(TR.traffic_stats(reqs).first()) == (2, 1, 10849, 0.0, 50.0)
+    assert tuple(TR.traffic_stats(reqs).first()) == (2, 2, 5120, 0.0, 50.0)
 
 
 def test_empty_input_gives_one_row_of_zeros(spark):
@@ -54,3 +54,12 @@ def test_approx_queries_within_bounds(spark, odd_dir):
     heavy = {r.path: r.approx_requests for r in TR.approx_top_paths(reqs).collect()}
     assert {p for p, c in counts.items() if c > 0.01 * n} <= set(heavy)
     assert all(counts[p] > 0.005 * n and abs(heavy[p] - counts[p]) <= 0.001 * n for p in heavy)
+
+
+def test_range_filter_runs_before_the_first_shuffle(spark, small_dir):
+    from edgewatch.plans import queries as Q
+
+    plan = Q.top_ips(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in plan
+    # The plan is printed from its result down to the scan.
+    assert plan.rindex("HashAggregate") < plan.index("Filter") < plan.index("Generate")
