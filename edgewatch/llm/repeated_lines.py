@@ -4,7 +4,8 @@ Equal lines meet by their hashes. A line with one word replaced, inserted or
 deleted meets its original by their deletion neighbourhoods: all texts that
 either becomes by leaving out at most one word. Since one edit leaves the
 beginning or the end of a line intact, only lines that share one of these with
-another line emit their neighbourhoods.
+another line emit their neighbourhoods, and only as far as they lie outside the
+shared part.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _LENGTHS = (NEAR_WORDS, 12, 14, 17, 20, 24, 29, 35, 42, 50, 60, 72, 86, 103, 124
 #: Neighbouring ranges share a length, so that lines whose lengths differ by one always meet in one.
 _ENDS = tuple((least, most, (least - 1) // 2) for least, most in zip(_LENGTHS, _LENGTHS[1:], strict=False))
 
+_LEAST = np.array(_LENGTHS)
+
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -36,6 +39,11 @@ def _line_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return first, np.searchsorted(texts.words.start, texts.lines.stop) - first
 
 
+def _end_size(count: np.ndarray) -> np.ndarray:
+    """How many words at either end are surely equal when lines of these lengths share that end."""
+    return (_LEAST[np.maximum(np.searchsorted(_LEAST, count) - 1, 0)] - 1) // 2
+
+
 class _Runs:
     """Hashes of runs of words, from prefix sums over the word hashes."""
 
@@ -95,17 +103,19 @@ def list_lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(rows, schema)
 
 
-def neighbourhood(key: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+def neighbourhood(
+    key: np.ndarray, start: np.ndarray, stop: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Hashes of what each line becomes by leaving out at most one word: line, hash, whether it is the line itself.
 
     ``key`` has the word hashes, ``start`` and ``stop`` where each line begins
-    and ends in it. Each shorter text comes twice: alone, to meet a line that
+    and ends in it; the words from ``low`` to ``high`` are left out in turn. Each shorter text comes twice: alone, to meet a line that
     lacks the word, and with the place of the gap, to meet a line with another
     word there. Sums of prefixes give all of them in linear time.
     """
     runs = _Runs(key)
-    line = np.repeat(np.arange(len(start)), stop - start)
-    gap = np.arange(len(line)) + np.repeat(start - np.cumsum(stop - start) + stop - start, stop - start)
+    line = np.repeat(np.arange(len(start)), high - low)
+    gap = np.arange(len(line)) + np.repeat(high - np.cumsum(high - low), high - low)
     whole, rest = runs.between(start, stop), runs.without(start[line], gap, stop[line])
     placed = mix(rest + (gap - start[line] + 1).astype(np.uint64) * _STEP)
     flags = np.repeat([True, False, False], [len(start), len(line), len(line)])
@@ -128,7 +138,8 @@ def within_one_edit(left: list[str], right: list[str]) -> bool:
 def near_lines(lines: DataFrame) -> DataFrame:
     """Contents (key, check) of the lines that come after another one within one word edit.
 
-    Columns of ``lines``: doc_id, line, key, check, words.
+    Columns of ``lines``: doc_id, line, key, check, words, and whether another
+    line shares its beginning (head) or its end (tail).
 
     All members of a group with the same gap are one edit apart, so each is
     held against the earliest of them. In a group without gaps the line that is
@@ -138,8 +149,12 @@ def near_lines(lines: DataFrame) -> DataFrame:
     def emit(batches):
         for block in blocks(batches, "words"):
             texts = Texts(block.column("words"))
-            start = np.searchsorted(texts.words.start, texts.offsets)
-            line, variant, whole = neighbourhood(texts.words.key, start[:-1], start[1:])
+            edges = np.searchsorted(texts.words.start, texts.offsets)
+            start, stop = edges[:-1], edges[1:]
+            head, tail = (block.column(c).to_numpy(zero_copy_only=False) for c in ("head", "tail"))
+            same = _end_size(stop - start)
+            low, high = np.where(tail, start, start + same), np.where(head, stop, stop - same)
+            line, variant, whole = neighbourhood(texts.words.key, start, stop, low, high)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(variant.view(np.int64)), *(block.column(c).take(pa.array(line)) for c in ("doc_id", "line")), pa.array(whole)],
                 ["variant", "doc_id", "line", "whole"],
@@ -184,18 +199,22 @@ def drop_lines(documents: DataFrame) -> DataFrame:
     firsts = placed.where("doc_id = first_doc and size(ends) > 0")
     ends = firsts.select("doc_id", "line", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1")
-    suspects = ends.join(shared, "end", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("chosen"))
+    # The last bit of an end tells a beginning (1) from an end (0).
+    side = F.col("line") * 2 + F.col("end").bitwiseAND(F.lit(1))
+    suspects = ends.join(shared, "end", "left_semi").groupBy("doc_id").agg(F.collect_set(side).alias("chosen"))
 
     def read(batches):
         for block in blocks(batches):
             texts = Texts(block.column("text"))
             chosen = block.column("chosen")
             row = np.repeat(np.arange(block.num_rows), chosen.value_lengths().to_numpy(zero_copy_only=False))
-            number = chosen.flatten().to_numpy(zero_copy_only=False)
+            number, head = np.divmod(chosen.flatten().to_numpy(zero_copy_only=False), 2)
             edges = np.searchsorted(texts.lines.row, np.arange(block.num_rows + 1))
             there = edges[row] + number < edges[row + 1]
-            row, number = row[there], number[there]
-            own = edges[row] + number
+            own, place = np.unique((edges[row] + number)[there], return_inverse=True)
+            sides = np.zeros((2, len(own)), bool)
+            sides[head[there], place] = True
+            row = texts.lines.row[own]
             first, count = _line_words(texts)
             check = _Runs(mix(texts.words.key)).between(first[own], (first + count)[own])
             spans = zip(texts.lines.start[own], texts.lines.stop[own], strict=True)
@@ -203,18 +222,21 @@ def drop_lines(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id").take(pa.array(row)),
-                    pa.array(number, pa.int64()),
+                    pa.array(own - edges[row], pa.int64()),
                     pa.array(texts.lines.key[own].view(np.int64)),
                     pa.array(check.view(np.int64)),
                     pa.array(words, pa.string()),
+                    pa.array(sides[1]),
+                    pa.array(sides[0]),
                 ],
-                ["doc_id", "line", "key", "check", "words"],
+                ["doc_id", "line", "key", "check", "words", "head", "tail"],
             )
 
     suspects = stored(suspects, "line-suspects")
     some, _ = split_by_key(documents.select("doc_id", "text"), suspects, "doc_id")
-    candidates = some.join(suspects, "doc_id").mapInArrow(read, "doc_id long, line long, key long, check long, words string")
-    near = near_lines(stored(candidates.distinct(), "line-candidates"))
+    schema = "doc_id long, line long, key long, check long, words string, head boolean, tail boolean"
+    candidates = some.join(suspects, "doc_id").mapInArrow(read, schema)
+    near = near_lines(stored(candidates, "line-candidates"))
     near = near.withColumn("near", F.lit(True))
     gone = (
         placed.join(near, ["key", "check"], "left")
