@@ -136,10 +136,10 @@ def within_one_edit(left: list[str], right: list[str]) -> bool:
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Contents (key, check) of the lines that come after another one within one word edit.
+    """Places (doc_id, line) of the lines that come after another one within one word edit.
 
-    Columns of ``lines``: doc_id, line, key, check, words, and whether another
-    line shares its beginning (head) or its end (tail).
+    Columns of ``lines``: doc_id, line, words, and whether another line shares
+    its beginning (head) or its end (tail).
 
     All members of a group with the same gap are one edit apart, so each is
     held against the earliest of them. In a group without gaps the line that is
@@ -177,8 +177,8 @@ def near_lines(lines: DataFrame) -> DataFrame:
             both = zip(batch.column("words").to_pylist(), batch.column("other").to_pylist(), strict=True)
             yield batch.filter(pa.array([within_one_edit(a.split(" "), b.split(" ")) for a, b in both], pa.bool_()))
 
-    checked = pairs.join(lines, ["doc_id", "line"]).join(other, "earlier").select("key", "check", "words", "other")
-    return checked.mapInArrow(verify, checked.schema).select("key", "check").distinct()
+    checked = pairs.join(lines, ["doc_id", "line"]).join(other, "earlier").select("doc_id", "line", "words", "other")
+    return checked.mapInArrow(verify, checked.schema).select("doc_id", "line").distinct()
 
 
 def drop_lines(documents: DataFrame) -> DataFrame:
@@ -215,36 +215,31 @@ def drop_lines(documents: DataFrame) -> DataFrame:
             sides = np.zeros((2, len(own)), bool)
             sides[head[there], place] = True
             row = texts.lines.row[own]
-            first, count = _line_words(texts)
-            check = _Runs(mix(texts.words.key)).between(first[own], (first + count)[own])
             spans = zip(texts.lines.start[own], texts.lines.stop[own], strict=True)
             words = [b" ".join(texts.data[start:stop].tobytes().split()).decode() for start, stop in spans]
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id").take(pa.array(row)),
                     pa.array(own - edges[row], pa.int64()),
-                    pa.array(texts.lines.key[own].view(np.int64)),
-                    pa.array(check.view(np.int64)),
                     pa.array(words, pa.string()),
                     pa.array(sides[1]),
                     pa.array(sides[0]),
                 ],
-                ["doc_id", "line", "key", "check", "words", "head", "tail"],
+                ["doc_id", "line", "words", "head", "tail"],
             )
 
     suspects = stored(suspects, "line-suspects")
     some, _ = split_by_key(documents.select("doc_id", "text"), suspects, "doc_id")
-    schema = "doc_id long, line long, key long, check long, words string, head boolean, tail boolean"
+    schema = "doc_id long, line long, words string, head boolean, tail boolean"
     candidates = some.join(suspects, "doc_id").mapInArrow(read, schema)
     near = near_lines(stored(candidates, "line-candidates"))
-    near = near.withColumn("near", F.lit(True))
+    again = placed.where("doc_id > first_doc").select("doc_id", "line", F.lit(False).alias("near"))
     gone = (
-        placed.join(near, ["key", "check"], "left")
-        .where("near or doc_id > first_doc")
+        again.unionByName(near.withColumn("near", F.lit(True)))
         .groupBy("doc_id")
         .agg(
-            F.collect_set(F.when(F.col("doc_id") > F.col("first_doc"), F.col("line"))).alias("_repeated"),
-            F.collect_set(F.when(F.col("doc_id") == F.col("first_doc"), F.col("line"))).alias("_near"),
+            F.collect_set(F.when(~F.col("near"), F.col("line"))).alias("_repeated"),
+            F.collect_set(F.when(F.col("near"), F.col("line"))).alias("_near"),
         )
     )
     schema = extended(documents.schema, "n_lines long, n_repeated long, n_near long")
