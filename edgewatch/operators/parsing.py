@@ -74,6 +74,7 @@ def classify_access_lines(lines: DataFrame) -> DataFrame:
         F.when(ok, F.col("_referer")).alias("referer"),
         F.when(ok, F.col("_user_agent")).alias("user_agent"),
         F.when(ok, ax.response_time(F.col("_rt_text"))).alias("response_time"),
+        F.coalesce(F.col("_rt_text").rlike(ax.DECIMAL_PATTERN), F.lit(False)).alias("timed"),
     )
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewatch.config import DEFAULT_AS_OF, prepare_session
+from edgewatch.operators import activity as AC
 from edgewatch.operators import bans as B
 from edgewatch.operators import firewall as FW
 from edgewatch.operators import geo as G
@@ -290,6 +291,43 @@ def attacker_profiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     )
 
 
+# ---------------------------------------------------------------------------
+# Visits, attacks over time, request times
+
+
+def fleet_requests(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Parsed requests of all web hosts, one per distinct (file, line_no)."""
+    prepare_session(spark)
+    return P.parse_access_log(T.fleet_access_lines(spark, data_dir), [*LINE_KEY, *columns])
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str, timeout_seconds: int = 1800) -> DataFrame:
+    """Visits of the web hosts: length, requests, bytes, errors, first and last path."""
+    columns = ["ip", "user_agent", "ts", "path", "status_code", "bytes_sent"]
+    return AC.visitor_sessions(fleet_requests(spark, data_dir, columns), timeout_seconds)
+
+
+def brute_force_attacks(spark: SparkSession, data_dir: str, limit: int = 5, window_seconds: int = 60) -> DataFrame:
+    """Password guessing: many refused logins of one address in a short time, and whether one got in."""
+    logins = fleet_requests(spark, data_dir, ["ip", "ts", "method", "path", "status_code"])
+    return AC.brute_force_attacks(logins, limit, window_seconds)
+
+
+def sensitive_path_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for paths that should never be public, and whether they were served."""
+    return AC.sensitive_path_probes(requests(spark, data_dir, [*LINE_KEY, "ip", "ts", "path", "status_code"]))
+
+
+def request_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and high percentiles of request time per UTC day and path."""
+    return AC.request_latency_daily(requests(spark, data_dir, [*LINE_KEY, "ts", "path", "response_time", "timed"]))
+
+
+def jail_ban_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and jail: how many bans were lifted and how long they lasted."""
+    return AC.jail_ban_durations(ban_episodes(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Ban and firewall collectors
 

@@ -29,6 +29,7 @@ SCHEMAS = {
     "api_requests": API_REQUEST_SCHEMA,
     "geo_networks": GEO_NETWORK_SCHEMA,
     "log_files": LOG_FILE_SCHEMA,
+    "fleet_access_lines": LINE_SCHEMA,
 }
 
 
@@ -63,6 +64,11 @@ def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "access_lines"))
 
 
+def fleet_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access lines of all web hosts."""
+    return read_table(spark, data_dir, "fleet_access_lines")
+
+
 def ban_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "ban_lines"))
 
