@@ -5,7 +5,8 @@ deleted meets its original by their deletion neighbourhoods: all texts that
 either becomes by leaving out at most one word. Since one edit leaves the
 beginning or the end of a line intact, only lines that share one of these with
 another line emit their neighbourhoods, and only as far as they lie outside the
-shared part.
+shared part. Lines of any length take part. A line of a single word has nothing
+in common with what it becomes when that word is replaced, so this edit does not count.
 """
 
 from __future__ import annotations
@@ -19,14 +20,10 @@ from edgewatch.llm.columns import Texts, blocks, mix, powers, repeated
 from edgewatch.llm.storage import attach, extended, split_by_key, stored, text_session
 from edgewatch.sources.tables import read_table
 
-#: Shorter lines are headings, list marks and the like: they stay, however often they occur.
-MIN_WORDS = 5
-#: From so many words on, one of them may differ.
-NEAR_WORDS = 10
-_LENGTHS = (NEAR_WORDS, 12, 14, 17, 20, 24, 29, 35, 42, 50, 60, 72, 86, 103, 124, 150, 200, 300, 1 << 60)
-#: Fewest words, most words, and how many words at either end are compared: nearly half of the line.
+_LENGTHS = (1, 4, 6, 8, 10, 12, 14, 17, 20, 24, 29, 35, 42, 50, 60, 72, 86, 103, 124, 150, 200, 300, 1 << 60)
+#: Fewest words, most words, and how many words at either end are compared: half of the shortest line.
 #: Neighbouring ranges share a length, so that lines whose lengths differ by one always meet in one.
-_ENDS = tuple((least, most, (least - 1) // 2) for least, most in zip(_LENGTHS, _LENGTHS[1:], strict=False))
+_ENDS = tuple((least, most, max(1, least // 2)) for least, most in zip(_LENGTHS, _LENGTHS[1:], strict=False))
 
 _LEAST = np.array(_LENGTHS)
 
@@ -41,7 +38,7 @@ def _line_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _end_size(count: np.ndarray) -> np.ndarray:
     """How many words at either end are surely equal when lines of these lengths share that end."""
-    return (_LEAST[np.maximum(np.searchsorted(_LEAST, count) - 1, 0)] - 1) // 2
+    return np.maximum(_LEAST[np.maximum(np.searchsorted(_LEAST, count) - 1, 0)] // 2, 1)
 
 
 class _Runs:
@@ -61,11 +58,10 @@ class _Runs:
 
 
 def list_lines(documents: DataFrame) -> DataFrame:
-    """The lines of at least MIN_WORDS words, each once a document, by hashes only.
+    """The lines that hold a word, each once a document, by hashes only.
 
     Columns: doc_id, line (number among the non-empty lines), key and check (two
-    hashes of the content), ends (hashes of its beginning and end, if one word
-    may differ).
+    hashes of the content), ends (hashes of its beginning and end).
     """
     long = pa.int64()
 
@@ -75,7 +71,7 @@ def list_lines(documents: DataFrame) -> DataFrame:
             lines, key = texts.lines, texts.words.key
             first, count = _line_words(texts)
             _, later = repeated(lines.row, lines.key)
-            chosen = np.flatnonzero((count >= MIN_WORDS) & ~later)
+            chosen = np.flatnonzero((count > 0) & ~later)
             number = chosen - np.searchsorted(lines.row, lines.row[chosen])
             start, stop = first[chosen], (first + count)[chosen]
             check = _Runs(mix(key)).between(start, stop)
@@ -123,9 +119,11 @@ def neighbourhood(
 
 
 def within_one_edit(left: list[str], right: list[str]) -> bool:
-    """Whether one word replaced, inserted or deleted turns one list into the other."""
+    """Whether one word replaced, inserted or deleted turns one list into the other, and leaves a word as it is."""
     if abs(len(left) - len(right)) > 1:
         return False
+    if len(left) == len(right) == 1:
+        return left == right
     same = 0
     while same < min(len(left), len(right)) and left[same] == right[same]:
         same += 1
@@ -154,6 +152,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
             head, tail = (block.column(c).to_numpy(zero_copy_only=False) for c in ("head", "tail"))
             same = _end_size(stop - start)
             low, high = np.where(tail, start, start + same), np.where(head, stop, stop - same)
+            high = np.where(stop - start > 1, high, low)
             line, variant, whole = neighbourhood(texts.words.key, start, stop, low, high)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(variant.view(np.int64)), *(block.column(c).take(pa.array(line)) for c in ("doc_id", "line")), pa.array(whole)],
@@ -185,9 +184,8 @@ def drop_lines(documents: DataFrame) -> DataFrame:
     """The documents with repeated lines removed from ``text``, with n_lines, n_repeated and n_near added.
 
     Of equal lines the one in the document with the smallest id stays, and
-    within a document the first; of lines one word apart the earliest. Lines of
-    fewer than MIN_WORDS words stay, and so do empty ones. A null text stays
-    null. Documents without an id only lose repeats of their own lines. Rows
+    within a document the first; of lines one word apart the earliest. Lines
+    without a word stay. A null text stays null. Documents without an id only lose repeats of their own lines. Rows
     that repeat an id are taken as copies of one document. Columns that have
     the names of the three counts are replaced.
     """
@@ -196,7 +194,7 @@ def drop_lines(documents: DataFrame) -> DataFrame:
     content = lines.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc"))
     placed = stored(lines.join(content, ["key", "check"]), "placed-lines")
 
-    firsts = placed.where("doc_id = first_doc and size(ends) > 0")
+    firsts = placed.where("doc_id = first_doc")
     ends = firsts.select("doc_id", "line", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1")
     # The last bit of an end tells a beginning (1) from an end (0).
@@ -250,7 +248,7 @@ def drop_lines(documents: DataFrame) -> DataFrame:
             own = Texts(block.column("text"))
             _, count = _line_words(own)
             _, later = repeated(own.lines.row, own.lines.key)
-            later &= count >= MIN_WORDS
+            later &= count > 0
             edges = np.searchsorted(own.lines.row, np.arange(block.num_rows + 1))
             columns = (block.column(n).to_pylist() for n in ("text", "_repeated", "_near"))
             for row, (text, repeats, nears) in enumerate(zip(*columns, strict=True)):

@@ -6,7 +6,7 @@ import random
 
 import pytest
 from edgewatch.llm.passages import drop_passages
-from edgewatch.llm.repeated_lines import MIN_WORDS, NEAR_WORDS, drop_lines, within_one_edit
+from edgewatch.llm.repeated_lines import drop_lines
 from textrows import ODD_TEXTS, documents, prose
 
 
@@ -47,6 +47,13 @@ def words_of(line: str) -> list[str]:
     return [w.decode() for w in line.encode().split()]
 
 
+def one_word_apart(left: list[str], right: list[str]) -> bool:
+    """Whether the lines are equal or become so by leaving out one word at the same place, or in one of them."""
+    shorter = [[w[:k] + w[k + 1 :] for k in range(len(w))] for w in (left, right)]
+    replaced = len(left) == len(right) > 1 and any(a == b for a, b in zip(*shorter, strict=True))
+    return left == right or replaced or left in shorter[1] or right in shorter[0]
+
+
 def without_lines(texts: list[str | None]) -> list[str | None]:
     """Each line against all earlier different lines, in order of document and place."""
     lines = [(n, k, line) for n, t in enumerate(texts) for k, line in enumerate((t or "").split("\n"))]
@@ -55,14 +62,12 @@ def without_lines(texts: list[str | None]) -> list[str | None]:
     gone = set()
     for n, _, line in lines:
         words = words_of(line)
-        if len(words) < MIN_WORDS:
+        if not words:
             kept[n].append(line)
         elif line in first:
             continue
         else:
-            near = len(words) >= NEAR_WORDS and any(
-                within_one_edit(words, words_of(other)) and len(words_of(other)) >= NEAR_WORDS for other in first
-            )
+            near = any(one_word_apart(words, words_of(other)) for other in first)
             first[line] = n
             if near:
                 gone.add(line)
@@ -73,7 +78,7 @@ def without_lines(texts: list[str | None]) -> list[str | None]:
 
 def test_lines_equal_brute_force(spark):
     draw = random.Random(2)
-    pool = [prose(n, draw.choice([3, 6, 10, 11, 12, 19, 20, 21, 22, 40]), 200).replace("\n", " ") for n in range(40)]
+    pool = [prose(n, draw.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 19, 20, 21, 22, 40]), 200).replace("\n", " ") for n in range(60)]
     texts = []
     for _ in range(50):
         lines = []
@@ -104,3 +109,11 @@ def test_lines_keep_other_columns(spark):
     rows = {r.doc_id: r for r in drop_lines(frame).collect()}
     assert (rows[1].text, rows[1].n_lines, rows[1].n_repeated, rows[1].line) == ("\nshort line", 3, 2, 7)
     assert drop_lines(frame.limit(0)).count() == 0
+
+
+def test_short_lines_and_lines_without_spaces(spark):
+    notice, chinese = "All rights reserved.", "版权所有，未经许可不得转载。"
+    texts = [f"{notice}\n{chinese}\nHome", f"{notice}\nfirst\n{chinese}", "All rights waived.\nHome\nlast\n \n "]
+    rows = drop_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "first", "last\n \n "]
+    assert [(r.n_repeated, r.n_near) for r in rows] == [(0, 0), (2, 0), (1, 1)]
