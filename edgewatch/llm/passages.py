@@ -1,9 +1,12 @@
 """Removal of word passages that an earlier document already has.
 
-Every window of 13 words belongs to the bucket of its minimiser, the word that
-comes first in a fixed random order. Neighbouring windows mostly share it, so
-they travel to their bucket as one packed string. There the windows are sorted,
+Every window of 13 words belongs to the bucket of its minimiser, the three words
+in a row that come first in a fixed random order. Neighbouring windows mostly share
+it, so they travel to their bucket as one packed string. There the windows are sorted,
 and each one that also starts in a document with a smaller id marks its words.
+
+A passage with very many copies would fill its bucket. The windows of such
+buckets are not gathered: Spark takes the smallest id of each by its hash.
 """
 
 from __future__ import annotations
@@ -23,10 +26,12 @@ from edgewatch.sources.tables import read_table
 WORDS = 13
 #: Text that a bucket should hold, packed strings included; buckets grow in number, not in size.
 BUCKET_BYTES = 4 << 20
+#: Text from which the windows of a bucket are compared one by one over the cluster, not in one task.
+LARGE_BYTES = 4 * BUCKET_BYTES
 _BLOCK = 4 << 20
-#: Bytes up to which a word comes late in the order: such words are frequent and would fill their buckets.
-_SHORT = 4
-_PACKED_SHARE = 2.7  # packed strings overlap by twelve words
+#: Words in a row that make a minimiser: single words are too frequent and would fill their buckets.
+_MINIMISER = 3
+_PACKED_SHARE = 3.0  # packed strings overlap by twelve words
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -40,13 +45,16 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _pack(texts: Texts, size: int, buckets: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one minimiser: row, first word in the row, first byte, last byte, bucket."""
+    """Runs of windows with one minimiser: row, first word in the row, first byte, last byte, bucket, windows."""
     words = texts.words
     count = len(words.row) - size + 1
     if count <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    short = (words.stop - words.start <= _SHORT).astype(np.uint64) << np.uint64(63)
-    least = _sliding_min((mix(words.key) >> np.uint64(1)) | short, size)
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
+    width = min(_MINIMISER, size)
+    grams = words.key[: len(words.key) - width + 1]
+    for step in range(1, width):
+        grams = mix(grams) + words.key[step : step + len(grams)]
+    least = _sliding_min(mix(grams), size - width + 1)
     inside = words.row[:count] == words.row[size - 1 :]
     new = np.ones(count, bool)
     new[1:] = (least[1:] != least[:-1]) | (words.row[1:count] != words.row[: count - 1])
@@ -57,7 +65,7 @@ def _pack(texts: Texts, size: int, buckets: int) -> tuple[np.ndarray, ...]:
     row = words.row[first]
     head = np.searchsorted(words.row, row)
     bucket = (mix(least[first]) % np.uint64(buckets)).astype(np.int64)
-    return row, first - head, words.start[first], words.stop[last + size - 1], bucket
+    return row, first - head, words.start[first], words.stop[last + size - 1], bucket, last - first + 1
 
 
 def _repeats(texts: Texts, doc: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -84,19 +92,62 @@ def _repeats(texts: Texts, doc: np.ndarray, word: np.ndarray, size: int) -> tupl
     return doc[row[hit[begin]]], word[row[hit[begin]]] + hit[begin] - head, np.diff(np.append(begin, len(hit)))
 
 
+def _large_buckets(documents: DataFrame, size: int, buckets: int) -> np.ndarray:
+    """The buckets that would hold more than LARGE_BYTES, in ascending order."""
+
+    def weigh(batches):
+        total = np.zeros(buckets, np.int64)
+        for block in blocks(batches, size=_BLOCK):
+            _, _, start, stop, bucket, _ = _pack(Texts(block.column("text")), size, buckets)
+            np.add.at(total, bucket, stop - start)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+    sizes = documents.select("text").mapInArrow(weigh, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    return np.array(sorted(row.bucket for row in sizes.where(F.col("n") > LARGE_BYTES).collect()), np.int64)
+
+
+def _frequent_windows(documents: DataFrame, size: int, buckets: int, large: np.ndarray) -> DataFrame:
+    """What ``repeated_windows`` returns, for the windows of the ``large`` buckets."""
+
+    def spread(batches):
+        for block in blocks(batches):
+            texts, ids = Texts(block.column("text")), block.column("doc_id").to_numpy()
+            row, word, _, _, bucket, many = _pack(texts, size, buckets)
+            own = np.isin(bucket, large)
+            row, word, many = row[own], word[own], many[own]
+            place = np.repeat(word - np.cumsum(many) + many, many) + np.arange(many.sum())
+            row = np.repeat(row, many)
+            at = np.searchsorted(texts.words.row, row) + place
+            first, key = windows(texts.words.row, texts.words.key, size)
+            _, check = windows(texts.words.row, mix(texts.words.key), size)
+            at = np.searchsorted(first, at)
+            columns = (key[at].view(np.int64), check[at].view(np.int64), ids[row], place)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "check", "doc_id", "word"])
+
+    every = documents.mapInArrow(spread, "key long, check long, doc_id long, word long")
+    first = every.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    # written first, so that Spark can split the join where a window has very many copies
+    first = stored(first.where("first_doc < last_doc").drop("last_doc"), "frequent-windows")
+    again = every.join(first, ["key", "check"]).where("doc_id > first_doc")
+    return again.select("doc_id", "word", F.lit(1).cast("long").alias("windows"))
+
+
 def repeated_windows(documents: DataFrame, size: int = WORDS) -> DataFrame:
     """Where windows repeat ones of documents with smaller ids: doc_id, first word, number of windows."""
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + int(total * _PACKED_SHARE / BUCKET_BYTES)
+    large = _large_buckets(documents, size, buckets)
     names = ["bucket", "doc", "word", "size", "packed"]
 
     def deal(batches):
         codec = pa.Codec("zstd", 1)
         for block in blocks(batches, size=_BLOCK):
             texts, ids = Texts(block.column("text")), block.column("doc_id").to_numpy()
-            row, word, start, stop, bucket = _pack(texts, size, buckets)
+            row, word, start, stop, bucket, _ = _pack(texts, size, buckets)
             order = np.argsort(bucket, kind="stable")
+            order = order[~np.isin(bucket[order], large)]
             raw = texts.data.tobytes()
             pieces = [raw[a:b] for a, b in zip(start[order].tolist(), stop[order].tolist(), strict=True)]
             edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
@@ -129,7 +180,8 @@ def repeated_windows(documents: DataFrame, size: int = WORDS) -> DataFrame:
         return pa.table(dict(zip(("doc_id", "word", "windows"), map(pa.array, found), strict=True)))
 
     dealt = documents.mapInArrow(deal, "bucket long, doc binary, word binary, size binary, packed binary")
-    return dealt.groupBy("bucket").applyInArrow(count, "doc_id long, word long, windows long")
+    found = dealt.groupBy("bucket").applyInArrow(count, "doc_id long, word long, windows long")
+    return found.union(_frequent_windows(documents, size, buckets, large)) if len(large) else found
 
 
 def drop_passages(documents: DataFrame, size: int = WORDS) -> DataFrame:

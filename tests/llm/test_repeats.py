@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from edgewatch.llm import passages
 from edgewatch.llm.passages import drop_passages
 from edgewatch.llm.repeated_lines import drop_lines
 from textrows import ODD_TEXTS, documents, prose
@@ -36,6 +37,25 @@ def test_passages_equal_brute_force(spark, size):
         assert (row.n_words, row.text) == expected[row.doc_id], row.doc_id
 
 
+def test_no_task_gathers_the_copies_of_a_frequent_passage(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 1000)
+    monkeypatch.setattr(passages, "LARGE_BYTES", 4000)
+    gather, limit = passages._repeats, 4000
+
+    def bounded(texts, *rest):
+        assert len(texts.data) <= limit
+        return gather(texts, *rest)
+
+    monkeypatch.setattr(passages, "_repeats", bounded)
+    common = prose(5, 40)
+    texts = [prose(100 + n, 20) + " " + (common if n % 3 else prose(300 + n, 40)) + f" end{n}" for n in range(200)]
+    rows = drop_passages(documents(spark, texts)).collect()
+    expected = without_passages(texts, 13)
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert (row.n_words, row.text) == expected[row.doc_id], row.doc_id
+
+
 def test_passages_of_an_empty_table_and_rows_without_id(spark):
     frame = documents(spark, [prose(1, 40)])
     assert drop_passages(frame.limit(0)).count() == 0
