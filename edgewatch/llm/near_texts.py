@@ -1,9 +1,8 @@
 """Documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-A MinHash LSH forest proposes them: every tree orders the documents by a
-signature of its own, and documents with a common prefix are candidates. The
-prefixes are shortened until pairs at the threshold meet with the wanted recall.
-Candidates that hang together are then compared exactly, set by set.
+MinHash banding proposes them: documents that agree in all minima of one band are
+candidates. All bands have the same length, the longest with which pairs at the
+threshold meet with the wanted recall. Candidates that hang together are then compared exactly, set by set.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from edgewatch.sources.tables import read_table
 WORDS = 5
 SIMILARITY = 0.8
 TREES = 24
-#: Longest prefix of a tree; it is shortened until RECALL is reached.
+#: Most minima in a band, here called the path in a tree; there are fewer if RECALL needs it.
 DEPTH = 8
 RECALL = 0.9999
 #: Documents of one candidate group that a task compares with each other or with as many others.
@@ -29,7 +28,7 @@ BLOCK_ROWS = 800
 
 
 def prefix_length(similarity: float, trees: int = TREES, longest: int = DEPTH, recall: float = RECALL) -> int:
-    """The longest prefix with which a pair of this similarity meets in some tree with the given chance."""
+    """The most minima a band can have so that a pair of this similarity meets in one with the given chance."""
     length = longest
     while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
         length -= 1
@@ -54,7 +53,7 @@ def shingles(texts: Texts, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Per document: doc_id, two hashes of its shingle set (null if it has none), and its prefix in each tree."""
+    """Per document: doc_id, two hashes of its shingle set (null if it has none), and its path in each tree."""
     length = prefix_length(similarity)
     factors = np.random.default_rng(11).integers(0, 1 << 63, TREES * length, np.uint64) * np.uint64(2) + np.uint64(1)
 
