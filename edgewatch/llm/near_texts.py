@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edgewatch.llm.columns import Texts, blocks, mix, windows
 from edgewatch.llm.components import connected, local_components
-from edgewatch.llm.storage import split_by_key, stored, text_session
+from edgewatch.llm.storage import extended, split_by_key, stored, text_session
 from edgewatch.sources.tables import read_table
 
 WORDS = 5
@@ -52,6 +52,17 @@ def shingles(texts: Texts, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     return rows[order], joint[order]
 
 
+def _set_hashes(row: np.ndarray, key: np.ndarray, count: int) -> list[pa.Array]:
+    """Two hashes of the shingle set of each of ``count`` texts, null for those without shingles."""
+    sets, empty = np.zeros((2, count), np.uint64), np.ones(count, bool)
+    edges = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1], [True]])) if len(row) else np.zeros(1, np.int64)
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        distinct = np.unique(key[a:b])
+        sets[:, row[a]] = mix(distinct).sum(), mix(distinct ^ np.uint64(0x5BD1E995)).sum()
+        empty[row[a]] = False
+    return [pa.array(x.view(np.int64), mask=empty) for x in sets]
+
+
 def sketch(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per document: doc_id, two hashes of its shingle set (null if it has none), and its path in each tree."""
     length = prefix_length(similarity)
@@ -62,23 +73,16 @@ def sketch(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             row, key = shingles(Texts(block.column("text")))
             start = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else np.zeros(0, np.int64)
             paths = np.zeros((block.num_rows, TREES), np.uint64)
-            sets = np.zeros((2, block.num_rows), np.uint64)
-            filled = np.zeros(block.num_rows, bool)
             if len(row):
                 own = row[start]
-                filled[own] = True
                 for n, factor in enumerate(factors):
                     least = np.minimum.reduceat(key * factor, start)
                     paths[own, n // length] = mix(paths[own, n // length] * np.uint64(3) + least)
-                for a, b in zip(start, np.append(start[1:], len(row)), strict=True):
-                    distinct = np.unique(key[a:b])
-                    sets[:, row[a]] = mix(distinct).sum(), mix(distinct ^ np.uint64(0x5BD1E995)).sum()
-            empty = ~filled
             offsets = np.arange(0, paths.size + 1, TREES, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id"),
-                    *(pa.array(x.view(np.int64), mask=empty) for x in sets),
+                    *_set_hashes(row, key, block.num_rows),
                     pa.ListArray.from_arrays(offsets, pa.array(paths.ravel().view(np.int64))),
                 ],
                 ["doc_id", "set_a", "set_b", "paths"],
@@ -206,12 +210,30 @@ def _task_shift(groups: DataFrame) -> int:
     return 64 - max(1, int(groups.count() / 50)).bit_length()
 
 
+def single_rows(documents: DataFrame) -> DataFrame:
+    """The documents with one row for each id and shingle set. Rows without an id all stay."""
+    ids = documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    some, others = split_by_key(documents, stored(ids.select("doc_id"), "repeated-ids"), "doc_id")
+
+    def rows(batches):
+        for block in blocks(batches):
+            sets = _set_hashes(*shingles(Texts(block.column("text"))), block.num_rows)
+            yield pa.RecordBatch.from_arrays([*block.columns, *sets], [*block.schema.names, "_set_a", "_set_b"])
+
+    hashed = some.where("doc_id is not null").mapInArrow(rows, extended(documents.schema, "_set_a long, _set_b long"))
+    single = hashed.dropDuplicates(["doc_id", "_set_a", "_set_b"]).select(*documents.columns)
+    return single.union(some.where("doc_id is null")).union(others)
+
+
 def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without those that have a near copy with a smaller id; all columns stay as they are."""
+    """The documents without those that have a near copy with a smaller id; all columns stay as they are.
+
+    Of rows that repeat an id and a shingle set one stays.
+    """
     copies = group_near_texts(documents, similarity).where("class_id != doc_id").select("doc_id").distinct()
     copies = stored(copies, "near-copies")
     some, others = split_by_key(documents, copies, "doc_id")
-    return some.join(copies, "doc_id", "left_anti").select(*documents.columns).union(others)
+    return single_rows(some.join(copies, "doc_id", "left_anti").select(*documents.columns).union(others))
 
 
 def near_texts(spark: SparkSession, data_dir: str) -> DataFrame:

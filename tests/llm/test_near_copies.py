@@ -50,6 +50,15 @@ def test_texts_equal_brute_force(spark, monkeypatch, block_rows):
     assert {r.doc_id for r in kept.collect()} == set(least.values())
 
 
+def test_one_row_stays_of_rows_that_repeat_id_and_text(spark):
+    frame = documents(spark, [prose(1, 40), prose(2, 40), prose(1, 40), None])
+    lost = frame.where("doc_id = 1").selectExpr("cast(null as long) doc_id", "text", "lang", "source", "n_chars")
+    kept = near_texts.keep_one_of_each(frame.union(frame).union(frame.where("doc_id = 0")).union(lost).union(lost))
+    assert kept.columns == frame.columns
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [0, 1, 3]
+    assert kept.where("doc_id is null").count() == 2
+
+
 def test_texts_without_rows_or_ids(spark):
     frame = documents(spark, ["a b c d e f"] * 2).selectExpr("cast(null as long) doc_id", "text", "1 as head", "2 as component")
     assert [(r.n_links, r.class_id) for r in near_texts.group_near_texts(frame).collect()] == [(0, None)] * 2
