@@ -5,7 +5,7 @@ each shard every vector gets edges by robust pruning; the edge lists of a vector
 from all its shards are united. Each vector then searches the graph of its
 shards greedily from their medoids and, once within range, expands everything
 near it. Found pairs are verified in double precision. Recall is audited against
-brute force for a fixed number of vectors, with more overlap if it falls short.
+brute force for a number of vectors that have links, with more overlap if it falls short.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ MEDOIDS = 24
 GREEDY_STEPS = 12
 #: How far below the threshold the search still expands what it finds.
 SLACK = 0.05
+#: Vectors with links that the recall is averaged over, and most vectors drawn to find them.
 AUDIT_ROWS = 256
+AUDIT_DRAWN = 8_192
 RECALL = 0.98
 
 
@@ -193,8 +195,23 @@ def search_shards(heads: DataFrame, centres: np.ndarray, overlap: int, similarit
 
 
 def audit(heads: DataFrame, found: DataFrame, similarity: float, width: int) -> float:
-    """The share of the links of AUDIT_ROWS vectors that was found; brute force over all vectors."""
-    chosen = sampled(heads, AUDIT_ROWS, "vec_id").toArrow()
+    """The mean share of its links that was found for a vector, so that large groups count no more than small ones.
+
+    Vectors are drawn until AUDIT_ROWS of them have links, and compared with all
+    others. If none of those drawn has a link, nothing is missing.
+    """
+    shares, linked, drawn, size = 0.0, 0, 0, AUDIT_ROWS
+    while linked < AUDIT_ROWS and drawn < AUDIT_DRAWN:
+        chosen = sampled(heads, drawn + size, "vec_id").offset(drawn).toArrow()
+        if not chosen.num_rows:
+            break
+        more, count = _found_shares(chosen, heads, found, similarity, width)
+        shares, linked, drawn, size = shares + more, linked + count, drawn + size, 2 * size
+    return shares / linked if linked else 1.0
+
+
+def _found_shares(chosen: pa.Table, heads: DataFrame, found: DataFrame, similarity: float, width: int) -> tuple[float, int]:
+    """The sum of the shares of links found over the ``chosen`` vectors that have any, and how many these are."""
     queries = matrix(chosen["embedding"].combine_chunks(), width)
 
     def count(batches):
@@ -207,8 +224,9 @@ def audit(heads: DataFrame, found: DataFrame, similarity: float, width: int) ->
     truth = heads.mapInArrow(count, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
     own = truth.join(heads.select("vec_id", "copies"), "vec_id").select("vec_id", (F.col("n") - F.col("copies")).alias("n"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    row = own.join(links, "vec_id").agg(F.sum("n"), F.sum(F.least("n", "links"))).first()
-    return row[1] / row[0] if row[0] else 1.0
+    share = F.least("n", F.coalesce("links", F.lit(0))) / F.col("n")
+    row = own.where("n > 0").join(links, "vec_id", "left").agg(F.sum(share), F.count("*")).first()
+    return row[0] or 0.0, row[1]
 
 
 def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, overlap: int = OVERLAP) -> DataFrame:

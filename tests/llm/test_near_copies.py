@@ -88,6 +88,27 @@ def test_vectors_equal_brute_force(spark, monkeypatch, shard_rows):
         assert (found[n].n_links, found[n].component_id, found[n].kept) == (0, n, True)
 
 
+def audited(spark, vectors, links):
+    heads = spark.createDataFrame([(n, 1, v) for n, v in enumerate(vectors.tolist())], "vec_id long, copies long, embedding array<double>")
+    found = spark.createDataFrame([(n, k, n) for n, k in enumerate(links)], "vec_id long, links long, root long")
+    return near_vectors.audit(heads, found, 0.95, vectors.shape[1])
+
+
+def test_audit_notices_lost_links_of_small_groups(spark):
+    draw = np.random.default_rng(3)
+    pairs = np.repeat(np.eye(51)[1:], 2, axis=0)
+    vectors = np.concatenate([np.repeat(np.eye(51)[:1], 100, axis=0), pairs]) + draw.normal(size=(200, 51)) * 0.001
+    assert audited(spark, vectors, [99] * 100 + [0] * 100) == pytest.approx(0.5)
+
+
+def test_audit_draws_until_vectors_have_links(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "AUDIT_ROWS", 4)
+    vectors = np.random.default_rng(5).normal(size=(200, 40))
+    assert audited(spark, vectors, [0] * 200) == 1
+    vectors[150] = vectors[20] * 2
+    assert audited(spark, vectors, [0] * 200) == 0
+
+
 def test_no_vectors(spark):
     nothing = spark.createDataFrame([], "vec_id long, embedding array<float>, links int")
     assert near_vectors.link_vectors(nothing).count() == 0
