@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewatch.llm.columns import Texts, blocks, covered, repeated, windows
-from edgewatch.llm.storage import sampled, text_session
+from edgewatch.llm.storage import split_by_key, text_session
 from edgewatch.sources.tables import read_table
 
 ORDER = 3
 BUCKET_BITS = 14
 #: Mean log ratio per n-gram below which a document is refused.
 THRESHOLD = -0.35
-#: Most trusted documents that the target distribution is counted on.
-TRUSTED_DOCUMENTS = 20_000
 #: N-grams that the target distribution takes over from the corpus.
 PRIOR = 1_000
 MIN_WORDS = 10
@@ -114,9 +112,10 @@ def judge(column: pa.Array, ratio: np.ndarray, threshold: float) -> dict[str, np
 
 
 def learn_ratio(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
-    """The log ratio table: ``trusted_ids`` (doc_id, bounded) against all of ``documents``."""
-    ids = F.broadcast(trusted_ids.select("doc_id").distinct())
-    return log_ratio(count_ngrams(documents.join(ids, "doc_id", "left_semi")), count_ngrams(documents))
+    """The log ratio table: ``trusted_ids`` (doc_id) against all of ``documents``."""
+    ids = trusted_ids.select("doc_id").distinct()
+    some, _ = split_by_key(documents.select("doc_id", "text"), ids, "doc_id")
+    return log_ratio(count_ngrams(some.join(ids, "doc_id", "left_semi")), count_ngrams(documents))
 
 
 def apply_rules(documents: DataFrame, ratio: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
@@ -150,10 +149,10 @@ def keep_good(documents: DataFrame, ratio: np.ndarray, threshold: float = THRESH
     return documents.mapInArrow(rows, documents.schema)
 
 
-def trusted(spark: SparkSession, data_dir: str, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of documents labelled as good, at most ``limit`` of them."""
+def trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of all documents labelled as good."""
     labels = read_table(spark, data_dir, "labels").where("quality = 1 and doc_id is not null")
-    return sampled(labels.select("doc_id").distinct(), limit)
+    return labels.select("doc_id").distinct()
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

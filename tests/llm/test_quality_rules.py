@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
-from edgewatch.llm.quality_rules import BUCKET_BITS, apply_rules, keep_good, learn_ratio
+from edgewatch.llm.quality_rules import BUCKET_BITS, apply_rules, keep_good, learn_ratio, trusted
 from textrows import ODD_TEXTS, documents, prose
 
 NO_RATIO = np.zeros(1 << BUCKET_BITS, np.float32)
@@ -47,3 +47,9 @@ def test_without_trusted_or_any_documents(spark):
     frame = documents(spark, [prose(1, 50)])
     assert not learn_ratio(frame, frame.limit(0)).any()
     assert apply_rules(frame.limit(0), NO_RATIO).count() == 0
+
+
+def test_all_good_labels_are_trusted(spark, scratch_dir):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "int(id % 6 > 0) as quality", "0 as toxic")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    assert trusted(spark, scratch_dir).count() == 25_000
