@@ -52,7 +52,7 @@ def test_texts_lose_the_repeats_of_each_run(spark):
     ]
     found = {row.doc_id: row for row in collapse_runs(documents(spark, texts)).collect()}
     for n, text in enumerate(texts):
-        words = (text or "").split()
+        words = [word.decode() for word in (text or "").encode().split()]
         runs = [tuple(run) for run in found[n].runs]
         gone = {place for start, length, period in runs for place in range(start + period, start + length)}
         assert found[n].text == " ".join(word for place, word in enumerate(words) if place not in gone)
