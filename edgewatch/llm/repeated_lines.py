@@ -1,16 +1,22 @@
-"""Removal of lines that an earlier document has, word for word or with one word edited.
-
-Equal lines meet by their hashes. A line with one word replaced, inserted or
-deleted meets its original by their deletion neighbourhoods: all texts that
-either becomes by leaving out at most one word. Since one edit leaves the
-beginning or the end of a line intact, only lines that share one of these with
-another line emit their neighbourhoods, and only as far as they lie outside the
-shared part. Lines of any length take part. A line of a single word has nothing
-in common with what it becomes when that word is replaced, so this edit does not count.
+"""Removal of lines that an earlier document has, letter for letter or with one small edit.
+
+Equal lines meet by their hashes, whatever their length. Other lines are near
+copies if one edit in ten units or more tells them apart. Units are the words of a
+line, or its non-blank characters where it has fewer than ten words. An edit
+replaces, inserts or deletes a unit without a digit, so lines that count something
+("Chapter 1", "Chapter 2") are never taken for copies.
+
+Near copies meet by their deletion neighbourhoods: all texts that either
+becomes by leaving out at most one unit. Since one edit leaves the beginning or the
+end of a line intact, only lines that share one of these with another line emit
+their neighbourhoods, and only as far as they lie outside the shared part.
 """
 
 from __future__ import annotations
 
+import re
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +26,76 @@ from edgewatch.llm.columns import Texts, blocks, mix, powers, repeated
 from edgewatch.llm.storage import attach, extended, split_by_key, stored, text_session
 from edgewatch.sources.tables import read_table
 
-_LENGTHS = (1, 4, 6, 8, 10, 12, 14, 17, 20, 24, 29, 35, 42, 50, 60, 72, 86, 103, 124, 150, 200, 300, 1 << 60)
-#: Fewest words, most words, and how many words at either end are compared: half of the shortest line.
+#: Fewest units that may hold an edit.
+LEAST_UNITS = 10
+_LENGTHS = (LEAST_UNITS, 12, 14, 17, 20, 24, 29, 35, 42, 50, 60, 72, 86, 103, 124, 150, 200, 300, 1 << 60)
+#: Fewest units, most units, and how many units at either end are compared: half of the shortest line.
 #: Neighbouring ranges share a length, so that lines whose lengths differ by one always meet in one.
-_ENDS = tuple((least, most, max(1, least // 2)) for least, most in zip(_LENGTHS, _LENGTHS[1:], strict=False))
+_ENDS = tuple((least, most, least // 2) for least, most in zip(_LENGTHS, _LENGTHS[1:], strict=False))
 
 _LEAST = np.array(_LENGTHS)
 
 _STEP = np.uint64(0x9FB21C651E98DF25)
-
-
-def _line_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """For each line the place of its first word, and how many words it has."""
-    first = np.searchsorted(texts.words.start, texts.lines.start)
-    return first, np.searchsorted(texts.words.start, texts.lines.stop) - first
+_DIGIT = re.compile("[0-9]")
+_BLANKS = np.array([0x20, *range(0x09, 0x0E)], np.uint8)
+
+
+class _Units(NamedTuple):
+    """The units of all lines in a row: hashes, which hold a digit, and for each line its first one and their number."""
+
+    key: np.ndarray
+    digit: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+
+
+def _units(texts: Texts) -> _Units:
+    """The words of lines with at least ten of them, the non-blank characters of all others."""
+    data, lines, words = texts.data, texts.lines, texts.words
+    digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
+    first = np.searchsorted(words.start, lines.start)
+    count = np.searchsorted(words.start, lines.stop) - first
+    wordy = count >= LEAST_UNITS
+    in_wordy = np.repeat(wordy, count)
+
+    short = np.flatnonzero(~wordy & (count > 0))
+    size = (lines.stop - lines.start)[short]
+    place = np.repeat(lines.start[short] - np.cumsum(size) + size, size) + np.arange(size.sum())
+    byte = data[place]
+    begins = (byte & 0xC0) != 0x80  # not a later byte of a character
+    character = np.zeros(len(byte), np.uint64)
+    for step in range(4):
+        more = np.zeros(len(byte), bool)
+        more[: len(byte) - step] = begins[: len(byte) - step]
+        for later in range(1, step + 1):
+            more[: len(byte) - later] &= ~begins[later:]
+        at = np.flatnonzero(more)
+        character[at] = character[at] * np.uint64(256) + byte[at + step]
+    own = np.flatnonzero(begins & ~np.isin(byte, _BLANKS))
+    of_line = np.repeat(short, size)[own]
+    count = np.where(wordy, count, np.bincount(of_line, minlength=len(count)))
+
+    from_word = np.repeat(wordy, count)
+    key, digit = np.empty(len(from_word), np.uint64), np.empty(len(from_word), bool)
+    key[from_word], key[~from_word] = words.key[in_wordy], mix(character[own] + _STEP)
+    digit[from_word] = digits[words.stop[in_wordy]] > digits[words.start[in_wordy]]
+    digit[~from_word] = (byte[own] >= 0x30) & (byte[own] <= 0x39)
+    return _Units(key, digit, np.cumsum(count) - count, count)
+
+
+def units_of(line: str) -> list[str]:
+    """The units of one line, given as words with single spaces between them."""
+    words = line.split(" ")
+    return words if len(words) >= LEAST_UNITS else list("".join(words))
 
 
 def _end_size(count: np.ndarray) -> np.ndarray:
-    """How many words at either end are surely equal when lines of these lengths share that end."""
-    return np.maximum(_LEAST[np.maximum(np.searchsorted(_LEAST, count) - 1, 0)] // 2, 1)
+    """How many units at either end are surely equal when lines of these lengths share that end."""
+    return _LEAST[np.maximum(np.searchsorted(_LEAST, count) - 1, 0)] // 2
 
 
 class _Runs:
-    """Hashes of runs of words, from prefix sums over the word hashes."""
+    """Hashes of runs of units, from prefix sums over their hashes."""
 
     def __init__(self, key: np.ndarray):
         self.power, self.inverse = powers(1 << max(18, len(key).bit_length()))
@@ -52,7 +105,7 @@ class _Runs:
         return mix((self.total[stop] - self.total[start]) * self.inverse[start])
 
     def without(self, start: np.ndarray, gap: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """The same for runs that lack the word at ``gap``."""
+        """The same for runs that lack the unit at ``gap``."""
         before, after = self.total[gap] - self.total[start], self.total[stop] - self.total[gap + 1]
         return mix((before + after * self.inverse[1]) * self.inverse[start])
 
@@ -68,8 +121,7 @@ def list_lines(documents: DataFrame) -> DataFrame:
     def rows(batches):
         for block in blocks(batches):
             texts = Texts(block.column("text"))
-            lines, key = texts.lines, texts.words.key
-            first, count = _line_words(texts)
+            lines, (key, _, first, count) = texts.lines, _units(texts)
             _, later = repeated(lines.row, lines.key)
             chosen = np.flatnonzero((count > 0) & ~later)
             number = chosen - np.searchsorted(lines.row, lines.row[chosen])
@@ -99,19 +151,18 @@ def list_lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(rows, schema)
 
 
-def neighbourhood(
-    key: np.ndarray, start: np.ndarray, stop: np.ndarray, low: np.ndarray, high: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Hashes of what each line becomes by leaving out at most one word: line, hash, whether it is the line itself.
+def neighbourhood(units: _Units, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of what each line becomes by leaving out at most one unit: line, hash, whether it is the line itself.
 
-    ``key`` has the word hashes, ``start`` and ``stop`` where each line begins
-    and ends in it; the words from ``low`` to ``high`` are left out in turn. Each shorter text comes twice: alone, to meet a line that
-    lacks the word, and with the place of the gap, to meet a line with another
-    word there. Sums of prefixes give all of them in linear time.
+    The units from ``low`` to ``high`` are left out in turn, but for those with a
+    digit. Each shorter text comes twice: alone, to meet a line that lacks the unit,
+    and with the place of the gap, to meet a line with another unit there. Sums of
+    prefixes give all of them in linear time.
     """
-    runs = _Runs(key)
+    start, stop, runs = units.first, units.first + units.count, _Runs(units.key)
     line = np.repeat(np.arange(len(start)), high - low)
     gap = np.arange(len(line)) + np.repeat(high - np.cumsum(high - low), high - low)
+    line, gap = line[~units.digit[gap]], gap[~units.digit[gap]]
     whole, rest = runs.between(start, stop), runs.without(start[line], gap, stop[line])
     placed = mix(rest + (gap - start[line] + 1).astype(np.uint64) * _STEP)
     flags = np.repeat([True, False, False], [len(start), len(line), len(line)])
@@ -119,22 +170,22 @@ def neighbourhood(
 
 
 def within_one_edit(left: list[str], right: list[str]) -> bool:
-    """Whether one word replaced, inserted or deleted turns one list into the other, and leaves a word as it is."""
-    if abs(len(left) - len(right)) > 1:
+    """Whether one unit without a digit, replaced, inserted or deleted, turns one list into the other."""
+    if abs(len(left) - len(right)) > 1 or min(len(left), len(right)) < LEAST_UNITS:
         return False
-    if len(left) == len(right) == 1:
-        return left == right
     same = 0
     while same < min(len(left), len(right)) and left[same] == right[same]:
         same += 1
-    if len(left) == len(right):
-        return left[same + 1 :] == right[same + 1 :]
-    short, long = sorted((left, right), key=len)
-    return short[same:] == long[same + 1 :]
+    changed = left[same : same + 1] + right[same : same + 1]
+    if len(left) != len(right):
+        left, right = sorted((left, right), key=len)
+        changed = right[same : same + 1]
+        return left[same:] == right[same + 1 :] and not _DIGIT.search(changed[0])
+    return left[same + 1 :] == right[same + 1 :] and not any(map(_DIGIT.search, changed))
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Places (doc_id, line) of the lines that come after another one within one word edit.
+    """Places (doc_id, line) of the lines that come after another one within one edit.
 
     Columns of ``lines``: doc_id, line, words, and whether another line shares
     its beginning (head) or its end (tail).
@@ -146,14 +197,12 @@ def near_lines(lines: DataFrame) -> DataFrame:
 
     def emit(batches):
         for block in blocks(batches, "words"):
-            texts = Texts(block.column("words"))
-            edges = np.searchsorted(texts.words.start, texts.offsets)
-            start, stop = edges[:-1], edges[1:]
+            units = _units(Texts(block.column("words")))
+            start, stop = units.first, units.first + units.count
             head, tail = (block.column(c).to_numpy(zero_copy_only=False) for c in ("head", "tail"))
-            same = _end_size(stop - start)
+            same = _end_size(units.count)
             low, high = np.where(tail, start, start + same), np.where(head, stop, stop - same)
-            high = np.where(stop - start > 1, high, low)
-            line, variant, whole = neighbourhood(texts.words.key, start, stop, low, high)
+            line, variant, whole = neighbourhood(units, low, high)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(variant.view(np.int64)), *(block.column(c).take(pa.array(line)) for c in ("doc_id", "line")), pa.array(whole)],
                 ["variant", "doc_id", "line", "whole"],
@@ -167,14 +216,16 @@ def near_lines(lines: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     earlier = F.when(F.col("whole") | F.col("entire").isNull(), F.col("first")).otherwise(F.col("entire"))
-    pairs = variants.join(groups, "variant").select("doc_id", "line", earlier.alias("earlier"))
+    groups = stored(groups, "near-groups")  # written first, so that Spark can split the join where a group is large
+    some, _ = split_by_key(variants, groups, "variant")
+    pairs = some.join(groups, "variant").select("doc_id", "line", earlier.alias("earlier"))
     pairs = pairs.where(F.col("earlier") < place).distinct()
     other = lines.select(place.alias("earlier"), F.col("words").alias("other"))
 
     def verify(batches):
         for batch in batches:
             both = zip(batch.column("words").to_pylist(), batch.column("other").to_pylist(), strict=True)
-            yield batch.filter(pa.array([within_one_edit(a.split(" "), b.split(" ")) for a, b in both], pa.bool_()))
+            yield batch.filter(pa.array([within_one_edit(units_of(a), units_of(b)) for a, b in both], pa.bool_()))
 
     checked = pairs.join(lines, ["doc_id", "line"]).join(other, "earlier").select("doc_id", "line", "words", "other")
     return checked.mapInArrow(verify, checked.schema).select("doc_id", "line").distinct()
@@ -184,22 +235,24 @@ def drop_lines(documents: DataFrame) -> DataFrame:
     """The documents with repeated lines removed from ``text``, with n_lines, n_repeated and n_near added.
 
     Of equal lines the one in the document with the smallest id stays, and
-    within a document the first; of lines one word apart the earliest. Lines
+    within a document the first; of lines one edit apart the earliest. Lines
     without a word stay. A null text stays null. Documents without an id only lose repeats of their own lines. Rows
     that repeat an id are taken as copies of one document. Columns that have
     the names of the three counts are replaced.
     """
     documents = documents.drop("n_lines", "n_repeated", "n_near")
     lines = stored(list_lines(documents), "lines")
-    content = lines.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc"))
-    placed = stored(lines.join(content, ["key", "check"]), "placed-lines")
+    span = (F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    # Only lines of several documents are joined; written first, so that Spark can split the join at frequent lines.
+    common = lines.groupBy("key", "check").agg(*span).where("first_doc < last_doc").drop("last_doc")
+    common = stored(common, "common-lines")
 
-    firsts = placed.where("doc_id = first_doc")
+    firsts = attach(lines, common, "key", "check").where("first_doc is null or doc_id = first_doc")
     ends = firsts.select("doc_id", "line", F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1").select("end"), "shared-ends")
     # The last bit of an end tells a beginning (1) from an end (0).
     side = F.col("line") * 2 + F.col("end").bitwiseAND(F.lit(1))
-    suspects = ends.join(shared, "end", "left_semi").groupBy("doc_id").agg(F.collect_set(side).alias("chosen"))
+    suspects = split_by_key(ends, shared, "end")[0].join(shared, "end", "left_semi").groupBy("doc_id").agg(F.collect_set(side).alias("chosen"))
 
     def read(batches):
         for block in blocks(batches):
@@ -231,7 +284,7 @@ def drop_lines(documents: DataFrame) -> DataFrame:
     schema = "doc_id long, line long, words string, head boolean, tail boolean"
     candidates = some.join(suspects, "doc_id").mapInArrow(read, schema)
     near = near_lines(stored(candidates, "line-candidates"))
-    again = placed.where("doc_id > first_doc").select("doc_id", "line", F.lit(False).alias("near"))
+    again = split_by_key(lines, common, "key", "check")[0].join(common, ["key", "check"]).where("doc_id > first_doc").select("doc_id", "line", F.lit(False).alias("near"))
     gone = (
         again.unionByName(near.withColumn("near", F.lit(True)))
         .groupBy("doc_id")
@@ -246,9 +299,8 @@ def drop_lines(documents: DataFrame) -> DataFrame:
         for block in blocks(batches):
             kept, counts = [], []
             own = Texts(block.column("text"))
-            _, count = _line_words(own)
             _, later = repeated(own.lines.row, own.lines.key)
-            later &= count > 0
+            later &= np.searchsorted(own.words.start, own.lines.start) < np.searchsorted(own.words.start, own.lines.stop)
             edges = np.searchsorted(own.lines.row, np.arange(block.num_rows + 1))
             columns = (block.column(n).to_pylist() for n in ("text", "_repeated", "_near"))
             for row, (text, repeats, nears) in enumerate(zip(*columns, strict=True)):

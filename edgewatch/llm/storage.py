@@ -35,23 +35,26 @@ def extended(schema: StructType, added: str) -> StructType:
     return StructType([*schema.fields, *StructType.fromDDL(added).fields])
 
 
-def split_by_key(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_key(rows: DataFrame, few: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
     """``rows`` whose key may be in ``few``, and those whose key is not, without a shuffle.
 
     The keys of ``few`` are hashed to a fixed number of slots, which every task
     gets. With more keys than slots the first part is all rows.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(KEY_SLOTS))
-    slots = F.broadcast(few.select(slot.alias("_slot")).distinct())
-    rows = rows.withColumn("_slot", slot)
-    return tuple(rows.join(slots, "_slot", how).drop("_slot") for how in ("left_semi", "left_anti"))
+    name = "slot"
+    while name in rows.columns:
+        name += "_"
+    slot = F.pmod(F.xxhash64(*key), F.lit(KEY_SLOTS)).alias(name)
+    slots = F.broadcast(few.select(slot).distinct())
+    rows = rows.select("*", slot)
+    return tuple(rows.join(slots, name, how).drop(name) for how in ("left_semi", "left_anti"))
 
 
-def attach(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+def attach(rows: DataFrame, found: DataFrame, *key: str) -> DataFrame:
     """Left join of wide ``rows`` with ``found`` (one row a key) that shuffles only rows with something to find."""
-    some, others = split_by_key(rows, found, key)
-    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in found.schema if f.name != key]
-    joined = some.join(found, key, "left")
+    some, others = split_by_key(rows, found, *key)
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in found.schema if f.name not in key]
+    joined = some.join(found, list(key), "left")
     return joined.unionByName(others.select("*", *nothing))
 
 

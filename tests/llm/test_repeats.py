@@ -67,11 +67,19 @@ def words_of(line: str) -> list[str]:
     return [w.decode() for w in line.encode().split()]
 
 
-def one_word_apart(left: list[str], right: list[str]) -> bool:
-    """Whether the lines are equal or become so by leaving out one word at the same place, or in one of them."""
-    shorter = [[w[:k] + w[k + 1 :] for k in range(len(w))] for w in (left, right)]
-    replaced = len(left) == len(right) > 1 and any(a == b for a, b in zip(*shorter, strict=True))
-    return left == right or replaced or left in shorter[1] or right in shorter[0]
+def one_edit_apart(one: str, other: str) -> bool:
+    """Whether ten words or more, or characters in shorter lines, agree but for one, which has no digit."""
+    left, right = words_of(one), words_of(other)
+    if (len(left) < 10) != (len(right) < 10):
+        return False
+    if len(left) < 10:
+        left, right = "".join(left), "".join(right)
+    if min(len(left), len(right)) < 10:
+        return False
+    plain = [[k for k, unit in enumerate(units) if not any(c in "0123456789" for c in unit)] for units in (left, right)]
+    shorter = [{k: units[:k] + units[k + 1 :] for k in own} for units, own in zip((left, right), plain, strict=True)]
+    replaced = len(left) == len(right) and any(shorter[0][k] == shorter[1].get(k) for k in plain[0])
+    return left == right or replaced or left in shorter[1].values() or right in shorter[0].values()
 
 
 def without_lines(texts: list[str | None]) -> list[str | None]:
@@ -87,7 +95,7 @@ def without_lines(texts: list[str | None]) -> list[str | None]:
         elif line in first:
             continue
         else:
-            near = any(one_word_apart(words, words_of(other)) for other in first)
+            near = any(one_edit_apart(line, other) for other in first)
             first[line] = n
             if near:
                 gone.add(line)
@@ -105,13 +113,15 @@ def test_lines_equal_brute_force(spark):
         for _ in range(5):
             words = draw.choice(pool).split(" ")
             at = draw.randrange(len(words))
-            edit = draw.randrange(6)
+            edit = draw.randrange(7)
             if edit == 0:
-                words[at] = f"new{draw.randrange(99)}"
+                words[at] = draw.choice(["new", "newer", "2nd", words[at][1:] + "x"])
             elif edit == 1:
-                words.insert(at, f"more{draw.randrange(99)}")
+                words.insert(at, draw.choice(["more", "x", "7"]))
             elif edit == 2:
                 del words[at]
+            elif edit == 3:
+                words[at] += draw.choice("sé1")
             lines.append(" ".join(words))
         texts.append("\n".join(lines))
     texts += ODD_TEXTS
@@ -134,6 +144,22 @@ def test_lines_keep_other_columns(spark):
 def test_short_lines_and_lines_without_spaces(spark):
     notice, chinese = "All rights reserved.", "版权所有，未经许可不得转载。"
     texts = [f"{notice}\n{chinese}\nHome", f"{notice}\nfirst\n{chinese}", "All rights waived.\nHome\nlast\n \n "]
+    texts.append("All right reserved.\n版权所有，未经许可不可转载。")
     rows = drop_lines(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [r.text for r in rows] == [texts[0], "first", "last\n \n "]
-    assert [(r.n_repeated, r.n_near) for r in rows] == [(0, 0), (2, 0), (1, 1)]
+    assert [r.text for r in rows] == [texts[0], "first", "All rights waived.\nlast\n \n ", ""]
+    assert [(r.n_repeated, r.n_near) for r in rows] == [(0, 0), (2, 0), (1, 0), (0, 2)]
+
+
+def test_lines_that_tell_something_else_stay(spark):
+    texts = [
+        "Chapter 1\nGood morning\nSee page 12 for details", "Chapter 2\nGood evening\nSee page 13 for details",
+        "Good news\nCall 0123456789\nThe total of all the items on this bill comes to 40 euros",
+        "Bad news\nCall 0123456780\nThe total of all the items on this bill comes to 41 euros",
+    ]
+    rows = drop_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == texts
+
+
+def test_a_column_may_have_any_name(spark):
+    frame = documents(spark, ["one line", "one line\nmore"]).selectExpr("doc_id", "text", "1 as slot", "2 as _slot", "3 as key")
+    assert [r.text for r in drop_lines(frame).orderBy("doc_id").collect()] == ["one line", "more"]
