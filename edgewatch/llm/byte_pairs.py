@@ -28,6 +28,9 @@ from edgewatch.sources.tables import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
+#: Longest run of white space that is left to the split pattern, and the characters encoded at once.
+BLANK_RUN, PART_CHARS = 10_000, 1 << 20
+_CUT = regex.compile(r"(?<=\S) (?=\S)")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -40,6 +43,42 @@ def load_ranks(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@functools.cache
+def _unsplit(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same ranks for texts that are one pre-token."""
+    return tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=encoding._mergeable_ranks, special_tokens={})
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str, part: int = PART_CHARS, blank_run: int = BLANK_RUN) -> np.ndarray:
+    """The ids of a text of any length, encoded in parts.
+
+    A part ends before a single space between two other characters, where a
+    pre-token always begins. Very long runs of white space, which the split pattern
+    can't take, are encoded on their own: without their last character, which
+    belongs to what follows, they are one pre-token.
+    """
+    if len(text) <= min(part, blank_run):
+        return np.array(encoding.encode_ordinary(text), np.int32)
+    ids, start = [], 0
+    long_run = regex.compile(r"\p{White_Space}{%d,}+" % blank_run)
+    for run in [*long_run.finditer(text), None]:
+        stop = run.start() if run else len(text)
+        while start < stop:
+            cut = _CUT.search(text, min(start + part, stop), stop)
+            end = cut.start() if cut else stop
+            ids.append(np.array(encoding.encode_ordinary(text[start:end]), np.int32))
+            start = end
+        if run:
+            start = run.end() - (run.end() < len(text))
+            ids.append(np.array(_unsplit(encoding).encode_ordinary(text[stop:start]), np.int32))
+    return np.concatenate(ids)
+
+
+def decode_ids(encoding: tiktoken.Encoding, ids: np.ndarray) -> bytes:
+    """The bytes that the ids stand for, joined in parts."""
+    return b"".join(encoding.decode_bytes(ids[n : n + PART_CHARS].tolist()) for n in range(0, len(ids), PART_CHARS))
+
+
 @functools.cache
 def _splitter() -> regex.Pattern:
     return regex.compile(SPLIT)
@@ -84,13 +123,11 @@ def encode(documents: DataFrame, rank_path: str, chunk: int = CHUNK_CHARS, overl
 
     def batch_of(ids, pieces_of_texts):
         encoding = load_ranks(rank_path)
-        encoded = [
-            [token for piece in pieces for token in encoding.encode_ordinary(piece)] for pieces in pieces_of_texts
-        ]
-        return pa.RecordBatch.from_arrays(
-            [ids, pa.array(encoded, pa.list_(pa.int32())), pa.array(map(encoding.decode_bytes, encoded), pa.binary())],
-            ["doc_id", "ids", "decoded"],
-        )
+        encoded = [np.concatenate([encode_text(encoding, piece) for piece in pieces]) for pieces in pieces_of_texts]
+        edges = pa.array(np.cumsum([0, *map(len, encoded)]), pa.int32())
+        every = pa.array(np.concatenate(encoded), pa.int32())
+        decoded = pa.array([decode_ids(encoding, own) for own in encoded], pa.binary())
+        return pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(edges, every), decoded], ["doc_id", "ids", "decoded"])
 
     def whole(batches):
         for block in blocks(batches):

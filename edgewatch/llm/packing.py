@@ -1,14 +1,15 @@
 """Packing of tokenised documents into sequences of a fixed window.
 
 Documents are cut into full windows and one remainder each. Which remainders
-share a window is planned on their length histogram alone: repeat counts of
-shallow length combinations that fill the window are fitted by non-negative
-least squares and rounded down, and what is left is packed greedily. Pieces then
-take their places by their rank among the pieces of the same length.
+share a window follows from their length histogram: repeat counts of shallow
+length combinations that fill the window are fitted by non-negative least squares.
+Every task gets these counts, rounds its share of them to the pieces it has, and
+packs what is left greedily. No token leaves its task for that.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import json
 import os
@@ -16,10 +17,11 @@ import os
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewatch.llm.byte_pairs import SPLIT
+from edgewatch.llm.byte_pairs import SPLIT, encode_text
 from edgewatch.llm.columns import blocks
 from edgewatch.llm.storage import extended, stored, text_session
 from edgewatch.sources.tables import read_table
@@ -27,8 +29,8 @@ from edgewatch.sources.tables import read_table
 WINDOW = 2048
 END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Groups that the pieces of one length are ranked in, so that no length is ranked by a single task.
-RANK_GROUPS = 64
+#: Pieces that a task packs at once, which bounds its memory. Fewer ones leave more padding: 0.3 % at 1,000.
+GROUP_PIECES = 4096
 #: Most length combinations that the least-squares fit keeps.
 COMBINATIONS = 4096
 
@@ -63,7 +65,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, window: int = WINDOW) ->
         for block in blocks(batches):
             doc_ids, starts, lengths, totals, ids = [], [], [], [], []
             for doc_id, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist(), strict=True):
-                tokens = np.array([*encoding.encode_ordinary(text or ""), END_ID], "<u4")
+                tokens = np.append(encode_text(encoding, text or ""), END_ID).astype("<u4")
                 for start in range(0, len(tokens), window):
                     piece = tokens[start : start + window]
                     doc_ids.append(doc_id)
@@ -118,45 +120,39 @@ def fit(shapes: np.ndarray, histogram: np.ndarray, steps: int = 60) -> tuple[np.
     return shapes, counts
 
 
-def plan(histogram: np.ndarray, window: int) -> list[tuple[int, list[int]]]:
-    """(repeats, lengths) of all sequences; together they hold each piece of the histogram once."""
-    left = histogram.astype(np.int64).copy()
-    sequences = []
-
-    def take(lengths: list[int], repeats: int) -> None:
-        if repeats > 0:
-            np.subtract.at(left, lengths, repeats)
-            sequences.append((repeats, lengths))
-
-    shapes, counts = fit(combinations(np.flatnonzero(left), window), left)
-    for n in np.argsort(-counts, kind="stable"):
-        lengths = [int(x) for x in shapes[n] if x]
-        most = min(left[x] // lengths.count(x) for x in lengths)
-        take(lengths, min(int(counts[n]), int(most)))
-
-    while left.any():
-        lengths, room, open_ = [], window, left.copy()
-        while room and len(fitting := np.flatnonzero(open_[: room + 1])):
-            length = int(fitting[-1])
-            times = int(min(open_[length], room // length))
-            lengths += [length] * times
-            open_[length] -= times
-            room -= length * times
-        take(lengths, int(min(left[x] // lengths.count(x) for x in set(lengths))))
-    return sequences
-
-
-def places(sequences: list[tuple[int, list[int]]]) -> tuple[np.ndarray, ...]:
-    """Runs of ranks by length: length, first rank, first sequence, offset in the sequence."""
-    rows, base, taken = [], 0, {}
-    for repeats, lengths in sequences:
-        offset = 0
-        for length in lengths:
-            rows.append((length, taken.get(length, 0), base, offset))
-            taken[length] = taken.get(length, 0) + repeats
-            offset += length
-        base += repeats
-    return tuple(np.array(sorted(rows), np.int64).reshape(-1, 4).T)
+def arrange(lengths: np.ndarray, window: int, shapes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece; the ``shapes`` are used ``counts`` times or as long as there are pieces."""
+    of_length: dict[int, list[int]] = {}
+    for piece, length in enumerate(lengths.tolist()):
+        of_length.setdefault(length, []).append(piece)
+    sequences = [[piece] for piece in of_length.pop(window, [])]
+    for n in np.argsort(-counts, kind="stable").tolist():
+        shape = [length for length in shapes[n].tolist() if length]
+        for _ in range(int(np.ceil(counts[n]))):
+            if any(len(of_length.get(length, ())) < shape.count(length) for length in shape):
+                break
+            sequences.append([of_length[length].pop() for length in shape])
+
+    rooms: list[tuple[int, int]] = []  # free places of the sequences to come, in ascending order
+    for length in sorted(of_length, reverse=True):
+        for piece in of_length[length]:
+            fitting = bisect.bisect_left(rooms, (length, 0))
+            if fitting < len(rooms):
+                room, sequence = rooms.pop(fitting)
+            else:
+                room, sequence = window, len(sequences)
+                sequences.append([])
+            sequences[sequence].append(piece)
+            bisect.insort(rooms, (room - length, sequence))
+
+    order = np.array([piece for sequence in sequences for piece in sequence], np.int64)
+    sizes = np.array([len(sequence) for sequence in sequences], np.int64)
+    ends = np.cumsum(lengths[order])
+    first = np.cumsum(sizes) - sizes
+    sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    sequence[order] = np.repeat(np.arange(len(sizes)), sizes)
+    offset[order] = ends - lengths[order] - np.repeat((ends - lengths[order])[first], sizes)
+    return sequence, offset
 
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -166,35 +162,41 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     other columns stay. Columns of the two names are replaced.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_GROUPS))
-    sizes = pieces.groupBy("length", group.alias("_group")).agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("length").orderBy("_group")) - F.col("_n")
-
     histogram = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # one row a length
         histogram[row["length"]] = row["count"]
-    length, rank, sequence, offset = places(plan(histogram, window))
-    order = (length << 44) + rank
+    total, histogram[window] = max(int(histogram[:window].sum()), 1), 0
+    shapes, counts = fit(combinations(np.flatnonzero(histogram), window), histogram)
 
     def assign(batches):
-        for batch in batches:
-            own = batch.column("length").to_numpy()
-            place = batch.column("_rank").to_numpy()
-            at = np.searchsorted(order, (own << 44) + place, "right") - 1
-            names = [name for name in batch.schema.names if name != "_rank"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in names), pa.array(sequence[at] + place - rank[at]), pa.array(offset[at])],
-                [*names, "sequence_id", "offset"],
-            )
-
-    in_group = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "start"))
-    ranked = (
-        pieces.withColumn("_group", group)
-        .withColumn("_rank", in_group.cast("long") - 1)
-        .join(sizes.select("length", "_group", before.alias("_before")), ["length", "_group"])
-        .select(*pieces.columns, (F.col("_rank") + F.col("_before")).alias("_rank"))
-    )
-    return ranked.mapInArrow(assign, extended(pieces.schema, "sequence_id long, offset long"))
+        first = TaskContext.get().partitionId() << 33  # the same when a lost task is done again
+        for group in _groups(batches):
+            lengths = np.concatenate([batch.column("length").to_numpy() for batch in group]).astype(np.int64)
+            sequence, offset = arrange(lengths, window, shapes, counts * ((lengths < window).sum() / total))
+            start = 0
+            for batch in group:
+                own = slice(start, start := start + batch.num_rows)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(first + sequence[own]), pa.array(offset[own])],
+                    [*batch.schema.names, "sequence_id", "offset"],
+                )
+            first += int(sequence.max()) + 1
+
+    return pieces.mapInArrow(assign, extended(pieces.schema, "sequence_id long, offset long"))
+
+
+def _groups(batches):
+    """Lists of record batches that hold GROUP_PIECES rows or a few more together."""
+    group, rows = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            group.append(batch)
+            rows += batch.num_rows
+        if rows >= GROUP_PIECES:
+            yield group
+            group, rows = [], 0
+    if group:
+        yield group
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE, folder: str | None = None) -> str:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
-from edgewatch.llm.byte_pairs import encode, encoded_documents, load_ranks, rank_file
+from edgewatch.llm.byte_pairs import encode, encode_text, encoded_documents, load_ranks, rank_file
 from textrows import ODD_TEXTS, documents, prose
 
 
@@ -19,6 +20,19 @@ def test_chunks_give_the_ids_of_whole_texts(spark, chunk, overlap):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_parts_of_a_long_text_give_the_same_ids():
+    draw, whole = random.Random(4), load_ranks(rank_file())
+    for _ in range(300):
+        text = "".join(draw.choice([" ", " ", "  ", "\n", "\t", "\u2003", "a", "It's", "7", "?!", "é"]) for _ in range(draw.randint(0, 80)))
+        assert encode_text(whole, text, part=7, blank_run=4).tolist() == whole.encode_ordinary(text), repr(text)
+
+
+def test_very_long_texts(spark):
+    texts = [" " * 3_000_000 + "end", "\n" * 1_000_000, "word and " * 2_000_000]
+    for row in encode(documents(spark, texts), rank_file()).select("doc_id", "decoded").collect():
+        assert bytes(row.decoded) == texts[row.doc_id].encode()
+
+
 def test_query_returns_digests_of_every_document(spark, small_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     rows = encoded_documents(spark, small_dir).collect()

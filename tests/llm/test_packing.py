@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
-from edgewatch.llm.packing import END_ID, pack, plan, token_pieces, tokenizer_file
+from edgewatch.llm.packing import END_ID, arrange, combinations, fit, pack, token_pieces, tokenizer_file
 from textrows import ODD_TEXTS, documents, prose
 from tokenizers import Tokenizer
 
@@ -34,15 +34,26 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark):
     assert sum(r.length for r in rows) > 0.95 * 64 * len(sequences)
 
 
-def test_plan_uses_the_histogram_exactly():
+def test_each_piece_gets_a_place_of_its_own():
     draw = np.random.default_rng(3)
-    for pieces in (0, 1, 50, 100_000):
-        histogram = np.bincount(draw.integers(1, 257, pieces), minlength=257)
-        used = np.zeros(257, int)
-        for repeats, lengths in plan(histogram, 256):
-            assert sum(lengths) <= 256
-            np.add.at(used, lengths, repeats)
-        assert (used == histogram).all()
+    for pieces in (1, 50, 20_000):
+        lengths = draw.integers(1, 257, pieces)
+        histogram = np.bincount(lengths, minlength=257)
+        histogram[256] = 0
+        shapes, counts = fit(combinations(np.flatnonzero(histogram), 256), histogram)
+        sequence, offset = arrange(lengths, 256, shapes, counts)
+        order = np.lexsort([offset, sequence])
+        ends = (offset + lengths)[order]
+        new = np.append(True, np.diff(sequence[order]) > 0)
+        assert (offset[order] == np.where(new, 0, np.append(0, ends[:-1]))).all() and ends.max() <= 256
+        if pieces == 20_000:
+            assert lengths.sum() > 0.99 * 256 * new.sum()
+
+
+def test_a_long_run_of_blanks(spark):
+    texts = ["word" + " " * 3_000_000 + "end", "\n" * 1_000_000]
+    pieces = token_pieces(documents(spark, texts), tokenizer_file()).groupBy("doc_id").agg({"length": "sum"})
+    assert all(total > 1000 for _, total in pieces.collect())
 
 
 def test_clashing_columns_repeated_rows_and_an_empty_table(spark):
