@@ -104,6 +104,12 @@ def access_log_rejects(lines: DataFrame) -> DataFrame:
     return _rows_where(F.col("reason").isNotNull(), classify_access_lines(lines), columns).distinct()
 
 
+def sort_access_log(lines: DataFrame) -> DataFrame:
+    """Every distinct line, parsed once: as a request, or with its text and the ``reason`` why it is none."""
+    rejected = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return classify_access_lines(lines).select(*ACCESS_COLUMNS, rejected, "reason").distinct()
+
+
 def normalize_paths(lines: DataFrame) -> DataFrame:
     """Distinct request targets of well-shaped lines, with their normalized path."""
     v = F.col("value")

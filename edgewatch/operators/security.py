@@ -106,25 +106,11 @@ def scanner_activity(scanner_events: DataFrame) -> DataFrame:
     )
 
 
-def merge_scores(stored: DataFrame, batch_events: DataFrame) -> DataFrame:
-    """Upsert a batch of events into a stored per-address score table.
-
-    Known addresses add the batch's sums and take the later ``last_seen``;
-    new addresses are inserted. A full outer join on ``ip`` -- both sides are
-    per-address aggregates, so it shuffles one row per address.
-    """
-    delta = ip_threat_scores(batch_events)
-    s, d = stored.alias("s"), delta.alias("d")
-    joined = s.join(d, F.col("s.ip") == F.col("d.ip"), "full_outer")
-    return joined.select(
-        F.coalesce(F.col("s.ip"), F.col("d.ip")).alias("ip"),
-        (F.coalesce(F.col("s.total_score"), F.lit(0)) + F.coalesce(F.col("d.total_score"), F.lit(0)))
-        .cast("bigint")
-        .alias("total_score"),
-        (F.coalesce(F.col("s.event_count"), F.lit(0)) + F.coalesce(F.col("d.event_count"), F.lit(0)))
-        .cast("bigint")
-        .alias("event_count"),
-        F.greatest(F.col("s.last_seen"), F.col("d.last_seen")).alias("last_seen"),
+def added_scores(scores: DataFrame) -> DataFrame:
+    """One row per address from the scores of several sets of events, which have no event in common."""
+    return scores.groupBy("ip").agg(
+        F.sum("total_score").alias("total_score"),
+        F.sum("event_count").alias("event_count"),
+        F.max("last_seen").alias("last_seen"),
         F.lit(False).alias("blocked"),
     )
-

@@ -9,8 +9,6 @@ from that table, which also cuts the lineage of the later steps.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +21,11 @@ from edgewatch.operators import security as S
 from edgewatch.operators import threats as TH
 from edgewatch.operators import traffic as TR
 from edgewatch.plans import queries as Q
+from edgewatch.plans.batches import BatchTable, RunningTotal
 from edgewatch.plans.sinks import (
-    append_new_keys,
-    committed,
     fresh_path,
     read_table,
+    staged,
     write_new,
     write_single_csv,
     write_single_json,
@@ -47,17 +45,31 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
 # Ingest
 
 
-REQUEST_KEYS = ["event_date", "file", "line_no"]
-EVENT_KEYS = ["event_date", "file", "line_no", "threat_type"]
-LINE_KEYS = ["file", "line_no"]
+def request_table(spark: SparkSession, out: str) -> BatchTable:
+    return BatchTable(spark, f"{out}/requests", Q.LINE_KEY)
+
+
+def quarantine_table(spark: SparkSession, out: str) -> BatchTable:
+    return BatchTable(spark, f"{out}/quarantine", Q.LINE_KEY, partition_by="reason")
+
+
+def event_table(spark: SparkSession, out: str) -> BatchTable:
+    return BatchTable(spark, f"{out}/events", [*Q.LINE_KEY, "threat_type"])
+
+
+def score_table(spark: SparkSession, out: str) -> RunningTotal:
+    """The score of each address over all stored threat events."""
+    return RunningTotal(event_table(spark, out), f"{out}/scores", S.ip_threat_scores, S.added_scores)
 
 
 def store_access_log(lines: DataFrame, out: str) -> None:
     """Add the lines' requests to ``{out}/requests`` and their rejects to
     ``{out}/quarantine``; lines already stored are not stored again."""
     spark = lines.sparkSession
-    append_new_keys(spark, P.with_event_date(P.parse_access_log(lines)), f"{out}/requests", REQUEST_KEYS)
-    append_new_keys(spark, P.access_log_rejects(lines), f"{out}/quarantine", LINE_KEYS, partition_by="reason")
+    parsed = staged(P.with_event_date(P.sort_access_log(lines)), f"{out}/parsed")
+    request_table(spark, out).add_stored(parsed.where("reason is null").select(*STORED_ACCESS_COLUMNS))
+    rejects = parsed.where("reason is not null").select(*Q.LINE_KEY, "value", "reason")
+    quarantine_table(spark, out).add_stored(rejects)
 
 
 def ingest_access_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -65,123 +77,57 @@ def ingest_access_logs(spark: SparkSession, data_dir: str, out: str | None = Non
     quarantining lines that do not parse; returns the stored rows."""
     out = _out(spark, out, "ingest_access_logs")
     store_access_log(T.access_lines(spark, data_dir), out)
-    return read_table(spark, f"{out}/requests").select(*STORED_ACCESS_COLUMNS)
+    return request_table(spark, out).read()
+
+
+def store_events(events: DataFrame, out: str) -> None:
+    """Add threat events that are not stored yet, and add them up in the score table."""
+    spark = events.sparkSession
+    event_table(spark, out).add(P.with_event_date(events).select(*STORED_EVENT_COLUMNS))
+    score_table(spark, out).update()
 
 
 def ingest_security_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Detect threats in every parsed request, store the events partitioned by
-    date and the per-address score table derived from the stored events."""
+    """Detect threats in every parsed request and store the new events,
+    partitioned by date; only these change the per-address score table."""
     out = _out(spark, out, "ingest_security_events")
-    events = Q.threat_events(spark, data_dir)
-    append_new_keys(spark, P.with_event_date(events), f"{out}/events", EVENT_KEYS)
-    stored = read_table(spark, f"{out}/events")
-    # The score table is derived from all stored events, so it equals the
-    # per-address sums whatever batches the events arrived in.
-    write_new(S.ip_threat_scores(stored), fresh_path(f"{out}/scores"))
-    return stored.select(*STORED_EVENT_COLUMNS)
+    store_events(Q.threat_events(spark, data_dir), out)
+    return event_table(spark, out).read()
 
 
 def ingest_ban_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    out = _out(spark, out, "ingest_ban_log")
-    events = Q.ban_events(spark, data_dir).select(*P.BAN_COLUMNS)
-    append_new_keys(spark, P.with_event_date(events), f"{out}/ban_events", LINE_KEYS)
-    return read_table(spark, f"{out}/ban_events").select(*P.BAN_COLUMNS, "event_date")
+    """Store the events of the intrusion-ban log; returns the stored rows."""
+    table = BatchTable(spark, f"{_out(spark, out, 'ingest_ban_log')}/ban_events", Q.LINE_KEY)
+    table.add(P.with_event_date(Q.ban_events(spark, data_dir).select(*P.BAN_COLUMNS)))
+    return table.read()
 
 
 def ingest_firewall_log(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
-    out = _out(spark, out, "ingest_firewall_log")
-    events = Q.firewall_events(spark, data_dir, as_of).select(*P.FIREWALL_COLUMNS)
-    append_new_keys(spark, P.with_event_date(events), f"{out}/firewall_events", LINE_KEYS)
-    return read_table(spark, f"{out}/firewall_events").select(*P.FIREWALL_COLUMNS, "event_date")
-
-
-# ---------------------------------------------------------------------------
-# Score table upsert
-
-
-def _batch_id(text: str) -> str:
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
-
-
-LEDGER_SCHEMA = "batch string, label string, path string, seq int"
-
-
-def _ledger(spark: SparkSession, table: str) -> DataFrame | None:
-    path = f"{table}/applied"
-    return read_table(spark, path) if committed(spark, path) else None
-
-
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest version of a versioned score table, or None."""
-    ledger = _ledger(spark, table)
-    if ledger is None:
-        return None
-    row = ledger.orderBy(F.desc("seq")).select("path").first()
-    return row[0] if row else None
-
-
-def _record(spark: SparkSession, table: str, batch: str, path: str) -> None:
-    ledger = _ledger(spark, table)
-    seq = 0 if ledger is None else (ledger.agg(F.max("seq")).first()[0] or 0) + 1
-    spark.createDataFrame([(_batch_id(batch), batch, path, seq)], LEDGER_SCHEMA).write.mode("append").parquet(
-        f"{table}/applied"
-    )
-
-
-def _applied(spark: SparkSession, table: str, batch: str) -> bool:
-    ledger = _ledger(spark, table)
-    return ledger is not None and ledger.filter(F.col("batch") == _batch_id(batch)).limit(1).count() > 0
-
-
-def start_scores(spark: SparkSession, table: str, scores: DataFrame, batch: str = "base") -> str:
-    """Create the first version of a score table (once per ``batch`` label)."""
-    if not _applied(spark, table, batch):
-        path = fresh_path(f"{table}/versions")
-        write_new(scores.select(*S.SCORE_COLUMNS), path)
-        _record(spark, table, batch, path)
-    return latest_version(spark, table)
-
-
-def merge_batch(spark: SparkSession, table: str, batch_events: DataFrame, batch: str) -> str:
-    """Upsert ``batch_events`` into the newest version of the score table.
-
-    Each applied batch is recorded in ``{table}/applied`` with the folder of
-    the version it produced; a batch already recorded is skipped, so replaying
-    it changes nothing. Versions are never overwritten. Returns the folder of
-    the newest version.
-    """
-    if _applied(spark, table, batch):
-        return latest_version(spark, table)
-    current = read_table(spark, latest_version(spark, table))
-    path = fresh_path(f"{table}/versions")
-    write_new(S.merge_scores(current, batch_events), path)
-    _record(spark, table, batch, path)
-    return path
+    """Store the packet events of the host firewalls; returns the stored rows."""
+    table = BatchTable(spark, f"{_out(spark, out, 'ingest_firewall_log')}/firewall_events", Q.LINE_KEY)
+    table.add(P.with_event_date(Q.firewall_events(spark, data_dir, as_of).select(*P.FIREWALL_COLUMNS)))
+    return table.read()
 
 
 def merge_ip_threat_scores(
     spark: SparkSession, data_dir: str, cutoff=DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
     """Build the score table from lines of files modified up to ``cutoff``,
-    then upsert the events of all other lines (unlisted files included) as one
-    batch. Merging the same batch again is a no-op."""
+    then upsert the events of all other lines (unlisted files included).
+
+    Events are known by line and threat type, not by the run that brought them:
+    merging one again changes nothing, and those that came since are added.
+    """
     out = _out(spark, out, "merge_ip_threat_scores")
-    cut = ts_lit(as_timestamp(cutoff))
-    events = Q.threat_events(spark, data_dir)
     files = T.log_files(spark, data_dir).select("file", "modified_at")
-    tagged = events.join(files, "file", "left").withColumn(
-        "_old", F.coalesce(F.col("modified_at") <= cut, F.lit(False))
-    )
-    table = f"{out}/scores"
-    start_scores(spark, table, S.ip_threat_scores(tagged.filter(F.col("_old"))), f"base:{as_timestamp(cutoff).isoformat()}")
-    batch = tagged.filter(~F.col("_old"))
-    label = f"after:{as_timestamp(cutoff).isoformat()}"
-    merge_batch(spark, table, batch, label)
-    # merging the same batch again is a no-op
-    latest = merge_batch(spark, table, batch, label)
-    return read_table(spark, latest).select(*S.SCORE_COLUMNS)
+    old = F.coalesce(F.col("modified_at") <= ts_lit(as_timestamp(cutoff)), F.lit(False))
+    events = Q.threat_events(spark, data_dir).join(files, "file", "left").withColumn("old", old)
+    events = staged(events.select(*TH.EVENT_COLUMNS, "old"), f"{out}/detected")
+    for batch in (events.where("old"), events.where("not old")):
+        store_events(batch, out)
+    return score_table(spark, out).read().select(*S.SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -433,10 +379,9 @@ def dashboard_refresh(
     tables, store each section as a snapshot table stamped with ``as_of``."""
     out = _out(spark, out, "dashboard_refresh")
     store_access_log(T.access_lines(spark, data_dir), out)
-    requests = read_table(spark, f"{out}/requests")
-    events = P.with_event_date(TH.security_events(requests.drop("event_date")))
-    append_new_keys(spark, events, f"{out}/events", EVENT_KEYS)
-    events = read_table(spark, f"{out}/events")
+    requests = request_table(spark, out).read()
+    store_events(TH.security_events(requests.drop("event_date")), out)
+    events = event_table(spark, out).read()
     sections = dashboard_sections(requests, events, range_name, as_of)
     stamp = ts_lit(as_of)
     result = None

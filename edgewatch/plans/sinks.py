@@ -1,12 +1,7 @@
 """Sinks: durable tables and export files.
 
-Nothing here deletes or overwrites data. Keyed tables (requests, threat
-events, ban and firewall events, the quarantine) are appended with only the
-rows whose key is not stored yet, so rerunning or restarting a job over the
-same input stores every row once. Derived outputs (score tables, snapshots,
-exports) go to a fresh folder per run. Request, event and ban/firewall
-tables are partitioned by UTC ``event_date`` so date-bounded readers prune
-whole partitions, and the key check reads only the dates a write touches.
+Nothing here deletes or overwrites data. Snapshots and exports go to a fresh
+folder per run; tables that grow are in :mod:`edgewatch.plans.batches`.
 """
 
 from __future__ import annotations
@@ -15,7 +10,6 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -56,62 +50,35 @@ def keep_schema(rows: DataFrame, table: str) -> None:
         rows.sparkSession.createDataFrame([(rows.schema.json(),)], "value string").write.mode("append").text(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table, also one that has no rows yet."""
-    reader = spark.read
-    if committed(spark, _schema_path(path)):
-        reader = reader.schema(StructType.fromJson(json.loads(spark.read.text(_schema_path(path)).first()[0])))
-    return reader.parquet(path)
+def read_schema(spark: SparkSession, table: str) -> StructType:
+    """The schema that ``keep_schema`` stored for a table."""
+    return StructType.fromJson(json.loads(spark.read.text(_schema_path(table)).first()[0]))
 
 
-def write_new(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a table to a path that must not exist yet."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()] if fs.exists(p) else []
 
 
-def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> bool:
-    """Write ``df`` to ``path`` unless a completed write is already there.
+def staged(rows: DataFrame, base: str) -> DataFrame:
+    """Write ``rows`` to a new folder under ``base`` and return them from there, for jobs that need them more than once."""
+    path = fresh_path(base)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    Used for outputs named by a micro-batch id: a replayed batch finds the
-    committed output and leaves it as it is. Returns True when it wrote.
-    """
-    spark = df.sparkSession
-    if committed(spark, path):
-        return False
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return True
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored table."""
+    return spark.read.parquet(path)
 
-def new_keys(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Rows of ``rows`` whose key is not in ``table`` yet (all rows when it does not exist).
 
-    When ``event_date`` is part of the key, only the stored partitions of the
-    dates present in ``rows`` are read (a short, bounded list of dates).
-    """
-    if not committed(spark, table):
-        return rows
-    stored = read_table(spark, table).select(*keys)
-    if "event_date" in keys:
-        dates = [r[0] for r in rows.select("event_date").distinct().collect()]
-        stored = stored.filter(F.col("event_date").isin(dates))
-    return rows.join(stored, keys, "left_anti")
-
-
-def append_new_keys(
-    spark: SparkSession, rows: DataFrame, table: str, keys: list[str], partition_by: str | None = "event_date"
-) -> None:
-    """Append the rows whose key is not stored yet; a rerun adds nothing."""
-    keep_schema(rows, table)
-    writer = new_keys(spark, rows, table, keys).write.mode("append")
+def write_new(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a table to a path that must not exist yet."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(table)
+    writer.parquet(path)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:

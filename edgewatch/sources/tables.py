@@ -30,6 +30,8 @@ SCHEMAS = {
     "geo_networks": GEO_NETWORK_SCHEMA,
     "log_files": LOG_FILE_SCHEMA,
     "fleet_access_lines": LINE_SCHEMA,
+    "fleet_firewall_lines": LINE_SCHEMA,
+    "fleet_files": LOG_FILE_SCHEMA,
 }
 
 
@@ -45,23 +47,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Line parsing is CPU-bound and row-wise. A table stored as a few large,
-    unsplittable files would otherwise be parsed by a few tasks; a round-robin
-    repartition lets every core work. A scan that is already split finely
-    (the normal case for large tables) is returned unchanged, so no shuffle is
-    added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "access_lines"))
+    return read_table(spark, data_dir, "access_lines")
 
 
 def fleet_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +56,22 @@ def fleet_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fleet_access_lines")
 
 
+def fleet_firewall_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firewall lines of all web hosts."""
+    return read_table(spark, data_dir, "fleet_firewall_lines")
+
+
+def fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory of the web hosts' log files."""
+    return read_table(spark, data_dir, "fleet_files")
+
+
 def ban_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ban_lines"))
+    return read_table(spark, data_dir, "ban_lines")
 
 
 def firewall_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "firewall_lines"))
+    return read_table(spark, data_dir, "firewall_lines")
 
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,10 @@ folder. Every job keeps its progress in a checkpoint, so a stopped job
 resumes where it left off. Micro-batches are written with ``foreachBatch``,
 which is at-least-once; each batch therefore writes idempotently:
 
-* stored tables are appended only with rows whose key is not yet stored
-  (an anti-join against the stored keys of the dates the batch touches, so
-  partition pruning bounds the read), which also drops redelivered repeats
-  of a ``(file, line_no)`` arriving in a later batch;
-* the per-address score table is versioned, and applied batch ids are
-  recorded, so a replayed batch changes nothing;
-* snapshots are written to one folder per batch id, overwriting a replay.
+* stored tables take only rows whose key is not yet stored, which also drops
+  redelivered repeats of a ``(file, line_no)`` arriving in a later batch;
+* the per-address score table adds up the batches of stored events, each once;
+* snapshots are written to a new folder each time; the last complete one counts.
 
 No watermark applies to the log jobs: late lines are stored whatever their
 age. The quota stream keeps per-client state and expires idle clients on an
@@ -30,16 +27,8 @@ from edgewatch.config import DEFAULT_AS_OF, as_timestamp, prepare_session, run_d
 from edgewatch.operators import parsing as P
 from edgewatch.operators import security as S
 from edgewatch.operators import threats as TH
-from edgewatch.plans.jobs import (
-    EVENT_KEYS,
-    LINE_KEYS,
-    REQUEST_KEYS,
-    dashboard_sections,
-    latest_version,
-    merge_batch,
-    start_scores,
-)
-from edgewatch.plans.sinks import append_new_keys, is_file, new_keys, read_table, write_once
+from edgewatch.plans.jobs import dashboard_sections, event_table, request_table, score_table, store_access_log, store_events
+from edgewatch.plans.sinks import child_folders, committed, fresh_path, is_file, read_table, write_new
 from edgewatch.sources.tables import LINE_SCHEMA, table_path
 
 
@@ -60,13 +49,6 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return file_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
 
 
-def store_access_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
-    """Append one micro-batch of lines to the request table and the quarantine,
-    skipping lines stored by earlier batches (or by this one before a replay)."""
-    append_new_keys(spark, P.with_event_date(P.parse_access_log(batch)), f"{out}/requests", REQUEST_KEYS)
-    append_new_keys(spark, P.access_log_rejects(batch), f"{out}/quarantine", LINE_KEYS, partition_by="reason")
-
-
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -86,7 +68,7 @@ def start_access_ingest(
     ``{out}/quarantine``; progress is kept in ``checkpoint``."""
     prepare_session(spark)
     stream = lines if lines is not None else line_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, _bid: store_access_batch(spark, df, out)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, _bid: store_access_log(df, out)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
@@ -98,7 +80,7 @@ def stream_ingest_access(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or run_dir(spark, "stream_ingest_access")
     q = start_access_ingest(spark, table_path(data_dir, "access_lines"), out, f"{out}/_checkpoint")
     _run(q, True)
-    return read_table(spark, f"{out}/requests").select(*P.ACCESS_COLUMNS, "event_date")
+    return request_table(spark, out).read()
 
 
 def stream_resume_ingest(
@@ -121,90 +103,61 @@ def stream_resume_ingest(
     stream = line_stream(spark, table_path(data_dir, "access_lines"))
     if start == "latest":
         files = read_table(spark, table_path(data_dir, "log_files")).select("file", "modified_at")
-        stream = stream.join(F.broadcast(files), "file", "left").filter(
+        stream = stream.join(files, "file", "left").filter(
             F.col("modified_at").isNull() | (F.col("modified_at") > ts_lit(as_timestamp(cutoff)))
         ).drop("modified_at")
     q = start_access_ingest(spark, "", out, checkpoint, lines=stream)
     _run(q, True)
-    return read_table(spark, f"{out}/requests").select(*P.ACCESS_COLUMNS, "event_date")
-
-
-def store_event_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """Store the threat events of one micro-batch; returns this batch's new events.
+    return request_table(spark, out).read()
 
-    The batch's new events (those not stored by earlier batches) are staged
-    once under ``{out}/_staged/batch=<id>``; a replay finds the committed
-    stage and reuses it, so the append and anything derived from it repeat
-    exactly.
-    """
-    staged = f"{out}/_staged/batch={batch_id}"
-    events = P.with_event_date(TH.security_events(P.parse_access_log(batch)))
-    write_once(new_keys(spark, events, f"{out}/events", EVENT_KEYS), staged)
-    fresh = read_table(spark, staged)
-    append_new_keys(spark, fresh, f"{out}/events", EVENT_KEYS)
-    return fresh
 
-
-def stream_security_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    prepare_session(spark)
-    out = out or run_dir(spark, "stream_security_events")
+def _store_event_stream(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Detect and store the threat events of each micro-batch until caught up; scores follow."""
     stream = line_stream(spark, table_path(data_dir, "access_lines"))
     q = (
-        stream.writeStream.foreachBatch(lambda df, bid: store_event_batch(spark, df, out, bid))
+        stream.writeStream.foreachBatch(lambda df, _bid: store_events(TH.security_events(P.parse_access_log(df)), out))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(q, True)
-    return read_table(spark, f"{out}/events").select(*TH.EVENT_COLUMNS, "event_date")
 
 
-def stream_ip_threat_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the per-address score table current: each micro-batch stores its
-    new events and upserts them into the versioned score table; the batch id
-    is recorded, so a replayed batch is not counted twice."""
+def stream_security_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store threat events as their lines arrive; returns the stored events."""
     prepare_session(spark)
-    out = out or run_dir(spark, "stream_ip_threat_scores")
-    table = f"{out}/scores"
+    out = out or run_dir(spark, "stream_security_events")
+    _store_event_stream(spark, data_dir, out)
+    return event_table(spark, out).read()
 
-    empty = spark.createDataFrame(
-        [], "ip string, total_score bigint, event_count bigint, last_seen timestamp, blocked boolean"
-    )
-    start_scores(spark, table, empty)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        fresh = store_event_batch(spark, df, out, batch_id)
-        merge_batch(spark, table, fresh, f"batch:{batch_id}")
-
-    stream = line_stream(spark, table_path(data_dir, "access_lines"))
-    q = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q, True)
-    return read_table(spark, latest_version(spark, table)).select(*S.SCORE_COLUMNS)
+def stream_ip_threat_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep the per-address score table current: each micro-batch adds the sums
+    of its new events. A replayed batch has none, so it is not counted twice."""
+    prepare_session(spark)
+    out = out or run_dir(spark, "stream_ip_threat_scores")
+    _store_event_stream(spark, data_dir, out)
+    return score_table(spark, out).read().select(*S.SCORE_COLUMNS)
 
 
 def stream_dashboard(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
     """After each micro-batch: store its requests, then write the dashboard
-    snapshot over all stored requests to ``{out}/snapshots/batch=<id>``."""
+    snapshot over all stored requests to a new folder in ``{out}/snapshots/batch=<id>``."""
     prepare_session(spark)
     out = out or run_dir(spark, "stream_dashboard")
     stamp = ts_lit(as_of)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        store_access_batch(spark, df, out)
-        requests = read_table(spark, f"{out}/requests")
+        store_access_log(df, out)
+        requests = request_table(spark, out).read()
         sections = dashboard_sections(requests, None, "24h", as_of)
         snapshot = None
         for part in sections.values():
             part = part.drop("text")
             snapshot = part if snapshot is None else snapshot.unionByName(part)
-        write_once(snapshot.withColumn("as_of", stamp), f"{out}/snapshots/batch={batch_id}")
+        write_new(snapshot.withColumn("as_of", stamp), fresh_path(f"{out}/snapshots/batch={batch_id}"))
 
     stream = line_stream(spark, table_path(data_dir, "access_lines"))
     q = (
@@ -214,7 +167,11 @@ def stream_dashboard(
         .start()
     )
     _run(q, True)
-    snaps = read_table(spark, f"{out}/snapshots")
-    last = snaps.agg(F.max("batch")).collect()[0][0]
-    return snaps.filter(F.col("batch") == last).select("section", "rank", "label", "value")
+    return read_table(spark, latest_snapshot(spark, f"{out}/snapshots")).select("section", "rank", "label", "value")
+
 
+def latest_snapshot(spark: SparkSession, base: str) -> str:
+    """The complete snapshot of the newest micro-batch; a replayed one may have several."""
+    batches = sorted(child_folders(spark, base), key=lambda name: int(name.split("=")[1]))
+    runs = [f"{base}/{batch}/{run}" for batch in batches for run in child_folders(spark, f"{base}/{batch}")]
+    return [run for run in runs if committed(spark, run)][-1]

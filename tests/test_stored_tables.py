@@ -6,8 +6,7 @@ import datetime as dt
 
 from conftest import lines_df
 from edgewatch.operators.bans import next_in_group
-from edgewatch.plans.jobs import store_access_log
-from edgewatch.plans.sinks import read_table
+from edgewatch.plans.jobs import quarantine_table, request_table, store_access_log
 from pyspark.sql import functions as F
 
 # A log line made up for the test.
@@ -17,8 +16,8 @@ LINE = '198.51.100.4 - - [05/Jan/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 10 "
 def test_a_log_without_rejects_is_stored_once(spark, scratch_dir):
     for _ in range(2):
         store_access_log(lines_df(spark, [LINE, LINE]), f"{scratch_dir}/clean")
-    assert read_table(spark, f"{scratch_dir}/clean/requests").count() == 2
-    assert read_table(spark, f"{scratch_dir}/clean/quarantine").count() == 0
+    assert request_table(spark, f"{scratch_dir}/clean").read().count() == 2
+    assert quarantine_table(spark, f"{scratch_dir}/clean").read().count() == 0
 
 
 def test_next_event_lies_beyond_a_chunk_and_the_host_is_unknown(spark):
