@@ -21,24 +21,40 @@ SENSITIVE_PATHS = [
 _DAY = 86_400_000_000
 
 
+def _slot_runs(rows: DataFrame, keys: list[str], gap_seconds: int, parts: list[Column]) -> DataFrame:
+    """The rows summed up by slot (_slot, _from, _to and ``parts``), with the number of the run they lie in (_run)."""
+    gap = gap_seconds * 1_000_000
+    slots = rows.groupBy(*keys, _slot(gap)).agg(F.min("ts").alias("_from"), F.max("ts").alias("_to"), *parts)
+    order = Window.partitionBy(*keys).orderBy("_slot")
+    pause = F.unix_micros("_from") - F.unix_micros(F.lag("_to").over(order))
+    slots = slots.withColumn("_new", F.coalesce(pause > gap, F.lit(False)).cast("int"))
+    return slots.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _slot(gap: int) -> Column:
+    return F.floor(F.unix_micros("ts") / F.lit(gap)).alias("_slot")
+
+
 def bursts(rows: DataFrame, keys: list[str], gap_seconds: int, parts: list[Column], sums: list[Column]) -> DataFrame:
     """Runs of rows of the same ``keys`` whose ``ts`` follow each other by at most the gap.
 
     ``parts`` aggregate the rows of a slot, ``sums`` the slots of a run. Columns:
     the keys, started_at, ended_at and ``sums``.
     """
-    gap = gap_seconds * 1_000_000
-    slots = rows.groupBy(*keys, F.floor(F.unix_micros("ts") / F.lit(gap)).alias("_slot")).agg(
-        F.min("ts").alias("_from"), F.max("ts").alias("_to"), *parts
-    )
-    order = Window.partitionBy(*keys).orderBy("_slot")
-    pause = F.unix_micros("_from") - F.unix_micros(F.lag("_to").over(order))
-    slots = slots.withColumn("_new", F.coalesce(pause > gap, F.lit(False)).cast("int"))
-    slots = slots.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    slots = _slot_runs(rows, keys, gap_seconds, parts)
     runs = slots.groupBy(*keys, "_run").agg(F.min("_from").alias("started_at"), F.max("_to").alias("ended_at"), *sums)
     return runs.drop("_run")
 
 
+def in_bursts(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """The rows with the started_at and ended_at of their run, as ``bursts`` finds it."""
+    whole = Window.partitionBy(*keys, "_run")
+    spans = _slot_runs(rows, keys, gap_seconds, []).select(
+        *keys, "_slot", F.min("_from").over(whole).alias("started_at"), F.max("_to").over(whole).alias("ended_at")
+    )
+    return rows.select("*", _slot(gap_seconds * 1_000_000)).join(spans, [*keys, "_slot"]).drop("_slot")
+
+
 def visitor_sessions(requests: DataFrame, timeout_seconds: int = 1800) -> DataFrame:
     """One row per visit of an address and user agent, with its first and last path."""
     place = F.struct("ts", "file", "line_no", "path")

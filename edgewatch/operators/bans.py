@@ -81,7 +81,7 @@ EPISODE_CHUNK_LINES = 100_000
 
 
 def next_in_group(events: DataFrame, keys: list[str], value: F.Column, chunk_lines: int = EPISODE_CHUNK_LINES) -> DataFrame:
-    """Add ``_next``: ``value`` of the next row of the same ``keys`` group in event order.
+    """Add ``_next``: the next ``value`` of the same ``keys`` group in event order; null ones are passed over.
 
     A group can be arbitrarily large (one address banned again and again), so
     the lookup is split: a window within each chunk of ``chunk_lines`` lines
@@ -96,11 +96,13 @@ def next_in_group(events: DataFrame, keys: list[str], value: F.Column, chunk_lin
         F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("block"),
     )
     staged = events.withColumn("_chunk", chunk).withColumn("_value", value)
-    within = Window.partitionBy(*keys, "_chunk").orderBy("line_no")
-    staged = staged.withColumn("_next_in_chunk", F.lead("_value", 1).over(within))
-    heads = staged.groupBy(*keys, "_chunk").agg(F.min_by("_value", F.col("line_no")).alias("_head"))
-    following = Window.partitionBy(*keys).orderBy("_chunk")
-    heads = heads.withColumn("_next_chunk_head", F.lead("_head", 1).over(following)).drop("_head")
+    later = (Window.unboundedPreceding, -1)  # rows that come before in descending order
+    within = Window.partitionBy(*keys, "_chunk").orderBy(F.desc("line_no")).rowsBetween(*later)
+    staged = staged.withColumn("_next_in_chunk", F.last("_value", ignorenulls=True).over(within))
+    place = F.when(F.col("_value").isNotNull(), F.col("line_no"))
+    heads = staged.groupBy(*keys, "_chunk").agg(F.min_by("_value", place).alias("_head"))
+    following = Window.partitionBy(*keys).orderBy(F.desc("_chunk")).rowsBetween(*later)
+    heads = heads.withColumn("_next_chunk_head", F.last("_head", ignorenulls=True).over(following)).drop("_head")
     # Null-safe: files that are not in the inventory have no host.
     names = [*keys, "_chunk"]
     heads = heads.select(*(F.col(n).alias(f"_own_{n}") for n in names), "_next_chunk_head")
@@ -132,3 +134,17 @@ def ban_episodes(events: DataFrame) -> DataFrame:
         unbanned.alias("unbanned_at"),
         (F.unix_seconds(unbanned) - F.unix_seconds(F.col("ts"))).cast("bigint").alias("duration_s"),
     )
+
+
+def ban_spans(events: DataFrame) -> DataFrame:
+    """Per address the times it was banned in, on whatever host and in whatever jail: ip, banned_from, banned_until.
+
+    A ban holds until the next Unban of its host, address and jail, or for good
+    (null). Spans that several bans share are not merged.
+    """
+    events = events.filter(F.col("action").isin("Ban", "Unban"))
+    lifted = F.when(F.col("action") == "Unban", F.col("ts"))
+    bans = next_in_group(events, ["host", "ip", "jail"], lifted).filter(F.col("action") == "Ban")
+    # Repeated bans that the same Unban lifts are one span.
+    spans = bans.groupBy("host", "ip", "jail", F.col("_next").alias("banned_until")).agg(F.min("ts").alias("banned_from"))
+    return spans.select("ip", "banned_from", "banned_until").distinct()

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from edgewatch.config import DEFAULT_AS_OF, as_timestamp, prepare_session, run_dir, ts_lit
 from edgewatch.operators import bans as B
+from edgewatch.operators import defences as D
 from edgewatch.operators import firewall as FW
 from edgewatch.operators import geo as G
 from edgewatch.operators import parsing as P
 from edgewatch.operators import security as S
 from edgewatch.operators import threats as TH
 from edgewatch.operators import traffic as TR
+from edgewatch.operators.activity import in_bursts
 from edgewatch.plans import queries as Q
 from edgewatch.plans.batches import BatchTable, RunningTotal
 from edgewatch.plans.sinks import (
@@ -431,3 +433,22 @@ def geo_map(
     stored = read_table(spark, path)
     write_new(G.country_share(stored, 15), fresh_path(f"{out}/country_share"))
     return G.country_intensity(stored)
+
+
+def cross_source_incidents(
+    spark: SparkSession, data_dir: str, gap_seconds: int = 1800, as_of=DEFAULT_AS_OF, out: str | None = None
+) -> DataFrame:
+    """Incidents that web, ban and firewall logs show together, from all time.
+
+    Writes the incidents to ``{out}/incidents`` and what they consist of, in order
+    of address and time, to ``{out}/evidence``; returns the incidents.
+    """
+    out = _out(spark, out, "cross_source_incidents")
+    lines = T.fleet_access_lines(spark, data_dir)
+    threats = TH.security_events(P.request_rows(lines, TH.REQUEST_COLUMNS)).distinct()
+    found = D.evidence(threats, Q.ban_events(spark, data_dir), Q.fleet_packets(spark, data_dir, as_of))
+    found = staged(found, f"{out}/found")
+    incidents = staged(D.cross_source_incidents(found, gap_seconds), f"{out}/incidents")
+    members = in_bursts(found, ["ip"], gap_seconds).join(incidents.select("ip", "started_at"), ["ip", "started_at"], "left_semi")
+    write_new(members.orderBy("ip", "started_at", "ts", "source", "detail"), fresh_path(f"{out}/evidence"))
+    return incidents

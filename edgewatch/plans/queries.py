@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewatch.config import DEFAULT_AS_OF, prepare_session
 from edgewatch.operators import activity as AC
 from edgewatch.operators import bans as B
+from edgewatch.operators import defences as D
 from edgewatch.operators import firewall as FW
 from edgewatch.operators import geo as G
 from edgewatch.operators import parsing as P
@@ -313,6 +314,25 @@ def brute_force_attacks(spark: SparkSession, data_dir: str, limit: int = 5, wind
     return AC.brute_force_attacks(logins, limit, window_seconds)
 
 
+def fleet_packets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Firewall events of all web hosts."""
+    prepare_session(spark)
+    return P.parse_firewall_log(T.fleet_firewall_lines(spark, data_dir), T.fleet_files(spark, data_dir), as_of)
+
+
+def requests_while_banned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web requests of addresses that were banned at that moment on some gateway."""
+    requests = fleet_requests(spark, data_dir, ["ip", "ts"])
+    return D.requests_while_banned(requests, ban_events(spark, data_dir), T.fleet_files(spark, data_dir))
+
+
+def firewall_port_scans(
+    spark: SparkSession, data_dir: str, min_ports: int = 10, window_seconds: int = 60, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Port scans: sources that reach many distinct ports in a short time."""
+    return D.firewall_port_scans(fleet_packets(spark, data_dir, as_of), min_ports, window_seconds)
+
+
 def sensitive_path_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests for paths that should never be public, and whether they were served."""
     return AC.sensitive_path_probes(requests(spark, data_dir, [*LINE_KEY, "ip", "ts", "path", "status_code"]))
