@@ -91,13 +91,18 @@ def _crowded(counts: DataFrame, limit: int, window: int) -> DataFrame:
     return near.where(F.col("_suspect") & (F.col("_day") == F.floor(F.col("_at") / F.lit(day)))).select("ip", "ts", "n")
 
 
+def logins(requests: DataFrame) -> DataFrame:
+    """Attempts to sign in."""
+    return requests.where((F.col("method") == "POST") & (F.col("path") == LOGIN_PATH))
+
+
 def brute_force_attacks(requests: DataFrame, limit: int = 5, window_seconds: int = 60) -> DataFrame:
     """Runs of refused logins of one address, more than ``limit`` within the window, and the first login that got in.
 
     An accepted login counts up to one window after the last refused one.
     """
-    logins = requests.where((F.col("method") == "POST") & (F.col("path") == LOGIN_PATH))
-    refused = logins.where(F.col("status_code").isin(401, 429)).groupBy("ip", "ts").agg(F.count(F.lit(1)).alias("n"))
+    attempts = logins(requests)
+    refused = attempts.where(F.col("status_code").isin(401, 429)).groupBy("ip", "ts").agg(F.count(F.lit(1)).alias("n"))
     suspects = _crowded(refused, limit, window_seconds * 1_000_000)
     attacks = bursts(suspects, ["ip"], window_seconds, [F.sum("n").alias("_n")], [F.sum("_n").alias("attempts")])
 
@@ -105,7 +110,7 @@ def brute_force_attacks(requests: DataFrame, limit: int = 5, window_seconds: int
         return F.floor(F.unix_seconds(ts) / F.lit(window_seconds))
 
     until = F.col("ended_at") + F.make_dt_interval(secs=F.lit(window_seconds))
-    accepted = logins.where(F.col("status_code") == 200).select("ip", "ts", slot(F.col("ts")).alias("_slot")).distinct()
+    accepted = attempts.where(F.col("status_code") == 200).select("ip", "ts", slot(F.col("ts")).alias("_slot")).distinct()
     spans = attacks.select("ip", "started_at", until.alias("_until"), F.explode(F.sequence(slot(F.col("started_at")), slot(until))).alias("_slot"))
     breaches = (
         spans.join(accepted, ["ip", "_slot"])

@@ -234,3 +234,70 @@ def approx_top_paths(requests: DataFrame, support: float = 0.005) -> DataFrame:
         .filter(F.col("path").isNotNull() & (F.col("_n") > F.col("_total") * F.lit(support)))
         .select("path", F.col("_n").cast("double").alias("approx_requests"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Rollup by minute: what dashboards need of the requests, in one pass
+
+ROLLUP_SUMS = ["requests", "total_bytes", "timed", "total_time", "errors"]
+
+
+def minute_rollup(requests: DataFrame) -> DataFrame:
+    """Sums per minute and value of path, address and status code: minute, kind, label and ROLLUP_SUMS."""
+    kinds = {"path": "path", "ip": "ip", "status": "status_code"}
+    labels = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(c).cast("string").alias("label")) for kind, c in kinds.items()))
+    slim = requests.select(F.date_trunc("minute", "ts").alias("minute"), "bytes_sent", "response_time", "status_code", F.inline(labels))
+    return slim.groupBy("minute", "kind", "label").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("long").alias("total_bytes"),
+        F.count("response_time").alias("timed"),
+        F.coalesce(F.sum("response_time"), F.lit(0.0)).alias("total_time"),
+        F.count_if(F.col("status_code") >= 400).alias("errors"),
+    )
+
+
+def added_rollups(rollups: DataFrame) -> DataFrame:
+    """One row for each minute, kind and label from the rollups of several sets of requests."""
+    return rollups.groupBy("minute", "kind", "label").agg(*(F.sum(name).alias(name) for name in ROLLUP_SUMS))
+
+
+def rollup_of_range(rollup: DataFrame, requests: DataFrame, range_name: str = "24h", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sums per kind and label over the range that ``filter_time_range`` keeps.
+
+    Whole minutes come from the rollup. Of ``requests`` only those of the minute
+    are read in which the range begins, if it begins within one.
+    """
+    since = since_instant(as_of, range_name)
+    if since is not None:
+        first = since.replace(second=0, microsecond=0)
+        if first < since:
+            first += _dt.timedelta(minutes=1)
+            opening = filter_time_range(requests, range_name, as_of).where(F.col("ts") < ts_lit(first))
+            if "event_date" in requests.columns:
+                opening = opening.where(F.col("event_date") <= F.lit(first.date()))
+            rollup = rollup.where(F.col("minute") >= ts_lit(first)).unionByName(minute_rollup(opening))
+        else:
+            rollup = rollup.where(F.col("minute") >= ts_lit(first))
+    return rollup.groupBy("kind", "label").agg(*(F.sum(name).alias(name) for name in ROLLUP_SUMS))
+
+
+def stats_of_rollup(rollup: DataFrame) -> DataFrame:
+    """``traffic_stats`` from sums per kind and label."""
+    own = F.col("kind") == "status"  # each request counts once a kind
+
+    def total(name: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(own, F.col(name))), F.lit(0))
+
+    return rollup.agg(
+        total("requests").alias("total_requests"),
+        F.count_if(F.col("kind") == "ip").alias("unique_ips"),
+        total("total_bytes").alias("total_bytes"),
+        F.coalesce(F.try_divide(total("total_time"), total("timed")), F.lit(0.0)).alias("avg_response"),
+        F.coalesce(F.try_divide(total("errors") * F.lit(100.0), total("requests")), F.lit(0.0)).alias("error_rate"),
+    )
+
+
+def top_of_rollup(rollup: DataFrame, kind: str, k: int | None = 10) -> DataFrame:
+    """The labels of one kind with the most requests, ties by label; all of them without ``k``."""
+    rows = rollup.where(F.col("kind") == kind).select("label", "requests").orderBy(F.desc("requests"), "label")
+    return rows if k is None else rows.limit(k)

@@ -141,7 +141,8 @@ def export_csv_paths(
 ) -> DataFrame:
     out = _out(spark, out, "export_csv_paths")
     rows = TR.ranked(Q.top_paths(spark, data_dir, range_name, as_of, 1000), F.desc("requests"), "path")
-    rows = rows.select("rank", "path", "requests").orderBy("rank")
+    rows = rows.select("rank", "path", "requests")
+    rows = staged(rows, f"{out}/rows").orderBy("rank")
     write_single_csv(rows, fresh_path(f"{out}/paths"))
     return rows
 
@@ -151,7 +152,8 @@ def export_csv_ips(
 ) -> DataFrame:
     out = _out(spark, out, "export_csv_ips")
     rows = TR.ranked(Q.top_ips(spark, data_dir, range_name, as_of, 1000), F.desc("requests"), "ip")
-    rows = rows.select("rank", "ip", "requests").orderBy("rank")
+    rows = rows.select("rank", "ip", "requests")
+    rows = staged(rows, f"{out}/rows").orderBy("rank")
     write_single_csv(rows, fresh_path(f"{out}/ips"))
     return rows
 
@@ -168,7 +170,8 @@ def export_csv_threats(spark: SparkSession, data_dir: str, out: str | None = Non
         "rank",
         utc_text(F.col("ts")).alias("timestamp"),
         "ip", "path", "threat_type", "severity", "score", "description",
-    ).orderBy("rank")
+    )
+    rows = staged(rows, f"{out}/rows").orderBy("rank")
     write_single_csv(rows.drop("rank"), fresh_path(f"{out}/threats"))
     return rows
 
@@ -233,7 +236,7 @@ def export_json_bundle(
     spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
     out = _out(spark, out, "export_json_bundle")
-    bundle = json_bundle(spark, data_dir, range_name, as_of)
+    bundle = staged(json_bundle(spark, data_dir, range_name, as_of), f"{out}/rows")
     write_single_json(bundle, fresh_path(f"{out}/bundle"))
     return bundle
 
@@ -327,70 +330,68 @@ def report_full(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFA
 # ---------------------------------------------------------------------------
 # Dashboard snapshot tables
 
-DASHBOARD_SCHEMA = "section STRING, rank INT, label STRING, value DOUBLE, text STRING"
+def request_rollup(spark: SparkSession, out: str) -> RunningTotal:
+    """Sums per minute over the stored requests."""
+    return RunningTotal(request_table(spark, out), f"{out}/minutes", TR.minute_rollup, TR.added_rollups)
 
 
-def dashboard_sections(requests: DataFrame, events: DataFrame | None, range_name="24h", as_of=DEFAULT_AS_OF) -> dict:
-    """The dashboard panels over stored requests (and events) as labelled rows."""
-    reqs = TR.filter_time_range(requests, range_name, as_of)
-    stats = TR.traffic_stats(reqs)
-    stat_items = [F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value")) for c in TR.STATS_COLUMNS]
-    stats_rows = stats.select(F.inline(F.array(*stat_items))).select(
-        F.lit("stats").alias("section"), F.lit(None).cast("int").alias("rank"), "label", "value",
-        F.lit(None).cast("string").alias("text"),
+def _panel(rows: DataFrame, section: str, value=None, text=None, rank=None) -> DataFrame:
+    """Rows with a ``label`` as one dashboard section."""
+    return rows.select(
+        F.lit(section).alias("section"),
+        F.lit(rank).cast("int").alias("rank") if rank is None else F.col(rank).cast("int").alias("rank"),
+        F.col("label").cast("string").alias("label"),
+        (F.lit(None) if value is None else F.col(value)).cast("double").alias("value"),
+        (F.lit(None) if text is None else F.col(text)).cast("string").alias("text"),
     )
 
-    def ranked_rows(df, section, key, value, order):
-        r = TR.ranked(df, *order)
-        return r.select(
-            F.lit(section).alias("section"), F.col("rank"), F.col(key).cast("string").alias("label"),
-            F.col(value).cast("double").alias("value"), F.lit(None).cast("string").alias("text"),
-        )
 
-    out = {
-        "stats": stats_rows,
-        "top_paths": ranked_rows(TR.top_paths(reqs, 10), "top_paths", "path", "requests", [F.desc("requests"), "path"]),
-        "top_ips": ranked_rows(TR.top_ips(reqs, 10), "top_ips", "ip", "requests", [F.desc("requests"), "ip"]),
-        "status_codes": ranked_rows(
-            TR.status_codes(reqs), "status_codes", "status", "requests", [F.desc("requests"), "status"]
-        ),
+def _labelled(row: DataFrame, columns: list[str]) -> DataFrame:
+    """A one-row frame as rows of label and value."""
+    return row.select(F.inline(F.array(*(F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value")) for c in columns))))
+
+
+def traffic_sections(rollup: DataFrame) -> dict[str, DataFrame]:
+    """The traffic panels, from sums per kind and label."""
+    order = [F.desc("requests"), "label"]
+    sections = {"stats": _panel(_labelled(TR.stats_of_rollup(rollup), TR.STATS_COLUMNS), "stats", "value")}
+    for section, kind, k in (("top_paths", "path", 10), ("top_ips", "ip", 10), ("status_codes", "status", None)):
+        rows = TR.ranked(TR.top_of_rollup(rollup, kind, k), *order)
+        sections[section] = _panel(rows, section, "requests", rank="rank")
+    return sections
+
+
+def security_sections(events: DataFrame, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The security panels, from the threat events of the last day."""
+    stats = S.security_stats(events, as_of)
+    numbers = _labelled(stats, ["total_events", "critical_events", "unique_attackers"])
+    top = stats.select(F.lit("top_threat_type").alias("label"), "top_threat_type")
+    attackers = TR.ranked(S.top_attackers(events, as_of, 10), F.desc("total_score"), "ip").withColumnRenamed("ip", "label")
+    return {
+        "security_stats": _panel(numbers, "security_stats", "value").unionByName(_panel(top, "security_stats", text="top_threat_type")),
+        "top_attackers": _panel(attackers, "top_attackers", "total_score", rank="rank"),
     }
-    if events is not None:
-        sec = S.security_stats(events, as_of)
-        numbers = [
-            F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value"), F.lit(None).cast("string").alias("text"))
-            for c in ("total_events", "critical_events", "unique_attackers")
-        ]
-        numbers.append(
-            F.struct(F.lit("top_threat_type").alias("label"), F.lit(None).cast("double").alias("value"),
-                     F.col("top_threat_type").alias("text"))
-        )
-        out["security_stats"] = sec.select(F.inline(F.array(*numbers))).select(
-            F.lit("security_stats").alias("section"), F.lit(None).cast("int").alias("rank"), "label", "value", "text"
-        )
-        out["top_attackers"] = ranked_rows(
-            S.top_attackers(events, as_of, 10), "top_attackers", "ip", "total_score", [F.desc("total_score"), "ip"]
-        )
-    return out
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
     """Recompute every dashboard panel from the stored request and threat
-    tables, store each section as a snapshot table stamped with ``as_of``."""
+    tables, store each section as a snapshot table stamped with ``as_of``.
+
+    Each of the two tables is read once: its sums, or its last day, serve all panels.
+    """
     out = _out(spark, out, "dashboard_refresh")
     store_access_log(T.access_lines(spark, data_dir), out)
     requests = request_table(spark, out).read()
     store_events(TH.security_events(requests.drop("event_date")), out)
-    events = event_table(spark, out).read()
-    sections = dashboard_sections(requests, events, range_name, as_of)
-    stamp = ts_lit(as_of)
+    rollup = TR.minute_rollup(TR.filter_time_range(requests, range_name, as_of))
+    rollup = staged(TR.rollup_of_range(rollup, requests.limit(0), "all"), f"{out}/panels")
+    recent = S.last_24h(event_table(spark, out).read(), as_of).select("ts", "ip", "threat_type", "severity", "score")
+    sections = traffic_sections(rollup) | security_sections(staged(recent, f"{out}/recent"), as_of)
     result = None
-    for name, df in sections.items():
-        path = fresh_path(f"{out}/snapshots/{name}")
-        write_new(df.withColumn("as_of", stamp), path)
-        stored = read_table(spark, path).drop("as_of")
+    for name, rows in sections.items():
+        stored = staged(rows.withColumn("as_of", ts_lit(as_of)), f"{out}/snapshots/{name}").drop("as_of")
         result = stored if result is None else result.unionByName(stored)
     return result
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewatch.config import DEFAULT_AS_OF, prepare_session
+from edgewatch.config import DEFAULT_AS_OF, prepare_session, run_dir
 from edgewatch.operators import activity as AC
 from edgewatch.operators import bans as B
 from edgewatch.operators import defences as D
@@ -27,6 +27,7 @@ from edgewatch.operators import traffic as TR
 from edgewatch.operators.lines import read_log_lines as _read_log_lines
 from edgewatch.operators.profiles import attacker_profiles as _attacker_profiles
 from edgewatch.operators.quality import ingest_quality_report as _ingest_quality_report
+from edgewatch.plans.sinks import staged
 from edgewatch.sources import tables as T
 
 
@@ -310,8 +311,8 @@ def visitor_sessions(spark: SparkSession, data_dir: str, timeout_seconds: int =
 
 def brute_force_attacks(spark: SparkSession, data_dir: str, limit: int = 5, window_seconds: int = 60) -> DataFrame:
     """Password guessing: many refused logins of one address in a short time, and whether one got in."""
-    logins = fleet_requests(spark, data_dir, ["ip", "ts", "method", "path", "status_code"])
-    return AC.brute_force_attacks(logins, limit, window_seconds)
+    logins = AC.logins(fleet_requests(spark, data_dir, ["ip", "ts", "method", "path", "status_code"]))
+    return AC.brute_force_attacks(staged(logins, run_dir(spark, "logins")), limit, window_seconds)
 
 
 def fleet_packets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -330,7 +331,8 @@ def firewall_port_scans(
     spark: SparkSession, data_dir: str, min_ports: int = 10, window_seconds: int = 60, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """Port scans: sources that reach many distinct ports in a short time."""
-    return D.firewall_port_scans(fleet_packets(spark, data_dir, as_of), min_ports, window_seconds)
+    packets = fleet_packets(spark, data_dir, as_of).select("src_ip", "ts", "dst_port", "dst_ip")
+    return D.firewall_port_scans(staged(packets, run_dir(spark, "packets")), min_ports, window_seconds)
 
 
 def sensitive_path_probes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ event-time timeout.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,17 @@ from edgewatch.config import DEFAULT_AS_OF, as_timestamp, prepare_session, run_d
 from edgewatch.operators import parsing as P
 from edgewatch.operators import security as S
 from edgewatch.operators import threats as TH
-from edgewatch.plans.jobs import dashboard_sections, event_table, request_table, score_table, store_access_log, store_events
-from edgewatch.plans.sinks import child_folders, committed, fresh_path, is_file, read_table, write_new
+from edgewatch.operators import traffic as TR
+from edgewatch.plans.jobs import (
+    event_table,
+    request_rollup,
+    request_table,
+    score_table,
+    store_access_log,
+    store_events,
+    traffic_sections,
+)
+from edgewatch.plans.sinks import child_folders, committed, fresh_path, is_file, read_table, staged, write_new
 from edgewatch.sources.tables import LINE_SCHEMA, table_path
 
 
@@ -144,19 +154,19 @@ def stream_dashboard(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
     """After each micro-batch: store its requests, then write the dashboard
-    snapshot over all stored requests to a new folder in ``{out}/snapshots/batch=<id>``."""
+    snapshot to a new folder in ``{out}/snapshots/batch=<id>``. It is made from sums
+    per minute, which each micro-batch adds to."""
     prepare_session(spark)
     out = out or run_dir(spark, "stream_dashboard")
     stamp = ts_lit(as_of)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         store_access_log(df, out)
-        requests = request_table(spark, out).read()
-        sections = dashboard_sections(requests, None, "24h", as_of)
-        snapshot = None
-        for part in sections.values():
-            part = part.drop("text")
-            snapshot = part if snapshot is None else snapshot.unionByName(part)
+        minutes = request_rollup(spark, out)
+        minutes.update()
+        rollup = TR.rollup_of_range(minutes.read(), request_table(spark, out).read(), "24h", as_of)
+        sections = traffic_sections(staged(rollup, f"{out}/panels"))
+        snapshot = functools.reduce(DataFrame.unionByName, sections.values()).drop("text")
         write_new(snapshot.withColumn("as_of", stamp), fresh_path(f"{out}/snapshots/batch={batch_id}"))
 
     stream = line_stream(spark, table_path(data_dir, "access_lines"))
