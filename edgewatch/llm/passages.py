@@ -96,12 +96,11 @@ def _large_buckets(documents: DataFrame, size: int, buckets: int) -> np.ndarray:
     """The buckets that would hold more than LARGE_BYTES, in ascending order."""
 
     def weigh(batches):
-        total = np.zeros(buckets, np.int64)
         for block in blocks(batches, size=_BLOCK):
             _, _, start, stop, bucket, _ = _pack(Texts(block.column("text")), size, buckets)
-            np.add.at(total, bucket, stop - start)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+            used, place = np.unique(bucket, return_inverse=True)
+            total = np.bincount(place, stop - start, len(used)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total)], ["bucket", "n"])
 
     sizes = documents.select("text").mapInArrow(weigh, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     return np.array(sorted(row.bucket for row in sizes.where(F.col("n") > LARGE_BYTES).collect()), np.int64)

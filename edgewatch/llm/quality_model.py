@@ -24,10 +24,13 @@ FILTERS = 16
 CHUNK_BYTES = 512
 #: Most labelled documents that the network is trained on.
 TRAINING_DOCUMENTS = 2_500
+#: Longer texts are scored but not learned from, so that the training set is bounded.
+TRAINING_BYTES = 1 << 18
 STEPS = 900
 _BATCH = 32
 THRESHOLD = 0.3
 _BLOCK = 1 << 18
+_CHUNKS = 1024
 
 
 class Network(NamedTuple):
@@ -51,26 +54,61 @@ class Responses(NamedTuple):
     score: np.ndarray
 
 
-def forward(texts: Texts, net: Network) -> Responses:
-    """Score each text. An empty text is a single zero byte, and zero bytes follow each end."""
+class Layout(NamedTuple):
+    """Texts end to end with zero bytes between them, and the chunks that cover them."""
+
+    data: np.ndarray
+    barred: np.ndarray  # places where a filter would reach into the next text
+    chunk_start: np.ndarray
+    chunk_row: np.ndarray
+    chunks: np.ndarray  # of each text
+
+
+def lay_out(texts: Texts) -> Layout:
+    """An empty text is a single zero byte, and zero bytes follow each end."""
     rows, sizes = len(texts), np.diff(texts.offsets)
     begin = texts.offsets[:-1] + np.arange(rows) * WIDTH
     data = np.zeros(int(sizes.sum()) + rows * WIDTH + WIDTH, np.uint8)
     data[np.arange(len(texts.data)) + np.repeat(np.arange(rows) * WIDTH, sizes)] = texts.data
-    count = len(data) - WIDTH
-    response = net.filters[0][data[:count]]
-    for place in range(1, WIDTH):
-        response += net.filters[place][data[place : place + count]]
-        response[begin + sizes + place] = -np.inf  # there a filter would reach into the next text
-
+    barred = (begin + sizes)[:, None] + np.arange(1, WIDTH)
     chunks = sizes // CHUNK_BYTES + 1
     row = np.repeat(np.arange(rows), chunks)
     number = np.arange(len(row)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
-    start = begin[row] + number * CHUNK_BYTES
-    peak = np.maximum.reduceat(response, start, axis=0) + net.bias
-    mean = np.add.reduceat(np.maximum(peak, 0), np.cumsum(chunks) - chunks, axis=0) / chunks[:, None]
-    score = 1 / (1 + np.exp(-np.clip(mean @ net.weight + net.offset, -30, 30)))
-    return Responses(data, response, start, row, peak, mean, score)
+    return Layout(data, barred.ravel(), begin[row] + number * CHUNK_BYTES, row, chunks)
+
+
+def respond(laid: Layout, net: Network, low: int, high: int) -> np.ndarray:
+    """The response of each filter at the places from ``low`` to ``high``."""
+    response = net.filters[0][laid.data[low:high]]
+    for place in range(1, WIDTH):
+        response += net.filters[place][laid.data[low + place : high + place]]
+    response[laid.barred[slice(*np.searchsorted(laid.barred, (low, high)))] - low] = -np.inf
+    return response
+
+
+def judge(laid: Layout, peak: np.ndarray, net: Network) -> tuple[np.ndarray, np.ndarray]:
+    """Mean peaks and score of each text."""
+    mean = np.add.reduceat(np.maximum(peak, 0), np.cumsum(laid.chunks) - laid.chunks, axis=0) / laid.chunks[:, None]
+    return mean, 1 / (1 + np.exp(-np.clip(mean @ net.weight + net.offset, -30, 30)))
+
+
+def forward(texts: Texts, net: Network) -> Responses:
+    """Score each text and keep all responses, to learn from them."""
+    laid = lay_out(texts)
+    response = respond(laid, net, 0, len(laid.data) - WIDTH)
+    peak = np.maximum.reduceat(response, laid.chunk_start, axis=0) + net.bias
+    return Responses(laid.data, response, laid.chunk_start, laid.chunk_row, peak, *judge(laid, peak, net))
+
+
+def scores(texts: Texts, net: Network) -> np.ndarray:
+    """Score each text, a few chunks at a time: of a long text only the peaks are kept."""
+    laid, peaks = lay_out(texts), []
+    for first in range(0, len(laid.chunk_start), _CHUNKS):
+        own = laid.chunk_start[first : first + _CHUNKS + 1]
+        high = own[-1] if len(own) > _CHUNKS else len(laid.data) - WIDTH
+        own = own[:_CHUNKS]
+        peaks.append(np.maximum.reduceat(respond(laid, net, own[0], high), own - own[0], axis=0))
+    return judge(laid, np.concatenate(peaks) + net.bias, net)[1]
 
 
 def gradients(net: Network, seen: Responses, error: np.ndarray) -> Network:
@@ -122,7 +160,7 @@ def score_quality(documents: DataFrame, net: Network, threshold: float = THRESHO
 
     def rows(batches):
         for block in blocks(batches, size=_BLOCK):
-            score = forward(Texts(block.column("text")), net).score.astype(np.float64)
+            score = scores(Texts(block.column("text")), net).astype(np.float64)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(score), pa.array((score >= threshold).astype(np.int32))],
                 ["doc_id", "score", "predicted"],
@@ -134,14 +172,15 @@ def score_quality(documents: DataFrame, net: Network, threshold: float = THRESHO
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Network:
-    """Train on at most ``limit`` documents that ``labels`` (doc_id, quality) marks 0 or 1.
+    """Train on at most ``limit`` documents of up to TRAINING_BYTES that ``labels`` (doc_id, quality) marks 0 or 1.
 
     If a document has several labels, the lowest counts. Without any label the
     network keeps its random start.
     """
     labels = labels.where("quality in (0, 1) and doc_id is not null")
     labels = sampled(labels.groupBy("doc_id").agg(F.min("quality").alias("_label")), limit)
-    chosen = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id").orderBy("doc_id", "text")
+    short = F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES
+    chosen = documents.select("doc_id", "text").where(short).join(F.broadcast(labels), "doc_id").orderBy("doc_id", "text")
     rows = chosen.select("text", "_label").toArrow()  # bounded by the limit
     return train(rows["text"].to_pylist(), rows["_label"].to_numpy().astype(np.float32))
 

@@ -9,13 +9,16 @@ from pyspark.sql.types import StructType
 from edgewatch.config import prepare_session, run_dir
 
 ROWS_PER_BATCH = 1000
+#: Samples of up to so many rows for each group leave every task already cut to their size.
+SAMPLE_ROWS = 10_000
 #: Hash slots that tell which rows need a join; their number bounds what is broadcast.
 KEY_SLOTS = 1 << 20
 
 
 def text_session(spark: SparkSession) -> SparkSession:
-    """Session settings for columns of long texts: Arrow batches of few rows."""
+    """Session settings for columns of long texts: Arrow batches of few rows, and samples cut down before a shuffle."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(SAMPLE_ROWS))
     return prepare_session(spark)
 
 

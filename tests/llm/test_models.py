@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from edgewatch.llm.language import identify, learn_languages
-from edgewatch.llm.quality_model import Network, forward, gradients, learn_quality, score_quality, train
+from edgewatch.llm.quality_model import Network, forward, gradients, learn_quality, score_quality, scores, train
 from edgewatch.llm.columns import Texts
 from textrows import ODD_TEXTS, SCHEMA, documents, prose
 import pyarrow as pa
@@ -48,11 +48,21 @@ def test_scores_do_not_depend_on_neighbours_and_cover_the_end():
     assert alone[-1] != alone[-2]
 
 
+def test_long_texts_are_scored_in_parts():
+    net = train(["good text here", "#### ## ###"], np.array([1, 0], np.float32), steps=3)
+    texts = Texts(pa.array(["", "short", "a text of some length " * 60_000, None, "q" * 512]))
+    assert (scores(texts, net) == forward(texts, net).score).all()
+
+
 def test_gradients_equal_differences():
     net = train(["ab cd", "## #"], np.array([1, 0], np.float32), steps=3)
     net = Network(*(x.astype(np.float64) for x in net))
     texts, label = Texts(pa.array(["ab ## cd" * 90, "xy"])), np.array([0.0, 1.0])
-    loss = lambda: -np.sum(np.log(np.where(label, (s := forward(texts, net).score), 1 - s)))
+
+    def loss():
+        score = forward(texts, net).score
+        return -np.sum(np.log(np.where(label, score, 1 - score)))
+
     seen = forward(texts, net)
     slopes = gradients(net, seen, seen.score - label)
     for part, at in ((0, (1, ord("#"), 3)), (1, (2,)), (2, (4,)), (3, (0,))):
