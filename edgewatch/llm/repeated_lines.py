@@ -251,38 +251,25 @@ def drop_lines(documents: DataFrame) -> DataFrame:
     ends = firsts.select("doc_id", "line", F.explode("ends").alias("end"))
     shared = stored(ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1").select("end"), "shared-ends")
     # The last bit of an end tells a beginning (1) from an end (0).
-    side = F.col("line") * 2 + F.col("end").bitwiseAND(F.lit(1))
-    suspects = split_by_key(ends, shared, "end")[0].join(shared, "end", "left_semi").groupBy("doc_id").agg(F.collect_set(side).alias("chosen"))
+    is_head = F.col("end").bitwiseAND(F.lit(1)) == 1
+    suspects = split_by_key(ends, shared, "end")[0].join(shared, "end", "left_semi").groupBy("doc_id", "line")
+    suspects = stored(suspects.agg(F.bool_or(is_head).alias("head"), F.bool_or(~is_head).alias("tail")), "line-suspects")
 
     def read(batches):
         for block in blocks(batches):
             texts = Texts(block.column("text"))
-            chosen = block.column("chosen")
-            row = np.repeat(np.arange(block.num_rows), chosen.value_lengths().to_numpy(zero_copy_only=False))
-            number, head = np.divmod(chosen.flatten().to_numpy(zero_copy_only=False), 2)
-            edges = np.searchsorted(texts.lines.row, np.arange(block.num_rows + 1))
-            there = edges[row] + number < edges[row + 1]
-            own, place = np.unique((edges[row] + number)[there], return_inverse=True)
-            sides = np.zeros((2, len(own)), bool)
-            sides[head[there], place] = True
-            row = texts.lines.row[own]
-            spans = zip(texts.lines.start[own], texts.lines.stop[own], strict=True)
-            words = [b" ".join(texts.data[start:stop].tobytes().split()).decode() for start, stop in spans]
+            lines = texts.lines
+            number = np.arange(len(lines.row)) - np.searchsorted(lines.row, lines.row)
+            raw = texts.data.tobytes()
+            words = [b" ".join(raw[start:stop].split()) for start, stop in zip(lines.start.tolist(), lines.stop.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    block.column("doc_id").take(pa.array(row)),
-                    pa.array(own - edges[row], pa.int64()),
-                    pa.array(words, pa.string()),
-                    pa.array(sides[1]),
-                    pa.array(sides[0]),
-                ],
-                ["doc_id", "line", "words", "head", "tail"],
+                [block.column("doc_id").take(pa.array(lines.row)), pa.array(number), pa.array(words, pa.binary()).cast(pa.string())],
+                ["doc_id", "line", "words"],
             )
 
-    suspects = stored(suspects, "line-suspects")
     some, _ = split_by_key(documents.select("doc_id", "text"), suspects, "doc_id")
-    schema = "doc_id long, line long, words string, head boolean, tail boolean"
-    candidates = some.join(suspects, "doc_id").mapInArrow(read, schema)
+    candidates, _ = split_by_key(some.mapInArrow(read, "doc_id long, line long, words string"), suspects, "doc_id", "line")
+    candidates = candidates.join(suspects, ["doc_id", "line"])
     near = near_lines(stored(candidates, "line-candidates"))
     again = split_by_key(lines, common, "key", "check")[0].join(common, ["key", "check"]).where("doc_id > first_doc").select("doc_id", "line", F.lit(False).alias("near"))
     gone = (
