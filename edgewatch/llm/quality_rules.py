@@ -80,7 +80,10 @@ def judge(column: pa.Array, ratio: np.ndarray, threshold: float) -> dict[str, np
     """All counts, the score and the two verdicts for a column of texts."""
     texts = Texts(column)
     words, rows = texts.words, len(texts)
-    per_row = lambda row: np.bincount(row, minlength=rows)
+
+    def per_row(row: np.ndarray) -> np.ndarray:
+        return np.bincount(row, minlength=rows)
+
     spaces = texts.per_row((texts.data == 0x20) | ((texts.data >= 0x09) & (texts.data <= 0x0D)))
     points = texts.per_row((texts.data & 0xC0) != 0x80)
 

@@ -41,7 +41,10 @@ def test_texts_equal_brute_force(spark, monkeypatch, block_rows):
             texts.append(" ".join(copy))
     texts += [*texts[:3], *ODD_TEXTS, "one two", "one two"]
     sets = [shingle_set(t) for t in texts]
-    near = lambda a, b: bool(a and b) and len(a & b) >= 0.8 * len(a | b)
+
+    def near(a: set, b: set) -> bool:
+        return bool(a and b) and len(a & b) >= 0.8 * len(a | b)
+
     linked = {i: [j for j in range(len(texts)) if j != i and near(sets[i], sets[j])] for i in range(len(texts))}
     least = classes(range(len(texts)), linked)
     rows = near_texts.group_near_texts(documents(spark, texts)).collect()
