@@ -2,11 +2,18 @@
 first request after a reset, with a temporary block once the quota is exceeded.
 
 Each decision depends on the client's earlier ones, so no window frame can
-express it. The batch operator hash-partitions requests by client, sorts each
-partition by (client, ts, seq) and folds it with ``mapInPandas``: state for
-the current client is carried across Arrow batches, so memory stays bounded
-however many requests one client sends. Everything else (client resolution,
-lockout and block summaries) is plain DataFrame work.
+express it. But whenever a window opens, the past no longer matters: what follows
+depends on the time of that request alone. So a client's requests are dealt to
+tasks by slices of time, in three steps:
+
+1. For each request that may open the first window of a slice, find when the last
+   window of that slice, or its block, would end.
+2. Per client, follow these links from slice to slice. This reads only two numbers
+   for each moment at the start of a slice, about 3 % of a steady client's requests.
+3. Decide the requests of each slice from the window that really opened there.
+
+Steps 1 and 3 hold the requests of one client in one slice in memory; step 2
+streams. Requests without a time get no decision.
 """
 
 from __future__ import annotations
@@ -91,32 +98,138 @@ def block_ends(until: np.ndarray) -> pd.Series:
     return pd.Series(until.astype("datetime64[us]"))
 
 
-def _fold_partitions(limit: int, window_us: int, block_us: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
-        for pdf in batches:
-            if pdf.empty:
+#: The length of a slice of time, in windows with their blocks.
+SLICE_LENGTH = 32
+
+PASSAGE_SCHEMA = "ip STRING, slice BIGINT, opened BIGINT, free BIGINT"
+
+
+class Windows:
+    """What follows if a quota window opens at a request, for every request of some slices.
+
+    ``slices`` numbers the slice of each request, ``since`` is its time from the start
+    of that slice; both ascend. ``free`` is the time from which the next request opens
+    a window, and ``following`` the position of that request: its own, if there is none.
+    """
+
+    def __init__(self, slices: np.ndarray, since: np.ndarray, limit: int, window: int, block_for: int):
+        own = np.arange(len(since))
+        over = np.minimum(own + limit, len(since) - 1)
+        exceeded = (over == own + limit) & (slices[over] == slices) & (since[over] - since <= window)
+        self.block_end = since[over] + block_for
+        self.free = np.where(exceeded, self.block_end, since + window + 1)
+        stride = 2 * SLICE_LENGTH * (window + block_for)  # more than any time in a slice
+        at = np.minimum(np.searchsorted(slices * stride + since, slices * stride + self.free), len(since) - 1)
+        self.following = np.where((slices[at] == slices) & (since[at] >= self.free), at, own)
+
+
+def _stretches(*columns: np.ndarray) -> np.ndarray:
+    """Where each stretch of rows with equal values in all columns begins."""
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.concatenate([[0], np.flatnonzero(changes) + 1])
+
+
+def _whole_slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Sorted rows anew in batches that split no client's slice, with the number of each row's slice."""
+
+    def numbered(parts):
+        rows = pd.concat(parts, ignore_index=True)
+        begins = np.zeros(len(rows), np.int64)
+        begins[_stretches(rows["ip"].to_numpy(), rows["slice"].to_numpy())[1:]] = 1
+        return rows, np.cumsum(begins)
+
+    held, last = [], None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        ips, slices = pdf["ip"].to_numpy(), pdf["slice"].to_numpy()
+        begin = _stretches(ips, slices)[-1]
+        if held and (begin or last != (ips[0], slices[0])):
+            yield numbered([*held, pdf.iloc[:begin]])
+            held = []
+        elif begin:
+            yield numbered([pdf.iloc[:begin]])
+        held.append(pdf.iloc[begin:])
+        last = ips[-1], slices[-1]
+    if held:
+        yield numbered(held)
+
+
+def _find_passages(width: int, limit: int, window: int, block_for: int):
+    """For each request that may open the first window of its slice: when the last window of the slice is over."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, slices in _whole_slices(batches):
+            since = (rows["at"] - rows["slice"]).to_numpy()
+            windows = Windows(slices, since, limit, window, block_for)
+            leads = np.diff(slices, prepend=-1) > 0
+            # Earlier windows and blocks are over by ``settled``; the first request from then on may open one too.
+            settled = window + block_for
+            early = leads | (np.roll(since, 1) < settled)
+            first = np.flatnonzero((leads | (np.diff(since, prepend=-1) != 0)) & early & (since < width))
+            onward = np.where(since[windows.following] < width, windows.following, np.arange(len(since)))
+            reached = first
+            while (onward[reached] != reached).any():
+                reached = onward[reached]
+            start = rows["slice"].to_numpy()[first]
+            opened, free = start + since[first], start + windows.free[reached]
+            yield pd.DataFrame({"ip": rows["ip"].to_numpy()[first], "slice": start, "opened": opened, "free": free})
+
+    return find
+
+
+def _follow_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of passages sorted by client and time, keep those that the client's windows really take."""
+    current, free_from = None, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        ips, opened, free = (pdf[name].to_numpy() for name in ("ip", "opened", "free"))
+        taken = []
+        begins = _stretches(ips)
+        for at, stop in zip(begins, [*begins[1:], len(ips)], strict=True):
+            if ips[at] != current:
+                current, free_from = ips[at], opened[at]
+            at += np.searchsorted(opened[at:stop], free_from)
+            while at < stop:
+                taken.append(at)
+                free_from = free[at]
+                at += np.searchsorted(opened[at:stop], free_from)
+        yield pdf.iloc[taken]
+
+
+def _decide_slices(limit: int, window: int, block_for: int):
+    """Decide the requests of each slice, which its passage leads, from ``opened`` until before ``free``."""
+
+    def decide_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, slices in _whole_slices(batches):
+            times = rows["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+            leader = np.flatnonzero(np.diff(slices, prepend=-1))[slices]
+            opened, free, leads = (rows[name].to_numpy() for name in ("opened", "free", "leads"))
+            own = np.flatnonzero(leads[leader] & ~leads & (times >= opened[leader]) & (times < free[leader]))
+            if not len(own):
                 continue
-            ips = pdf["ip"].to_numpy()
-            times = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-            edges = [0, *(np.flatnonzero(ips[1:] != ips[:-1]) + 1), len(ips)]
-            parts = []
-            for start, stop in zip(edges, edges[1:], strict=False):
-                if ips[start] != current:
-                    current, state = ips[start], None
-                state, *decisions = decide(state, times[start:stop], limit, window_us, block_us)
-                parts.append(decisions)
-            allowed, remaining, until = (np.concatenate(column) for column in zip(*parts, strict=True))
+            start, slices = rows["slice"].to_numpy()[own], slices[own]
+            windows = Windows(slices, times[own] - start, limit, window, block_for)
+            opens = np.zeros(len(own), bool)
+            at = np.flatnonzero(np.diff(slices, prepend=-1))
+            while len(at):
+                opens[at] = True
+                at = windows.following[at][windows.following[at] != at]
+            place = np.arange(len(own))
+            opening = np.maximum.accumulate(np.where(opens, place, 0))
+            earlier = place - opening
+            allowed = earlier < limit
             yield pd.DataFrame({
-                "seq": pdf["seq"].to_numpy(),
-                "ip": ips,
-                "ts": pdf["ts"].to_numpy(),
+                "seq": rows["seq"].to_numpy()[own],
+                "ip": rows["ip"].to_numpy()[own],
+                "ts": rows["ts"].to_numpy()[own],
                 "allowed": allowed,
-                "remaining": remaining,
-                "block_until": block_ends(until),
+                "remaining": np.where(allowed, limit - 1 - earlier, 0).astype(np.int32),
+                "block_until": block_ends(np.where(allowed, NO_BLOCK, start + windows.block_end[opening])),
             })
 
-    return fold
+    return decide_slices
 
 
 def quota_decisions(
@@ -125,15 +238,39 @@ def quota_decisions(
     window: _dt.timedelta,
     block_for: _dt.timedelta,
 ) -> DataFrame:
-    """Fold ``(seq, ts, ip)`` rows into decisions, per client in (ts, seq) order."""
+    """Decide ``(seq, ts, ip)`` rows, per client in (ts, seq) order.
+
+    ``limit`` is at least 1 and ``block_for`` longer than nothing.
+    """
     window_us = int(window.total_seconds() * 1_000_000)
     block_us = int(block_for.total_seconds() * 1_000_000)
-    ordered = (
-        keyed.select("seq", "ip", "ts")
+    width = SLICE_LENGTH * (window_us + block_us)
+
+    def slice_of(at):
+        return at - F.pmod(at, F.lit(width))
+
+    # A request soon after the start of a slice goes to the slice before as well, whose last window may cover it.
+    at = F.unix_micros("ts")
+    slices = F.array_distinct(F.array(slice_of(at), slice_of(at - F.lit(window_us + block_us))))
+    dealt = keyed.where(F.col("ts").isNotNull()).select("ip", F.explode(slices).alias("slice"), "ts", "seq")
+    passages = (
+        dealt.select("ip", "slice", F.unix_micros("ts").alias("at"))
+        .repartition("ip", "slice")
+        .sortWithinPartitions("ip", "slice", "at")
+        .mapInPandas(_find_passages(width, limit, window_us, block_us), PASSAGE_SCHEMA)
         .repartition("ip")
-        .sortWithinPartitions("ip", "ts", "seq")
+        .sortWithinPartitions("ip", "opened")
+        .mapInPandas(_follow_passages, PASSAGE_SCHEMA)
+    )
+    none = F.lit(0).cast("long")
+    requests = dealt.select("ip", "slice", "ts", "seq", F.lit(False).alias("leads"), none.alias("opened"), none.alias("free"))
+    leaders = passages.select("ip", "slice", F.timestamp_micros("slice"), none, F.lit(True), "opened", "free")
+    return (
+        requests.union(leaders)
+        .repartition("ip", "slice")
+        .sortWithinPartitions("ip", "slice", "ts", F.desc("leads"), "seq")
+        .mapInPandas(_decide_slices(limit, window_us, block_us), DECISION_SCHEMA)
     )
-    return ordered.mapInPandas(_fold_partitions(limit, window_us, block_us), DECISION_SCHEMA)
 
 
 def is_api_path(path) -> F.Column:

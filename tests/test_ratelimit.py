@@ -1,4 +1,7 @@
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from edgewatch.operators import ratelimit as RL
 from edgewatch.sources import tables as T
@@ -52,6 +55,51 @@ def test_matches_plain_fold_on_odd_table(spark, odd_dir):
     assert got == expected
 
 
+def test_busy_client_is_decided_by_many_tasks(spark):
+    """Steady, crowded and sparse stretches, with ties, over some hundred slices of time."""
+    chance = random.Random(5)
+    rows, at = [], T0
+    for n in range(6000):
+        rows.append((n, at, chance.choice(["192.0.2.1"] * 9 + ["192.0.2.2"])))
+        pace = (0, 1, 4, 30)[n // 300 % 4]
+        at += dt.timedelta(seconds=chance.choice([0, pace, pace, 2 * pace]), microseconds=chance.choice([0, 0, 1]))
+        if chance.random() < 0.002:
+            at += dt.timedelta(seconds=chance.choice([10, 20, 960, 5000]))
+    keyed = spark.createDataFrame(chance.sample(rows, len(rows)), "seq bigint, ts timestamp, ip string")
+    for limit, window, block in [(3, 10, 20), (1, 7, 1), (20, 60, 5)]:
+        spans = dt.timedelta(seconds=window), dt.timedelta(seconds=block)
+        decisions = RL.quota_decisions(keyed, limit, *spans).withColumn("task", F.spark_partition_id())
+        try:  # Spark would join the tasks of so few rows
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            decided = decisions.collect()
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        assert len(decided) == len(rows)
+        assert {r.seq: (r.allowed, r.remaining) for r in decided} == plain_fold(rows, limit, *spans)
+        assert len({r.task for r in decided if r.ip == "192.0.2.1"}) > 1
+
+
+def test_lockouts_and_blocked_clients(spark):
+    """Six sign-ins within a minute lock the client out for five; two more are refused meanwhile."""
+    seconds = [0, 10, 20, 30, 40, 50, 60, 349, 350]
+    rows = [
+        (n, T0 + dt.timedelta(seconds=s), "POST", "/api/auth/login", None, None, "192.0.2.9") for n, s in enumerate(seconds)
+    ]
+    rows += [(20 + n, T0, "GET", "/api/v1/stats", None, None, "192.0.2.7") for n in range(101)]
+    rows += [(200, T0, "GET", "/api/v1x", None, None, "192.0.2.7"), (201, T0, "GET", "/api/v1", None, None, "192.0.2.8")]
+    requests = spark.createDataFrame(rows, "seq bigint, ts timestamp, method string, path string, "
+                                     "x_real_ip string, x_forwarded_for string, remote_addr string")
+    start = T0 + dt.timedelta(seconds=50)
+    assert [tuple(r) for r in RL.login_lockouts(requests).collect()] == [
+        ("192.0.2.9", start, start + dt.timedelta(seconds=300), 3)
+    ]
+    decisions = RL.rate_limit_decisions(requests)
+    assert decisions.count() == 102
+    blocked = RL.blocked_clients(decisions, T0 + dt.timedelta(seconds=59)).collect()
+    assert [tuple(r) for r in blocked] == [("192.0.2.7", T0 + dt.timedelta(seconds=60))]
+    assert RL.blocked_clients(decisions, T0 + dt.timedelta(seconds=60)).count() == 0
+
+
 def test_resolve_client_ip(spark):
     rows = [
         (1, T0, "GET", "/api/v1", " 10.0.0.1", "a, b", "127.0.0.1:1"),
@@ -67,8 +115,6 @@ def test_resolve_client_ip(spark):
 def test_stream_equals_batch_for_in_order_requests(spark, odd_dir, scratch_dir):
     """The quota stream, fed in several micro-batches, decides like the batch fold
     when requests arrive in time order."""
-    from pyspark.sql import functions as F
-
     from edgewatch.streaming import jobs as SJ
     from edgewatch.streaming import ratelimit as SR
 
