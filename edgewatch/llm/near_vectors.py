@@ -5,7 +5,8 @@ each shard every vector gets edges by robust pruning; the edge lists of a vector
 from all its shards are united. Each vector then searches the graph of its
 shards greedily from their medoids and, once within range, expands everything
 near it. Found pairs are verified in double precision. Recall is audited against
-brute force for a number of vectors that have links, with more overlap if it falls short.
+brute force for a number of vectors that have links; if it falls short, the shards overlap
+more, and then the search expands more of their graphs.
 """
 
 from __future__ import annotations
@@ -93,7 +94,9 @@ def medoids(vectors: np.ndarray, count: int) -> np.ndarray:
     return np.array(chosen)
 
 
-def range_search(queries: np.ndarray, nodes: np.ndarray, graph: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def range_search(
+    queries: np.ndarray, nodes: np.ndarray, graph: np.ndarray, similarity: float, slack: float = SLACK
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) within range, as far as the graph leads to them."""
     narrow, wide = queries.astype(np.float32), nodes.astype(np.float32)
     known = np.full((len(queries), len(nodes)), -2, np.float32)
@@ -115,7 +118,7 @@ def range_search(queries: np.ndarray, nodes: np.ndarray, graph: np.ndarray, simi
     for _ in range(GREEDY_STEPS):
         visit(every, np.where(spent, -3, known).argmax(axis=1))
     while True:
-        query, node = np.nonzero((known >= similarity - SLACK) & ~spent)
+        query, node = np.nonzero((known >= similarity - slack) & ~spent)
         if not len(query):
             break
         for part in range(0, len(query), 1 << 16):
@@ -141,7 +144,9 @@ def _deal(heads: DataFrame, centres: np.ndarray, overlap: int, width: int) -> Da
     return heads.mapInArrow(rows, f"vec_id long, copies long, embedding {heads.schema['embedding'].dataType.simpleString()}, shards array<long>")
 
 
-def search_shards(heads: DataFrame, centres: np.ndarray, overlap: int, similarity: float, width: int) -> DataFrame:
+def search_shards(
+    heads: DataFrame, centres: np.ndarray, overlap: int, similarity: float, width: int, slack: float = SLACK
+) -> DataFrame:
     """Links of distinct vectors: vec_id, links (with copies) and a vector of the same component as ``root``."""
     dealt = stored(_deal(heads, centres, overlap, width), "sharded-vectors")
     placed = dealt.select("*", F.explode("shards").alias("shard"))
@@ -176,7 +181,7 @@ def search_shards(heads: DataFrame, centres: np.ndarray, overlap: int, similarit
         at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
         graph = np.full((len(ids), max(1, int(sizes.max()))), -1)
         graph[np.arange(graph.shape[1]) < sizes[:, None]] = np.where(ids[at] == near, at, -1)
-        a, b = range_search(*(matrix(x["embedding"].combine_chunks(), width) for x in (query, node)), graph, similarity)
+        a, b = range_search(*(matrix(x["embedding"].combine_chunks(), width) for x in (query, node)), graph, similarity, slack)
         a, b = a[asking[a] != ids[b]], b[asking[a] != ids[b]]
         # vectors that meet in several shards are linked in the first of them
         own, other = (pc.list_flatten(x["shards"]).to_numpy().reshape(-1, overlap) for x in (query, node))
@@ -250,11 +255,14 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, overlap: in
     width = width or 1
     sample = matrix(sampled(heads, SAMPLE_ROWS, "vec_id").toArrow()["embedding"].combine_chunks(), width)
     centres = fit_centres(sample, min(len(sample), MAX_CENTRES, 1 + total // SHARD_ROWS)) if total else np.ones((1, width))
-    overlap = min(overlap, len(centres))
+    overlap, slack = min(overlap, len(centres)), SLACK
     found = search_shards(heads, centres, overlap, similarity, width)
-    while overlap < len(centres) and audit(heads, found, similarity, width) < RECALL:
-        overlap = min(2 * overlap, len(centres))
-        found = search_shards(heads, centres, overlap, similarity, width)
+    while slack < 2 and audit(heads, found, similarity, width) < RECALL:
+        if overlap < len(centres):
+            overlap = min(2 * overlap, len(centres))
+        else:  # every vector is in every shard: expand what lies farther away, in the end everything
+            slack *= 4
+        found = search_shards(heads, centres, overlap, similarity, width, slack)
 
     components = connected(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

@@ -112,6 +112,23 @@ def test_audit_draws_until_vectors_have_links(spark, monkeypatch):
     assert audited(spark, vectors, [0] * 200) == 0
 
 
+def test_search_widens_while_recall_falls_short(spark, monkeypatch):
+    """A small table has one shard, so its search expands more of the graph each time."""
+    tried, search = [], near_vectors.search_shards
+
+    def recorded(heads, centres, overlap, similarity, width, slack=near_vectors.SLACK):
+        tried.append((overlap, slack))
+        return search(heads, centres, overlap, similarity, width, slack)
+
+    recalls = iter([0.5, 0.9, 1.0])
+    monkeypatch.setattr(near_vectors, "search_shards", recorded)
+    monkeypatch.setattr(near_vectors, "audit", lambda *_: next(recalls))
+    vectors = [(0, [1.0, 0.0]), (1, [1.0, 0.01]), (2, [0.0, 1.0])]
+    found = near_vectors.link_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+    assert tried == [(1, near_vectors.SLACK), (1, 4 * near_vectors.SLACK), (1, 16 * near_vectors.SLACK)]
+
+
 def test_no_vectors(spark):
     nothing = spark.createDataFrame([], "vec_id long, embedding array<float>, links int")
     assert near_vectors.link_vectors(nothing).count() == 0
