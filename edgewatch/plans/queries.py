@@ -24,6 +24,7 @@ from edgewatch.operators import ratelimit as RL
 from edgewatch.operators import security as S
 from edgewatch.operators import threats as TH
 from edgewatch.operators import traffic as TR
+from edgewatch.operators import trends as TD
 from edgewatch.operators.lines import read_log_lines as _read_log_lines
 from edgewatch.operators.profiles import attacker_profiles as _attacker_profiles
 from edgewatch.operators.quality import ingest_quality_report as _ingest_quality_report
@@ -335,6 +336,22 @@ def firewall_port_scans(
     return D.firewall_port_scans(staged(packets, run_dir(spark, "packets")), min_ports, window_seconds)
 
 
+def traffic_anomalies(
+    spark: SparkSession, data_dir: str, history_days: int = 14, factor: float = 5, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Hours in which a web host had far more or fewer requests or errors than usual, such as floods and outages."""
+    requests = fleet_requests(spark, data_dir, ["ts", "status_code"])
+    hourly = staged(TD.hourly_traffic(requests, T.fleet_files(spark, data_dir)), run_dir(spark, "hourly-traffic"))
+    return TD.traffic_anomalies(hourly, history_days, factor, as_of)
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many first-time visitors of each week come back in later weeks."""
+    prepare_session(spark)
+    # Lines that were delivered twice change nothing here.
+    return TD.visitor_retention(P.request_rows(T.fleet_access_lines(spark, data_dir), ["ip", "user_agent", "ts"]))
+
+
 def sensitive_path_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests for paths that should never be public, and whether they were served."""
     return AC.sensitive_path_probes(requests(spark, data_dir, [*LINE_KEY, "ip", "ts", "path", "status_code"]))
