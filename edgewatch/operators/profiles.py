@@ -8,6 +8,8 @@ per-address rows meet the location lookup.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,8 @@ def _requests_per_ip(requests: DataFrame, rules: RuleSet) -> DataFrame:
     """Requests, threat events and score per address from one pass over the
     requests: each request carries its matched rules, so access and threat
     counts come out of the same aggregation."""
-    staged = R.with_rule_text(requests.select("ip", "ts", "path", "user_agent"))
-    staged = staged.select("ip", "ts", R.threats_array(rules).alias("_t"))
-    staged = staged.select(
-        "ip",
-        "ts",
-        F.size("_t").alias("_n"),
-        F.aggregate("_t", F.lit(0), lambda acc, t: acc + t["score"]).alias("_score"),
-    )
+    staged = R.with_threats(requests.select("ip", "ts", "path", "user_agent"), rules)
+    staged = staged.select("ip", "ts", R.threat_count().alias("_n"), R.threat_score().alias("_score"))
     return staged.groupBy("ip").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.sum("_n").cast("bigint").alias("threat_events"),
@@ -60,8 +56,13 @@ def attacker_profiles(
     firewall_events: DataFrame,
     dimension: DataFrame,
     rules: RuleSet = DEFAULT_RULES,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """One row per address with a threat event, a Ban or a firewall BLOCK."""
+    """One row per address with a threat event, a Ban or a firewall BLOCK.
+
+    The profiles are needed twice, to locate the addresses and for the result.
+    ``keep`` can store them, so that the logs are read once.
+    """
     parts = [
         _requests_per_ip(requests, rules),
         _per_ip(ban_events.filter(F.col("action") == "Ban"), "ip", True, bans=F.count(F.lit(1))),
@@ -83,5 +84,6 @@ def attacker_profiles(
         .filter(F.col("hostile"))
         .drop("hostile")
     )
+    merged = keep(merged)
     located = geo_enrich(merged, dimension).select("ip", "country_code")
     return merged.join(located, "ip", "left")

@@ -52,6 +52,12 @@ def test_single_rule_operators_agree_with_all_rules(spark):
     assert sorted(map(tuple, union.collect())) == sorted(map(tuple, TH.security_events(req).collect()))
 
 
+def test_rules_run_once_per_request(spark):
+    plan = TH.security_events(requests(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("waitfor[") == 1
+    assert "lower(concat" not in "".join(line for line in plan.splitlines() if "waitfor[" in line)
+
+
 def plain_rules(path, agent):
     """The detection rules written directly with Python's re module."""
     import re
