@@ -65,3 +65,16 @@ def test_result_independent_of_partitioning(spark, odd_dir):
     a = P.parse_access_log(lines.repartition(1)).agg(F.sum("bytes_sent"), F.count("*")).collect()
     b = P.parse_access_log(lines.repartition(7)).agg(F.sum("bytes_sent"), F.count("*")).collect()
     assert a == b
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark):
+    rows = P.parse_access_log(lines_df(spark, [SAMPLE_1]))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # its plans hold no generated code before they run
+    try:
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        parts = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+    assert sizes and max(sizes) < 8000
