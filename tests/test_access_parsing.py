@@ -78,3 +78,17 @@ def test_generated_code_is_short_enough_to_be_compiled(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
     assert sizes and max(sizes) < 8000
+
+
+def test_access_times_equal_those_of_a_date_pattern(spark):
+    from edgewatch.functions.access import ACCESS_TIME_PATTERN, parse_access_time
+
+    days = ["01/Jan/2026", "29/feb/2024", "29/Feb/2025", "31/APR/2025", "30/Sep/0000", "31/Dec/9999", "09/Foo/2025", "10/anf/2025"]
+    times = ["00:00:00 +0000", "23:59:59  -0930", "24:00:00 +0000", "12:60:00 +0000", "12:00:60 +0000", "12:00:00 +1801", "12:00:00 -0060"]
+    rows = spark.createDataFrame([(f"{day}:{time}",) for day in days for time in times], "text string")
+    text = F.col("text")
+    pattern = F.try_to_timestamp(F.regexp_replace(text, " +", " "), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    expected = F.when(text.rlike(ACCESS_TIME_PATTERN), pattern)
+    both = rows.select(text, F.unix_micros(expected).alias("expected"), F.unix_micros(parse_access_time(text)).alias("found")).collect()
+    assert [r for r in both if r.expected != r.found] == []
+    assert sum(r.found is not None for r in both) == 8

@@ -94,3 +94,12 @@ def test_rules_match_plain_python_on_all_requests(spark, data_root):
             got.setdefault((e.file, e.line_no), []).append(e.threat_type)
         for r in reqs.select("file", "line_no", "path", "user_agent").collect():
             assert sorted(got.get((r.file, r.line_no), [])) == sorted(plain_rules(r.path, r.user_agent)), r
+
+
+def test_lines_are_shuffled_once_before_they_are_parsed(spark, small_dir):
+    from edgewatch.plans import queries as Q
+
+    for query in (Q.security_events, Q.recent_threats):
+        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(") == 1, plan
+        assert "REPARTITION_BY_COL" in plan
