@@ -103,3 +103,9 @@ def test_lines_are_shuffled_once_before_they_are_parsed(spark, small_dir):
         plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning(") == 1, plan
         assert "REPARTITION_BY_COL" in plan
+
+
+def test_lines_that_differ_in_their_texts_only_count_one_by_one(spark):
+    rows = [("f", 1, "192.0.2.9", None, path, "nikto") for path in ("/a", "/b", "/b")]
+    found = TH.security_events(spark.createDataFrame(rows, "file string, line_no long, ip string, ts timestamp, path string, user_agent string"))
+    assert TH.without_texts(found).distinct().count() == found.distinct().count() == 2
