@@ -125,7 +125,7 @@ def _store_event_stream(spark: SparkSession, data_dir: str, out: str) -> None:
     """Detect and store the threat events of each micro-batch until caught up; scores follow."""
     stream = line_stream(spark, table_path(data_dir, "access_lines"))
     q = (
-        stream.writeStream.foreachBatch(lambda df, _bid: store_events(TH.security_events(P.parse_access_log(df)), out))
+        stream.writeStream.foreachBatch(lambda df, _bid: store_events(TH.security_events(P.parse_access_log(P.dealt(df))), out))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
