@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewatch.llm.columns import Texts, blocks, covered, repeated, windows
-from edgewatch.llm.storage import split_by_key, text_session
+from edgewatch.llm.storage import rows_with_key, text_session
 from edgewatch.sources.tables import read_table
 
 ORDER = 3
@@ -117,8 +117,8 @@ def judge(column: pa.Array, ratio: np.ndarray, threshold: float) -> dict[str, np
 def learn_ratio(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """The log ratio table: ``trusted_ids`` (doc_id) against all of ``documents``."""
     ids = trusted_ids.select("doc_id").distinct()
-    some, _ = split_by_key(documents.select("doc_id", "text"), ids, "doc_id")
-    return log_ratio(count_ngrams(some.join(ids, "doc_id", "left_semi")), count_ngrams(documents))
+    chosen = rows_with_key(documents.select("doc_id", "text"), ids, "doc_id")
+    return log_ratio(count_ngrams(chosen), count_ngrams(documents))
 
 
 def apply_rules(documents: DataFrame, ratio: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:

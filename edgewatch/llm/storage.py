@@ -53,6 +53,18 @@ def split_by_key(rows: DataFrame, few: DataFrame, *key: str) -> tuple[DataFrame,
     return tuple(rows.join(slots, name, how).drop(name) for how in ("left_semi", "left_anti"))
 
 
+def rows_with_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The wide ``rows`` whose key is in ``keys``; a shuffle takes few of them.
+
+    Keys alone are compared first. They tell in which hash slots every row is wanted;
+    only rows of slots that hold other keys too are shuffled whole.
+    """
+    some, _ = split_by_key(rows, keys, key)
+    others = some.select(key).join(keys, key, "left_anti")
+    mixed, wanted = split_by_key(some, others, key)
+    return wanted.unionByName(mixed.join(keys, key, "left_semi"))
+
+
 def attach(rows: DataFrame, found: DataFrame, *key: str) -> DataFrame:
     """Left join of wide ``rows`` with ``found`` (one row a key) that shuffles only rows with something to find."""
     some, others = split_by_key(rows, found, *key)

@@ -53,3 +53,15 @@ def test_all_good_labels_are_trusted(spark, scratch_dir):
     labels = spark.range(30_000).selectExpr("id as doc_id", "int(id % 6 > 0) as quality", "0 as toxic")
     labels.write.parquet(f"{scratch_dir}/labels.parquet")
     assert trusted(spark, scratch_dir).count() == 25_000
+
+
+def test_rows_are_chosen_by_key_also_where_slots_are_shared(spark, monkeypatch):
+    from edgewatch.llm import storage
+
+    ids = [*range(60), 7, 7, None]
+    rows = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    keys = spark.createDataFrame([(i,) for i in (*range(0, 60, 3), 7, 99)], "doc_id long")
+    expected = sorted(i for i in ids if i is not None and (i % 3 == 0 or i == 7))
+    for slots in (1, 16, 1 << 20):
+        monkeypatch.setattr(storage, "KEY_SLOTS", slots)
+        assert sorted(r.doc_id for r in storage.rows_with_key(rows, keys, "doc_id").collect()) == expected
