@@ -105,6 +105,13 @@ def test_lines_are_shuffled_once_before_they_are_parsed(spark, small_dir):
         assert "REPARTITION_BY_COL" in plan
 
 
+def test_repeats_are_removed_before_events_are_built(spark, small_dir):
+    from edgewatch.plans import queries as Q
+
+    plan = Q.threat_events(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "description" not in plan[plan.index("Aggregate [") :], plan
+
+
 def test_lines_that_differ_in_their_texts_only_count_one_by_one(spark):
     rows = [("f", 1, "192.0.2.9", None, path, "nikto") for path in ("/a", "/b", "/b")]
     found = TH.security_events(spark.createDataFrame(rows, "file string, line_no long, ip string, ts timestamp, path string, user_agent string"))
