@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from edgewatch.functions import rules as R
 from edgewatch.functions.urlpath import with_normalized_path
 from edgewatch.operators import security as S
 from edgewatch.operators import threats as TH
@@ -112,6 +115,14 @@ def test_repeats_are_removed_before_events_are_built(spark, small_dir):
     assert "description" not in plan[plan.index("Aggregate [") :], plan
 
 
+def test_most_texts_are_ruled_out_by_the_rare_end_of_a_word(spark):
+    assert [R._rare_end(word) for word in ("sqlmap", "wp-scan", "gobuster", "or", ";")] == ["qlmap", "-scan", "uster", "or", ";"]
+    texts = [text for word in R.SCANNER_AGENTS for text in (word, f"x {word}/1.0", word[1:], word[:-1], R._rare_end(word))]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = frame.select("text", R.scanner_name(F.col("text")).alias("name")).collect()
+    assert [row.name for row in found] == [next((n for n in R.SCANNER_AGENTS if n in text), None) for text in texts]
+
+
 def test_lines_that_differ_in_their_texts_only_count_one_by_one(spark):
     rows = [("f", 1, "192.0.2.9", None, path, "nikto") for path in ("/a", "/b", "/b")]
     found = TH.security_events(spark.createDataFrame(rows, "file string, line_no long, ip string, ts timestamp, path string, user_agent string"))
