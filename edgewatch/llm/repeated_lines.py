@@ -1,6 +1,8 @@
 """Removal of lines that an earlier document has, letter for letter or with one small edit.
 
-Equal lines meet by their hashes, whatever their length. Other lines are near
+Equal lines meet by their hashes, whatever their length. The hashes of frequent
+lines go to every task, which finds them where the texts are, so that documents
+that lose nothing else need no shuffle. Other lines are near
 copies if one edit in ten units or more tells them apart. Units are the words of a
 line, or its non-blank characters where it has fewer than ten words. An edit
 replaces, inserts or deletes a unit without a digit, so lines that count something
@@ -19,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,9 @@ _ENDS = tuple((least, most, least // 2) for least, most in zip(_LENGTHS, _LENGTH
 
 _LEAST = np.array(_LENGTHS)
 
+#: A line is frequent if more than one in so many lines equals it. So there are never more frequent lines than this.
+FREQUENT = 1 << 17
+
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _DIGIT = re.compile("[0-9]")
 _BLANKS = np.array([0x20, *range(0x09, 0x0E)], np.uint8)
@@ -151,6 +157,24 @@ def list_lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(rows, schema)
 
 
+def _in_earlier(texts: Texts, doc_id: pa.Array, frequent: pa.Table) -> np.ndarray:
+    """Which lines are frequent ones that a document with a smaller id has.
+
+    Columns of ``frequent``, which is in the order of its keys: key, check, first_doc.
+    """
+    lines, (known, check, first_doc) = texts.lines, (column.to_numpy() for column in frequent.columns)
+    found = np.searchsorted(known, lines.key.view(np.int64))
+    found[found == len(known)] = 0
+    hit = np.flatnonzero(known[found] == lines.key.view(np.int64)) if len(known) else np.zeros(0, np.int64)
+    earlier = np.zeros(len(lines.row), bool)
+    if len(hit):
+        key, _, first, count = _units(texts)
+        same = _Runs(mix(key)).between(first[hit], (first + count)[hit]).view(np.int64) == check[found[hit]]
+        own = pc.fill_null(doc_id.cast(pa.int64()), np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+        earlier[hit] = same & (first_doc[found[hit]] < own[lines.row[hit]])
+    return earlier
+
+
 def neighbourhood(units: _Units, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
     """Hashes of what each line becomes by leaving out at most one unit: line, hash, whether it is the line itself.
 
@@ -243,9 +267,13 @@ def drop_lines(documents: DataFrame) -> DataFrame:
     documents = documents.drop("n_lines", "n_repeated", "n_near")
     lines = stored(list_lines(documents), "lines")
     span = (F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    # Only lines of several documents are joined; written first, so that Spark can split the join at frequent lines.
-    common = lines.groupBy("key", "check").agg(*span).where("first_doc < last_doc").drop("last_doc")
+    # Only lines of several documents are joined; written first, so that Spark can split the join where a line has many copies.
+    common = lines.groupBy("key", "check").agg(*span, F.count("*").alias("n")).where("first_doc < last_doc").drop("last_doc")
     common = stored(common, "common-lines")
+    often = F.col("n") * FREQUENT > lines.count()
+    frequent, common = common.where(often).drop("n"), common.where(~often).drop("n")
+    known = frequent.toArrow().sort_by("key").combine_chunks()
+    lines = lines.join(F.broadcast(frequent), ["key", "check"], "left").where("first_doc is null or doc_id = first_doc").drop("first_doc")
 
     firsts = attach(lines, common, "key", "check").where("first_doc is null or doc_id = first_doc")
     ends = firsts.select("doc_id", "line", F.explode("ends").alias("end"))
@@ -288,6 +316,7 @@ def drop_lines(documents: DataFrame) -> DataFrame:
             own = Texts(block.column("text"))
             _, later = repeated(own.lines.row, own.lines.key)
             later &= np.searchsorted(own.words.start, own.lines.start) < np.searchsorted(own.words.start, own.lines.stop)
+            later |= _in_earlier(own, block.column("doc_id"), known)
             edges = np.searchsorted(own.lines.row, np.arange(block.num_rows + 1))
             columns = (block.column(n).to_pylist() for n in ("text", "_repeated", "_near"))
             for row, (text, repeats, nears) in enumerate(zip(*columns, strict=True)):

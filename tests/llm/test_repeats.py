@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from edgewatch.llm import passages
+from edgewatch.llm import passages, repeated_lines
 from edgewatch.llm.passages import drop_passages
 from edgewatch.llm.repeated_lines import drop_lines
 from textrows import ODD_TEXTS, documents, prose
@@ -163,3 +163,26 @@ def test_lines_that_tell_something_else_stay(spark):
 def test_a_column_may_have_any_name(spark):
     frame = documents(spark, ["one line", "one line\nmore"]).selectExpr("doc_id", "text", "1 as slot", "2 as _slot", "3 as key")
     assert [r.text for r in drop_lines(frame).orderBy("doc_id").collect()] == ["one line", "more"]
+
+
+def test_documents_that_lose_only_frequent_lines_are_not_joined(spark, monkeypatch):
+    joined, attach = [], repeated_lines.attach
+
+    def watched(rows, found, *key):
+        if key == ("doc_id",):
+            joined.extend(r.doc_id for r in found.collect())
+        return attach(rows, found, *key)
+
+    monkeypatch.setattr(repeated_lines, "attach", watched)
+    monkeypatch.setattr(repeated_lines, "FREQUENT", 10)
+    texts = [f"Home\n{prose(n, 9)}\nHome\n \n" for n in range(40)]
+    texts[7] += texts[30] + "Contact"
+    texts[9] += "Contact"
+    rows = drop_lines(documents(spark, texts)).collect()
+    expected = without_lines(texts)
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row.text == expected[row.doc_id], row.doc_id
+    assert sorted(joined) == [9, 30]
+    lost = documents(spark, texts).selectExpr("if(doc_id = 20, null, doc_id) doc_id", "text")
+    assert {r.doc_id: r.n_repeated for r in drop_lines(lost).collect()}[None] == 1
