@@ -3,6 +3,7 @@ import datetime as dt
 from conftest import lines_df
 from pyspark.sql import functions as F
 
+from edgewatch.functions import access as ax
 from edgewatch.operators import parsing as P
 from edgewatch.sources import tables as T
 
@@ -92,3 +93,11 @@ def test_access_times_equal_those_of_a_date_pattern(spark):
     both = rows.select(text, F.unix_micros(expected).alias("expected"), F.unix_micros(parse_access_time(text)).alias("found")).collect()
     assert [r for r in both if r.expected != r.found] == []
     assert sum(r.found is not None for r in both) == 8
+
+
+def test_access_time_looks_its_month_up_once(spark):
+    texts = ["05/jAN/2026:08:30:15 +0200", "31/Dec/2025:23:59:59  -0130", "05/anf/2026:08:30:15 +0000", "05/xyz/2026:08:30:15 +0000"]
+    time = ax.parse_access_time(F.col("t"))
+    frame = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string").select("n", time.alias("ts"))
+    assert [r.ts for r in frame.orderBy("n").collect()] == [dt.datetime(2026, 1, 5, 6, 30, 15), dt.datetime(2026, 1, 1, 1, 29, 59), None, None]
+    assert str(time).count("lower") == 1
