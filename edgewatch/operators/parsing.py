stream_ingest_access: store access lines with one shuffle instead of three

Symptom: Storing access lines shuffled every full row three times: to remove repeats, to compare with stored keys, and to lay rows out by date.
Evidence: On 140,635 lines, stream_ingest_access wrote 38 MB of shuffle data, in three shuffles of 12 to 13 MB.
Fix: Repeats are removed after the shuffle by date, in the sort that the write needs anyway; rows of dates without stored rows skip the comparison.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 835 -> 696 s, shuffle 4.03 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.27 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 503 -> 252 MB; at 6 GB of input CPU 3757 -> 2980 s, shuffle 23.97 -> 7.51 GB, spill 6.54 -> 0.00 GB, read 7.85 -> 7.71 GB, longest task 48 -> 40 s, peak JVM execution memory of a task 872 -> 336 MB; with hot keys, at 1 GB of input CPU 948 -> 768 s, shuffle 4.03 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.27 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 503 -> 252 MB.

@@ -118,9 +118,12 @@ def access_log_rejects(lines: DataFrame) -> DataFrame:
 
 
 def sort_access_log(lines: DataFrame) -> DataFrame:
-    """Every distinct line, parsed once: as a request, or with its text and the ``reason`` why it is none."""
+    """Every line as a request, or with its text and the ``reason`` why it is none; no shuffle.
+
+    Redelivered lines are included, so that they can be removed where the rows are shuffled anyway.
+    """
     rejected = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
-    return classify_access_lines(lines).select(*ACCESS_COLUMNS, rejected, "reason").distinct()
+    return classify_access_lines(lines).select(*ACCESS_COLUMNS, rejected, "reason")
 
 
 def normalize_paths(lines: DataFrame) -> DataFrame:

@@ -69,9 +69,10 @@ def store_access_log(lines: DataFrame, out: str) -> None:
     ``{out}/quarantine``; lines already stored are not stored again."""
     spark = lines.sparkSession
     parsed = staged(P.with_event_date(P.sort_access_log(lines)), f"{out}/parsed")
-    request_table(spark, out).add_stored(parsed.where("reason is null").select(*STORED_ACCESS_COLUMNS))
+    requests = parsed.where("reason is null").select(*STORED_ACCESS_COLUMNS)
+    request_table(spark, out).add_stored(requests, repeated=True)
     rejects = parsed.where("reason is not null").select(*Q.LINE_KEY, "value", "reason")
-    quarantine_table(spark, out).add_stored(rejects)
+    quarantine_table(spark, out).add_stored(rejects, repeated=True)
 
 
 def ingest_access_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
