dashboard_refresh: write threat events where the stored requests are read

Symptom: dashboard_refresh shuffled all threat events twice, although they are made from requests that already lie together by date.
Evidence: On 1.4 million lines the query wrote 577 MB of shuffle data; a local profile showed 189 MB of it in the two shuffles of events.
Fix: The first batch of events is written by the tasks that read the requests, without a staged copy; later batches are compared with the stored keys as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1361 -> 1162 s, shuffle 6.06 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.37 GB, longest task 39 -> 46 s, peak JVM execution memory of a task 503 -> 1007 MB; at 6 GB of input CPU 6408 -> 4428 s, shuffle 36.51 -> 7.92 GB, spill 6.54 -> 0.87 GB, read 10.43 -> 8.30 GB, longest task 72 -> 55 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 1175 -> 941 s, shuffle 6.06 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.37 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 503 -> 1007 MB.

@@ -83,14 +83,19 @@ def ingest_access_logs(spark: SparkSession, data_dir: str, out: str | None = Non
     return request_table(spark, out).read()
 
 
-def store_events(events: DataFrame, out: str, from_files: bool = False) -> None:
+def store_events(events: DataFrame, out: str, from_files: bool = False, by_date: bool = False) -> None:
     """Add threat events that are not stored yet, and add them up in the score table.
 
     Events that come ``from_files`` are not written a second time to be read again.
+    Those made from the stored requests lie together ``by_date`` already.
     """
     spark = events.sparkSession
     table = event_table(spark, out)
-    (table.add_stored if from_files else table.add)(P.with_event_date(events).select(*STORED_EVENT_COLUMNS))
+    events = P.with_event_date(events).select(*STORED_EVENT_COLUMNS)
+    if from_files:
+        table.add_stored(events)
+    else:
+        table.add(events, grouped=by_date)
     score_table(spark, out).update()
 
 
@@ -399,7 +404,7 @@ def dashboard_refresh(
     out = _out(spark, out, "dashboard_refresh")
     store_access_log(T.access_lines(spark, data_dir), out)
     requests = request_table(spark, out).read()
-    store_events(TH.security_events(requests.drop("event_date")), out)
+    store_events(TH.security_events(requests.drop("event_date")), out, by_date=True)
     rollup = TR.minute_rollup(TR.filter_time_range(requests, range_name, as_of))
     rollup = staged(TR.rollup_of_range(rollup, requests.limit(0), "all"), f"{out}/panels")
     recent = S.last_24h(event_table(spark, out).read(), as_of).select("ts", "ip", "threat_type", "severity", "score")

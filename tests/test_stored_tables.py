@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from conftest import lines_df
 from edgewatch.operators.bans import next_in_group
-from edgewatch.plans.jobs import quarantine_table, request_table, store_access_log
+from edgewatch.plans.jobs import dashboard_refresh, event_table, quarantine_table, request_table, store_access_log
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
@@ -57,6 +57,17 @@ def test_only_lines_that_are_equal_throughout_count_as_repeated(spark, scratch_d
     assert [row.line_no for row in quarantine_table(spark, scratch_dir).read().collect()] == [2]
 
 
+def test_events_of_stored_requests_are_not_shuffled(spark, scratch_dir, batch_plans):
+    attack = LINE.removesuffix('"-"') + '"sqlmap/1.8"'
+    lines_df(spark, [LINE, attack, attack.replace("05/Jan", "06/Jan")]).write.parquet(f"{scratch_dir}/access_lines.parquet")
+    for _ in range(2):  # the second run finds everything stored
+        dashboard_refresh(spark, scratch_dir, out=f"{scratch_dir}/out")
+        batch_plans.setdefault("first", batch_plans["events"])
+        events = event_table(spark, f"{scratch_dir}/out").read().select("line_no", "event_date").collect()
+        assert sorted((row.line_no, row.event_date.day) for row in events) == [(2, 5), (3, 6)]
+    assert "Exchange" not in batch_plans["first"]
+
+
 def test_next_event_lies_beyond_a_chunk_and_the_host_is_unknown(spark):
     moment = dt.datetime(2026, 1, 1)
     rows = [(None, "10.0.0.1", "f", n, None, action) for n, action in ((1, "Ban"), (99, "Unban"), (101, "Ban"))]
