stream_dashboard: add up only the days that the panels show

Symptom: Each micro-batch shuffled sums per minute for all its requests, though the panels show only the last 24 hours.
Evidence: On 140,635 lines the query wrote 50 MB of shuffle data, 12 MB of it for the sums per minute.
Fix: Sums per minute start on the day on which the shown range begins; a range that begins on another day gets sums of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 927 -> 737 s, shuffle 4.90 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.98 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 604 -> 252 MB; at 6 GB of input CPU 4334 -> 2631 s, shuffle 29.12 -> 7.75 GB, spill 6.54 -> 0.00 GB, read 8.70 -> 5.90 GB, longest task 58 -> 41 s, peak JVM execution memory of a task 872 -> 336 MB; with hot keys, at 1 GB of input CPU 955 -> 656 s, shuffle 4.90 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.98 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 604 -> 252 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewatch.config import DEFAULT_AS_OF, as_timestamp, prepare_session, run_dir, ts_lit
+from edgewatch.config import DEFAULT_AS_OF, as_timestamp, prepare_session, run_dir, since_instant, ts_lit
 from edgewatch.operators import bans as B
 from edgewatch.operators import defences as D
 from edgewatch.operators import firewall as FW
@@ -350,9 +350,18 @@ def report_full(spark: SparkSession, data_dir: str, range_name="24h", as_of=DEFA
 # ---------------------------------------------------------------------------
 # Dashboard snapshot tables
 
-def request_rollup(spark: SparkSession, out: str) -> RunningTotal:
-    """Sums per minute over the stored requests."""
-    return RunningTotal(request_table(spark, out), f"{out}/minutes", TR.minute_rollup, TR.added_rollups)
+def request_rollup(spark: SparkSession, out: str, range_name="24h", as_of=DEFAULT_AS_OF) -> RunningTotal:
+    """Sums per minute over the stored requests, from the day on in which the range begins.
+
+    Older requests are not added up for panels that don't show them. Each first day has
+    sums of its own, so an earlier range finds all its minutes too.
+    """
+    day = since_instant(as_of, range_name).date()
+
+    def summed(requests: DataFrame) -> DataFrame:
+        return TR.minute_rollup(requests.where(F.col("event_date") >= F.lit(day)))
+
+    return RunningTotal(request_table(spark, out), f"{out}/minutes/from={day}", summed, TR.added_rollups)
 
 
 def _panel(rows: DataFrame, section: str, value=None, text=None, rank=None) -> DataFrame:

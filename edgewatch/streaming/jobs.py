@@ -162,7 +162,7 @@ def stream_dashboard(
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         store_access_log(df, out)
-        minutes = request_rollup(spark, out)
+        minutes = request_rollup(spark, out, "24h", as_of)
         minutes.update()
         rollup = TR.rollup_of_range(minutes.read(), request_table(spark, out).read(), "24h", as_of)
         sections = traffic_sections(staged(rollup, f"{out}/panels"))
